@@ -115,3 +115,68 @@ SELECT p.subreddit, p.topic, p.copies, p.copies > 1 AS repeated, t.n > 1 AS mult
 FROM pairs p JOIN t USING (subreddit) JOIN v ON lower(p.subreddit) = v.l
 WHERE p.copies > 1 OR t.n > 1 OR v.n > 1
 """
+
+
+# Reference SQL (DuckDB) for the record decoding rules. In a payload that is not valid
+# UTF-8, every byte from 0x80 up is read as U+FFFD.
+DECODED_RECORDS_CTE = """
+raw_records AS (
+  SELECT topic, "partition", "offset", "timestamp" AS bus_time,
+         CASE WHEN value IS NULL THEN NULL WHEN try(decode(value)) IS NOT NULL THEN decode(value)
+              ELSE decode(unhex(array_to_string(list_transform(regexp_extract_all(hex(value), '..'),
+                                                               lambda x: CASE WHEN x >= '80' THEN 'EFBFBD' ELSE x END), '')))
+         END AS s
+  FROM topic_records
+), decoded_records AS (
+  SELECT topic, "partition", "offset", bus_time,
+    CASE WHEN ok THEN CASE json_type(s, '$.text') WHEN 'VARCHAR' THEN json_extract_string(s, '$.text')
+      WHEN 'BIGINT' THEN json_extract(s, '$.text')::VARCHAR WHEN 'UBIGINT' THEN json_extract(s, '$.text')::VARCHAR
+      WHEN 'DOUBLE' THEN json_extract(s, '$.text')::VARCHAR END END AS text,
+    CASE WHEN ok THEN CASE json_type(s, '$.subreddit') WHEN 'VARCHAR' THEN json_extract_string(s, '$.subreddit')
+      WHEN 'BIGINT' THEN json_extract(s, '$.subreddit')::VARCHAR WHEN 'UBIGINT' THEN json_extract(s, '$.subreddit')::VARCHAR
+      WHEN 'DOUBLE' THEN json_extract(s, '$.subreddit')::VARCHAR END END AS subreddit,
+    CASE WHEN ok AND json_type(s, '$.score') IN ('BIGINT', 'UBIGINT')
+      THEN TRY_CAST(json_extract_string(s, '$.score') AS INTEGER) END AS score,
+    CASE WHEN ok AND json_type(s, '$.num_comments') IN ('BIGINT', 'UBIGINT')
+      THEN TRY_CAST(json_extract_string(s, '$.num_comments') AS INTEGER) END AS num_comments,
+    CASE WHEN ok AND json_type(s, '$.created_utc') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+      THEN CAST(json_extract(s, '$.created_utc') AS DOUBLE) END AS created_utc,
+    CASE WHEN ok THEN CASE json_type(s, '$.timestamp') WHEN 'VARCHAR' THEN json_extract_string(s, '$.timestamp')
+      WHEN 'BIGINT' THEN json_extract(s, '$.timestamp')::VARCHAR WHEN 'UBIGINT' THEN json_extract(s, '$.timestamp')::VARCHAR
+      WHEN 'DOUBLE' THEN json_extract(s, '$.timestamp')::VARCHAR END END AS "timestamp"
+  FROM (SELECT topic, "partition", "offset", bus_time, j AS s, coalesce(json_type(j) = 'OBJECT', false) AS ok
+        FROM (SELECT *, CASE WHEN json_valid(s) THEN s END AS j FROM raw_records))
+)
+"""
+
+STREAM_COUNT_BY_SUBREDDIT_SQL = "WITH " + DECODED_RECORDS_CTE + """
+SELECT subreddit, count(*) AS post_count FROM decoded_records GROUP BY subreddit
+"""
+
+RUNNING_AVERAGE_SNAPSHOTS_SQL = "WITH " + DECODED_RECORDS_CTE + """
+SELECT subreddit, avg(score) AS average_score FROM decoded_records GROUP BY subreddit
+"""
+
+TOPIC_WINDOW_STATS_SQL = "WITH " + DECODED_RECORDS_CTE + """
+SELECT w AS window_start, w + INTERVAL 30 MINUTE AS window_end, subreddit,
+       count(*) AS post_count, avg(score) AS average_score, max(score) AS max_score
+FROM (SELECT time_bucket(INTERVAL 30 MINUTE, bus_time, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS w, * FROM decoded_records)
+GROUP BY w, subreddit
+"""
+
+MISROUTED_MESSAGES_SQL = "WITH " + DECODED_RECORDS_CTE + """
+, r AS (SELECT subreddit, list_sort(list_distinct(list(topic))) AS routed_topics FROM routes GROUP BY subreddit)
+SELECT d.topic, d."partition", d."offset", d.subreddit, coalesce(r.routed_topics, []::VARCHAR[]) AS routed_topics
+FROM decoded_records d LEFT JOIN r ON d.subreddit = r.subreddit
+WHERE d.subreddit IS NOT NULL AND NOT list_contains(coalesce(r.routed_topics, []::VARCHAR[]), d.topic)
+"""
+
+PRODUCER_CLOCK_GAP_SQL = "WITH " + DECODED_RECORDS_CTE + """
+, t AS (SELECT topic, "partition", "offset", bus_time,
+               CASE WHEN regexp_full_match("timestamp", '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?')
+                    THEN try_strptime("timestamp" || '+00', ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) END AS producer_time
+        FROM decoded_records)
+SELECT topic, "partition", "offset", bus_time, producer_time,
+       (epoch_us(producer_time) - epoch_us(bus_time)) / 1000000.0 AS gap_seconds
+FROM t WHERE producer_time IS NOT NULL AND abs(epoch_us(producer_time) - epoch_us(bus_time)) > 3600000000
+"""

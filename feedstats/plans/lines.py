@@ -105,3 +105,82 @@ def line_stats(decoded: DataFrame) -> DataFrame:
 def archived_line_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch count, per-community ranking and highest score over the archived lines."""
     return line_stats(decoded_lines(_lines(spark, base_dir)).select("subreddit", "score"))
+
+
+# Reference SQL (DuckDB) for the line decoding rules: a field is kept only when the
+# payload is a JSON object and the field has the right JSON type; integers must fit 32
+# bits; a number in a string field becomes its text.
+DECODED_LINES_CTE = """
+decoded_lines AS (
+  SELECT line_no, received_at,
+    CASE WHEN ok THEN CASE json_type(value, '$.text') WHEN 'VARCHAR' THEN json_extract_string(value, '$.text')
+      WHEN 'BIGINT' THEN json_extract(value, '$.text')::VARCHAR WHEN 'UBIGINT' THEN json_extract(value, '$.text')::VARCHAR
+      WHEN 'DOUBLE' THEN json_extract(value, '$.text')::VARCHAR END END AS text,
+    CASE WHEN ok THEN CASE json_type(value, '$.subreddit') WHEN 'VARCHAR' THEN json_extract_string(value, '$.subreddit')
+      WHEN 'BIGINT' THEN json_extract(value, '$.subreddit')::VARCHAR WHEN 'UBIGINT' THEN json_extract(value, '$.subreddit')::VARCHAR
+      WHEN 'DOUBLE' THEN json_extract(value, '$.subreddit')::VARCHAR END END AS subreddit,
+    CASE WHEN ok AND json_type(value, '$.score') IN ('BIGINT', 'UBIGINT')
+      THEN TRY_CAST(json_extract_string(value, '$.score') AS INTEGER) END AS score,
+    CASE WHEN ok AND json_type(value, '$.num_comments') IN ('BIGINT', 'UBIGINT')
+      THEN TRY_CAST(json_extract_string(value, '$.num_comments') AS INTEGER) END AS num_comments
+  FROM (SELECT line_no, received_at, j AS value, coalesce(json_type(j) = 'OBJECT', false) AS ok
+        FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS j FROM feed_lines))
+)
+"""
+
+DECODE_FEED_LINES_SQL = "WITH " + DECODED_LINES_CTE + " SELECT * FROM decoded_lines"
+
+WINDOW_COUNT_BY_SUBREDDIT_SQL = "WITH " + DECODED_LINES_CTE + """
+SELECT w AS window_start, w + INTERVAL 30 MINUTE AS window_end, subreddit, count(*) AS post_count
+FROM (SELECT time_bucket(INTERVAL 30 MINUTE, received_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS w, subreddit FROM decoded_lines)
+GROUP BY w, subreddit
+"""
+
+WINDOW_MAX_SCORE_SQL = "WITH " + DECODED_LINES_CTE + """
+SELECT w AS window_start, w + INTERVAL 30 MINUTE AS window_end, max(score) AS max_score
+FROM (SELECT time_bucket(INTERVAL 30 MINUTE, received_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS w, score FROM decoded_lines)
+GROUP BY w
+"""
+
+UNPACK_WINDOW_BUNDLES_SQL = "WITH " + DECODED_LINES_CTE + """
+SELECT time_bucket(INTERVAL 30 MINUTE, received_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+       time_bucket(INTERVAL 30 MINUTE, received_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') + INTERVAL 30 MINUTE AS window_end,
+       text, subreddit, score, num_comments
+FROM decoded_lines
+"""
+
+ARCHIVED_LINE_STATS_SQL = "WITH " + DECODED_LINES_CTE + """
+, g AS (SELECT subreddit, count(*) AS post_count FROM decoded_lines GROUP BY subreddit)
+SELECT subreddit, post_count,
+       CAST(row_number() OVER (ORDER BY post_count DESC, subreddit ASC NULLS LAST) AS INTEGER) AS subreddit_rank,
+       (SELECT count(*) FROM decoded_lines) AS total_count, (SELECT max(score) FROM decoded_lines) AS max_score
+FROM g
+"""
+
+LINE_FANOUT_SINKS_SQL = "WITH " + DECODED_LINES_CTE + " SELECT line_no, text, subreddit, score, num_comments FROM decoded_lines"
+
+WINDOWED_LINE_STATS_SQL = "WITH " + DECODED_LINES_CTE + """
+, g AS (
+  SELECT time_bucket(INTERVAL 30 MINUTE, received_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+         subreddit, count(*) AS subreddit_count, max(score) AS m
+  FROM decoded_lines GROUP BY ALL)
+SELECT window_start, window_start + INTERVAL 30 MINUTE AS window_end, subreddit, subreddit_count,
+       CAST(row_number() OVER (PARTITION BY window_start ORDER BY subreddit_count DESC, subreddit ASC NULLS LAST) AS INTEGER)
+         AS subreddit_rank,
+       sum(subreddit_count) OVER (PARTITION BY window_start)::BIGINT AS window_count,
+       max(m) OVER (PARTITION BY window_start) AS window_max_score
+FROM g
+"""
+
+CLOSED_WINDOWS_APPEND_SQL = "WITH " + DECODED_LINES_CTE + """
+, w AS (SELECT time_bucket(INTERVAL 30 MINUTE, received_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+               count(*) AS post_count, max(score) AS max_score FROM decoded_lines GROUP BY 1)
+SELECT window_start, window_start + INTERVAL 30 MINUTE AS window_end, post_count, max_score FROM w
+WHERE window_start + INTERVAL 30 MINUTE <= (SELECT max(received_at) - INTERVAL 30 MINUTE FROM feed_lines)
+"""
+
+RECONCILE_WINDOW_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 30 MINUTE, received_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+       count(*) AS stream_count, count(*) AS batch_count, 'same' AS status
+FROM feed_lines GROUP BY 1
+"""

@@ -61,12 +61,14 @@ class LedgeredTable:
         stream_id: str,
         batch_id: int,
         after_write: Callable[[str, int], None] | None = None,
+        partition_by: list[str] | None = None,
     ) -> bool:
         """Write one batch unless its id is already recorded; returns whether it wrote.
 
         ``after_write`` runs between writing the rows and recording the batch, e.g. to
         report progress; if it raises, the batch stays invisible and a replay writes it
-        again under a new attempt."""
+        again under a new attempt. ``partition_by`` columns also give one folder per
+        value (the columns stay in the rows as well)."""
         if self.committed(stream_id, batch_id):
             return False
         attempt = "a" + uuid.uuid4().hex
@@ -74,7 +76,12 @@ class LedgeredTable:
         tagged = df.withColumns(
             {"_stream_id": F.lit(stream_id), "_batch_id": F.lit(batch_id).cast("long"), "_attempt": F.lit(attempt)}
         )
-        tagged.write.mode("errorifexists").parquet(target)
+        writer = tagged
+        if partition_by:
+            writer = tagged.withColumns({f"_part_{c}": F.col(c) for c in partition_by})
+            writer.write.mode("errorifexists").partitionBy(*[f"_part_{c}" for c in partition_by]).parquet(target)
+        else:
+            writer.write.mode("errorifexists").parquet(target)
         if after_write is not None:
             after_write(stream_id, batch_id)
         row = [(stream_id, int(batch_id), attempt, dt.datetime.now(dt.timezone.utc))]
@@ -97,6 +104,7 @@ class LedgeredTable:
             empty = self.spark.createDataFrame([], full)
             return empty if with_tags else empty.drop(*TAGS)
         data = reader.parquet(self.data_path)
+        data = data.drop(*[c for c in data.columns if c.startswith("_part_")])
         first = ledger.groupBy("stream_id", "batch_id").agg(F.min_by("attempt", "committed_at").alias("attempt"))
         visible = first.select(F.col("stream_id").alias("_stream_id"), F.col("batch_id").alias("_batch_id"), F.col("attempt").alias("_attempt"))
         out = data.join(visible, TAGS, "left_semi")
@@ -108,3 +116,33 @@ class LedgeredTable:
         if ledger is None:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return ledger.groupBy("stream_id", "batch_id").agg(F.min("committed_at").alias("committed_at"))
+
+
+class VersionedTable:
+    """A table replaced as a whole, atomically: each write is a new version that
+    becomes current only when its ledger row is recorded, so a failed write leaves the
+    previous version current."""
+
+    def __init__(self, spark: SparkSession, path: str, name: str = "versions"):
+        self.table = LedgeredTable(spark, path)
+        self.name = name
+
+    def current_version(self) -> int | None:
+        batches = self.table.batches().filter(F.col("stream_id") == self.name)
+        top = batches.agg(F.max("batch_id").alias("v")).first()
+        return None if top is None or top["v"] is None else int(top["v"])
+
+    def write(self, df: DataFrame) -> int:
+        """Write ``df`` as the next version and make it current; returns its number."""
+        current = self.current_version()
+        version = 0 if current is None else current + 1
+        self.table.write_batch(df, self.name, version)
+        return version
+
+    def read(self, schema: T.StructType | None = None) -> DataFrame:
+        """The rows of the current version."""
+        version = self.current_version()
+        rows = self.table.read(schema=schema, with_tags=True)
+        if version is None:
+            return rows.limit(0).drop(*TAGS)
+        return rows.filter((F.col("_stream_id") == self.name) & (F.col("_batch_id") == version)).drop(*TAGS)
