@@ -35,9 +35,21 @@ def flatten(df: DataFrame, struct_col: str, keep: Sequence[str] = ()) -> DataFra
     return df.select(*keep, f"{struct_col}.*")
 
 
+def evaluate_once(df: DataFrame, columns: dict[str, Column], keep: Sequence[str] | None = None) -> DataFrame:
+    """Add ``columns`` (``keep`` columns first, all columns when None) so that each
+    expression is evaluated once per row.
+
+    The optimizer copies a projected expression into every filter placed on it, so a
+    filter on a decoded field would parse the payload a second time. The columns are
+    therefore produced by a one-element generator: filters on generator output stay
+    above it, and the parse happens exactly once."""
+    head = list(df.columns) if keep is None else list(keep)
+    return df.select(*head, F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def decode_columns(df: DataFrame, value_col: str = "value", schema: T.StructType = POST6, keep: Sequence[str] = ()) -> DataFrame:
     """``keep`` columns followed by the decoded payload's fields."""
-    return flatten(df.select(*keep, decode(value_col, schema).alias("_post")), "_post", keep)
+    return flatten(evaluate_once(df, {"_post": decode(value_col, schema)}, keep), "_post", keep)
 
 
 def encode(fields: Sequence[str]) -> Column:
@@ -55,34 +67,37 @@ def encode_text(fields: Sequence[str]) -> Column:
 REASONS = ["null_value", "bad_utf8", "blank", "not_json", "not_object", "bad_field"]
 
 
-def malformed_reason(value: Column | str, schema: T.StructType = POST6, binary: bool = True) -> Column:
-    """The first reason a payload is not a well-formed post, or null if it is one.
+def with_malformed_reason(df: DataFrame, value_col: str = "value", schema: T.StructType = POST6, binary: bool = True,
+                          name: str = "reason") -> DataFrame:
+    """Add ``name``: the first reason the payload is not a well-formed post, or null.
 
     ``bad_field`` means an object whose field is present and non-null in the JSON but
-    decodes to null (a wrong type, or an integer beyond 32 bits)."""
-    raw = F.col(value) if isinstance(value, str) else value
+    decodes to null (a wrong type, or an integer beyond 32 bits). The payload is parsed
+    once as a variant and once by the decoder, in a projection of their own, and the
+    reason is computed from those columns, so neither parser runs more than once per row."""
+    raw = F.col(value_col)
     text = raw.cast("string")
     valid = F.make_valid_utf8(text)
-    parsed = F.try_parse_json(valid)
-    decoded = F.from_json(valid, schema)
+    staged = evaluate_once(
+        df,
+        {
+            "_mr_valid_utf8": F.is_valid_utf8(text) if binary else F.lit(True),
+            "_mr_blank": valid.rlike(r"^\s*$"),
+            "_mr_parsed": F.try_parse_json(valid),
+            "_mr_decoded": F.from_json(valid, schema),
+        },
+    )
+    parsed = F.col("_mr_parsed")
     bad_field = F.lit(False)
     for field in schema.fieldNames():
         present = F.variant_get(parsed, f"$.{field}", "variant")
-        bad_field = bad_field | (
-            present.isNotNull() & ~F.is_variant_null(present) & decoded[field].isNull()
-        )
-    checks = [
-        (raw.isNull(), "null_value"),
-        (~F.is_valid_utf8(text), "bad_utf8") if binary else None,
-        (valid.rlike(r"^\s*$"), "blank"),
-        (parsed.isNull(), "not_json"),
-        (~F.schema_of_variant(parsed).startswith("OBJECT"), "not_object"),
-        (bad_field, "bad_field"),
-    ]
-    expr = None
-    for check in checks:
-        if check is None:
-            continue
-        cond, reason = check
-        expr = F.when(cond, F.lit(reason)) if expr is None else expr.when(cond, F.lit(reason))
-    return expr
+        bad_field = bad_field | (present.isNotNull() & ~F.is_variant_null(present) & F.col("_mr_decoded")[field].isNull())
+    reason = (
+        F.when(raw.isNull(), F.lit("null_value"))
+        .when(~F.col("_mr_valid_utf8"), F.lit("bad_utf8"))
+        .when(F.col("_mr_blank"), F.lit("blank"))
+        .when(parsed.isNull(), F.lit("not_json"))
+        .when(~F.schema_of_variant(parsed).startswith("OBJECT"), F.lit("not_object"))
+        .when(bad_field, F.lit("bad_field"))
+    )
+    return staged.withColumn(name, reason).drop("_mr_valid_utf8", "_mr_blank", "_mr_parsed", "_mr_decoded")

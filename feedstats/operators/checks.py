@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedstats.functions.clock import parse_producer_time, seconds_between
-from feedstats.functions.payloads import decode, malformed_reason
+from feedstats.functions.payloads import decode, with_malformed_reason
 from feedstats.operators.posts import PAGE, page_limit
 from feedstats.operators.sizing import sized_broadcast
 from feedstats.schemas import ARCHIVE_COLUMNS, POST4, POST6
@@ -146,23 +146,22 @@ def topic_archive_completeness(records: DataFrame, archive: DataFrame) -> DataFr
 
 def quarantine_messages(records: DataFrame) -> DataFrame:
     """Bus records whose payload is not a well-formed post, with the first reason."""
-    tagged = records.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("bus_time"),
-        malformed_reason("value", POST6, binary=True).alias("reason"), "value",
-    )
-    return tagged.filter(F.col("reason").isNotNull())
+    keyed = records.select("topic", "partition", "offset", F.col("timestamp").alias("bus_time"), "value")
+    tagged = with_malformed_reason(keyed, "value", POST6, binary=True)
+    return tagged.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "bus_time", "reason", "value")
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Feed lines that are not a well-formed post, with the first reason."""
-    tagged = lines.select("line_no", "received_at", malformed_reason("value", POST4, binary=False).alias("reason"), "value")
-    return tagged.filter(F.col("reason").isNotNull())
+    tagged = with_malformed_reason(lines.select("line_no", "received_at", "value"), "value", POST4, binary=False)
+    return tagged.filter(F.col("reason").isNotNull()).select("line_no", "received_at", "reason", "value")
 
 
 def hourly_topic_volume(records: DataFrame) -> DataFrame:
     """Per topic and UTC hour of bus time: records, malformed payloads and payload bytes."""
-    bad = malformed_reason("value", POST6, binary=True).isNotNull()
-    return records.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+    tagged = with_malformed_reason(records.select("topic", "timestamp", "value"), "value", POST6, binary=True)
+    bad = F.col("reason").isNotNull()
+    return tagged.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(bad, True)).alias("bad_payloads"),
         F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("payload_bytes"),

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from feedstats.functions.payloads import decode_columns, encode, malformed_reason
+from feedstats.functions.payloads import decode_columns, encode, with_malformed_reason
 from feedstats.plans import archives, bus, lines
 from feedstats.schemas import POST4, POST6, POST6_FIELDS
 from feedstats.tables import read_table
@@ -79,7 +79,7 @@ ODD_PAYLOADS = [
 def test_decode_follows_rules_on_odd_payloads(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(ODD_PAYLOADS)], "i int, value binary")
     got = {r.i: r for r in decode_columns(df, "value", POST6, keep=["i"]).collect()}
-    reasons = {r.i: r.reason for r in df.select("i", malformed_reason("value").alias("reason")).collect()}
+    reasons = {r.i: r.reason for r in with_malformed_reason(df, "value").collect()}
     for i, raw in enumerate(ODD_PAYLOADS):
         text = None if raw is None else raw.decode("utf-8", "replace")
         expected, why = strict_decode(text, POST6_FIELDS)
