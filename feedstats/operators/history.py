@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedstats.operators.sizing import sized_broadcast
 from feedstats.schemas import HISTORY_COLUMNS
 
 
@@ -73,11 +72,12 @@ def reconcile_means(stream: DataFrame, batch: DataFrame, tolerance: float = 1e-9
 
     ``stream`` has (stream_id, subreddit, average_score); ``batch`` has (subreddit,
     average_score). Every run is compared with the whole batch side, so the result has a
-    row for every (run, batch community) pair by definition. The batch side, one row per
-    community, is broadcast behind a size check and paired with the distinct run ids;
-    that pairing is exactly as large as the result."""
+    row for every (run, batch community) pair by definition, so the distinct run ids are
+    paired with the batch side (one row per community); that pairing is exactly as large
+    as the result. The planner broadcasts whichever side its size statistics show to be
+    small, and adaptive execution re-plans from the actual sizes."""
     runs = stream.select("stream_id").distinct()
-    batch_side = sized_broadcast(batch.select("subreddit", F.col("average_score").alias("batch_average")))
+    batch_side = batch.select("subreddit", F.col("average_score").alias("batch_average"))
     batch_per_run = runs.crossJoin(batch_side)
     s = stream.select(
         F.col("stream_id").alias("_s_run"), F.col("subreddit").alias("_s_key"),

@@ -10,9 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import functions as F
 
-from feedstats.operators.sizing import sized_broadcast
 
 WINDOW_SIZE = "30 minutes"
 
@@ -105,28 +105,35 @@ def unpack(bundles: DataFrame, name: str = "posts", keep: Sequence[str] = ("wind
 
 def late_rows(df: DataFrame, order_col: str, time_col: str, delay_seconds: float = 1800.0, target_rows_per_bucket: int = 2_000_000) -> DataFrame:
     """Rows whose time is more than ``delay_seconds`` behind the greatest time among all
-    rows earlier in ``order_col`` (``ahead``), with ``behind_seconds``.
+    rows earlier in ``order_col`` (``ahead``), with ``behind_seconds``. ``order_col``
+    must be unique.
 
     A running maximum over the whole feed would be one window without a partition, i.e.
-    one task. Instead ``order_col`` is cut into equal-width buckets: a running maximum
-    runs within each bucket, and the maxima of all earlier buckets come from a table
-    with one row per bucket (bounded by the bucket count, which is set from the row
-    count so that buckets stay near ``target_rows_per_bucket`` rows)."""
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0:
+    one task. Instead ``order_col`` is cut into buckets at approximate quantiles, so each
+    bucket holds about ``target_rows_per_bucket`` rows however the values cluster. A
+    running maximum runs within each bucket, and the maxima of all earlier buckets come
+    from a table with one row per bucket, whose size is the bucket count chosen here."""
+    n = df.count()
+    if n == 0:
         return df.select(order_col, time_col, F.lit(None).cast("double").alias("behind_seconds")).limit(0)
-    buckets = max(1, min(1_000_000, -(-stats["n"] // target_rows_per_bucket) * 4))
-    lo, hi = stats["lo"], stats["hi"]
-    bucket = F.when(F.lit(hi == lo), F.lit(0)).otherwise(
-        F.least(F.floor((F.col(order_col) - F.lit(lo)).cast("double") / F.lit(max(1.0, (hi - lo) / buckets))), F.lit(buckets - 1))
-    ).cast("long")
-    rows = df.select(order_col, time_col).withColumn("_bucket", bucket)
+    buckets = int(max(1, min(100_000, -(-n // target_rows_per_bucket))))
+    rows = df.select(order_col, time_col)
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        cuts = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (10 * buckets))))
+        splits = [-float("inf"), *[float(c) for c in cuts], float("inf")]
+        rows = Bucketizer(splits=splits, inputCol="_order_d", outputCol="_bucket").transform(
+            rows.withColumn("_order_d", F.col(order_col).cast("double"))
+        ).drop("_order_d")
+        rows = rows.withColumn("_bucket", F.col("_bucket").cast("long"))
+    else:
+        rows = rows.withColumn("_bucket", F.lit(0).cast("long"))
     within = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_ahead_in", F.max(time_col).over(within))
     per_bucket = rows.groupBy("_bucket").agg(F.max(time_col).alias("_bucket_max"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier).alias("_ahead_before"))
-    rows = rows.join(sized_broadcast(prefix), "_bucket")
+    rows = rows.join(F.broadcast(prefix), "_bucket")
     ahead = F.greatest(F.col("_ahead_in"), F.col("_ahead_before"))
     behind = (F.unix_micros(ahead) - F.unix_micros(F.col(time_col))) / F.lit(1_000_000.0)
     return rows.withColumn("behind_seconds", behind).filter(F.col("behind_seconds") > F.lit(delay_seconds)).select(
