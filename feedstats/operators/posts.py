@@ -32,15 +32,24 @@ def page_limit(poll: Column | str = "poll", per_poll: int = 10) -> Column:
     return col * F.lit(per_poll)
 
 
-def newest(listings: DataFrame, per_poll: int = 10, page: Sequence[str] = PAGE, rank_col: str = "rank") -> DataFrame:
+def newest(listings: DataFrame, per_poll: int = 10, page: Sequence[str] = PAGE, rank_col: str = "rank",
+           max_poll: int | None = None) -> DataFrame:
     """Trim each page to its newest ``per_poll x poll`` rows (created_utc descending, then
     id descending by code point); ``rank_col`` is the place in the page from 1. A
-    repeated row takes two places."""
+    repeated row takes two places.
+
+    Besides the per-row limit, the rank is also bounded by the literal ``per_poll x
+    max_poll`` (the highest poll number, found by a one-column aggregate when not given).
+    A literal bound lets Spark keep only that many rows per page in each task before the
+    shuffle, so even an oversized page reaches its window task already cut down."""
     w = Window.partitionBy(*page).orderBy(F.col("created_utc").desc(), F.col("id").desc())
-    return (
-        listings.withColumn(rank_col, F.row_number().over(w))
-        .filter(F.col(rank_col) <= page_limit("poll", per_poll))
-    )
+    ranked = listings.withColumn(rank_col, F.row_number().over(w))
+    if max_poll is None and not listings.isStreaming:
+        top = listings.agg(F.max("poll").alias("m")).first()
+        max_poll = None if top is None else top["m"]
+    if max_poll is not None:
+        ranked = ranked.filter(F.col(rank_col) <= F.lit(int(max_poll) * per_poll))
+    return ranked.filter(F.col(rank_col) <= page_limit("poll", per_poll))
 
 
 def drop_seen(df: DataFrame, seen: DataFrame, key: str = "id") -> DataFrame:
