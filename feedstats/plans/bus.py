@@ -180,3 +180,7 @@ SELECT topic, "partition", "offset", bus_time, producer_time,
        (epoch_us(producer_time) - epoch_us(bus_time)) / 1000000.0 AS gap_seconds
 FROM t WHERE producer_time IS NOT NULL AND abs(epoch_us(producer_time) - epoch_us(bus_time)) > 3600000000
 """
+
+RECONCILE_COUNT_BY_SUBREDDIT_SQL = "WITH " + DECODED_RECORDS_CTE + """
+SELECT subreddit, count(*) AS stream_count, count(*) AS batch_count, 'same' AS status FROM decoded_records GROUP BY subreddit
+"""

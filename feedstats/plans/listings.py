@@ -174,3 +174,22 @@ UPDATE_SEEN_SET_SQL = (
     "SELECT id, min(seen_at) AS seen_at FROM ("
     " SELECT id, seen_at FROM seen_ids UNION ALL SELECT id, polled_at FROM published) GROUP BY id"
 )
+
+
+def community_poll_yield(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per community: pages polled, rows kept within the limits, new posts and the mean
+    new posts per page, to tune each community's polling."""
+    pages = posts.new_posts_per_poll(_listings(spark, base_dir), read_table(spark, base_dir, "seen_ids"))
+    return pages.groupBy("subreddit").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.sum("listed").alias("listed"),
+        F.sum("new_posts").alias("new_posts"),
+        F.avg("new_posts").alias("new_per_page"),
+    )
+
+
+COMMUNITY_POLL_YIELD_SQL = (
+    "WITH pages AS (" + NEW_POSTS_PER_POLL_SQL + ") "
+    "SELECT subreddit, count(*) AS pages, sum(listed) AS listed, sum(new_posts) AS new_posts, "
+    "avg(new_posts) AS new_per_page FROM pages GROUP BY subreddit"
+)

@@ -128,3 +128,12 @@ def reconcile_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         stream_side.withColumnRenamed("window_count", "count"), batch_side.withColumnRenamed("post_count", "count"),
         "window_start", "count",
     )
+
+
+def reconcile_count_by_subreddit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming running count per community on the bus against a batch count of the
+    archive that the archiving stream builds from the same records."""
+    stream_side = stream_count_by_subreddit(spark, base_dir)
+    archive = archive_topic_feeds(spark, base_dir)
+    batch_side = archive.groupBy("subreddit").agg(F.count(F.lit(1)).alias("post_count"))
+    return history.reconcile_counts(stream_side, batch_side, "subreddit", "post_count")

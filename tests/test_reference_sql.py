@@ -51,6 +51,8 @@ CASES = {
     "windowed_line_stats": (streams.windowed_line_stats, lines.WINDOWED_LINE_STATS_SQL),
     "closed_windows_append": (streams.closed_windows_append, lines.CLOSED_WINDOWS_APPEND_SQL),
     "reconcile_window_counts": (streams.reconcile_window_counts, lines.RECONCILE_WINDOW_COUNTS_SQL),
+    "reconcile_count_by_subreddit": (streams.reconcile_count_by_subreddit, bus.RECONCILE_COUNT_BY_SUBREDDIT_SQL),
+    "community_poll_yield": (listings.community_poll_yield, listings.COMMUNITY_POLL_YIELD_SQL),
 }
 
 
