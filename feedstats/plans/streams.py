@@ -4,6 +4,13 @@ Each job streams its table from the folder (every file present, from the earlies
 record), writes its outputs and checkpoint under a fresh folder in the session's
 ``spark.checkpoint.dir``, waits for the available input to be processed and returns a
 batch read of what readers of its output see.
+
+Watermarked window jobs take the whole available input in one trigger, because which
+rows count as late depends on the batch boundaries and their results are defined for the
+whole input arriving at once. Every other job reads at most ``FILES_PER_TRIGGER`` files
+per micro-batch, so a large backlog is processed in bounded steps; apart from the
+watermarked dedup, whose state expiry is its purpose, their results do not depend on
+where micro-batches split.
 """
 
 from __future__ import annotations
@@ -21,6 +28,8 @@ from feedstats.streaming import listings as listing_jobs
 from feedstats.streaming import topics as topic_jobs
 from feedstats.tables import read_table, stream_table
 
+FILES_PER_TRIGGER = 1000
+
 
 def _dirs(spark: SparkSession, job: str) -> tuple[str, str]:
     root = work_dir(spark, job)
@@ -31,7 +40,7 @@ def archive_topic_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every record of every topic, decoded, appended to its topic's archive table."""
     root, checkpoint = _dirs(spark, "archive_topic_feeds")
     table = LedgeredTable(spark, posixpath.join(root, "archives"))
-    topic_jobs.start_archiving(stream_table(spark, base_dir, "topic_records"), table, checkpoint)
+    topic_jobs.start_archiving(stream_table(spark, base_dir, "topic_records", FILES_PER_TRIGGER), table, checkpoint)
     return topic_jobs.read_archive(table)
 
 
@@ -39,7 +48,7 @@ def running_average_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running mean score per community over all topics; the last appended snapshot."""
     root, checkpoint = _dirs(spark, "running_average_snapshots")
     table = LedgeredTable(spark, posixpath.join(root, "score_history"))
-    _, sid = topic_jobs.start_snapshots(stream_table(spark, base_dir, "topic_records"), table, checkpoint)
+    _, sid = topic_jobs.start_snapshots(stream_table(spark, base_dir, "topic_records", FILES_PER_TRIGGER), table, checkpoint)
     return topic_jobs.final_snapshot(table, sid)
 
 
@@ -47,7 +56,7 @@ def stream_count_by_subreddit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running message count per community over all topics; the final counts."""
     root, checkpoint = _dirs(spark, "stream_count_by_subreddit")
     table = LedgeredTable(spark, posixpath.join(root, "count_history"))
-    _, sid = topic_jobs.start_snapshots(stream_table(spark, base_dir, "topic_records"), table, checkpoint, metric="post_count")
+    _, sid = topic_jobs.start_snapshots(stream_table(spark, base_dir, "topic_records", FILES_PER_TRIGGER), table, checkpoint, metric="post_count")
     return topic_jobs.final_snapshot(table, sid, "post_count")
 
 
@@ -55,7 +64,7 @@ def stream_dedup_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listing rows streamed with each post id passed once for the life of the stream."""
     root, checkpoint = _dirs(spark, "stream_dedup_listings")
     output = posixpath.join(root, "output")
-    listing_jobs.start_dedup(stream_table(spark, base_dir, "listings"), output, checkpoint)
+    listing_jobs.start_dedup(stream_table(spark, base_dir, "listings", FILES_PER_TRIGGER), output, checkpoint)
     return spark.read.parquet(output)
 
 
@@ -63,7 +72,7 @@ def stream_dedup_within_watermark(spark: SparkSession, base_dir: str) -> DataFra
     """Listing rows streamed with id dedup bounded by a one-hour watermark on fetch time."""
     root, checkpoint = _dirs(spark, "stream_dedup_within_watermark")
     output = posixpath.join(root, "output")
-    listing_jobs.start_dedup_within_watermark(stream_table(spark, base_dir, "listings"), output, checkpoint)
+    listing_jobs.start_dedup_within_watermark(stream_table(spark, base_dir, "listings", FILES_PER_TRIGGER), output, checkpoint)
     return spark.read.parquet(output)
 
 
@@ -73,7 +82,7 @@ def stream_publish_new_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     sink = LedgeredTable(spark, posixpath.join(root, "topics"))
     published = LedgeredTable(spark, posixpath.join(root, "published_ids"))
     listing_jobs.start_publishing(
-        stream_table(spark, base_dir, "listings"), read_table(spark, base_dir, "seen_ids"),
+        stream_table(spark, base_dir, "listings", FILES_PER_TRIGGER), read_table(spark, base_dir, "seen_ids"),
         read_table(spark, base_dir, "routes"), sink, published, checkpoint,
     )
     return sink.read().select("topic", "id", "text", "subreddit", "score", "num_comments", "created_utc", "timestamp", "value")
@@ -108,7 +117,7 @@ def _fanout(spark: SparkSession, base_dir: str, job: str) -> tuple[LedgeredTable
     root, checkpoint = _dirs(spark, job)
     topic_sink = LedgeredTable(spark, posixpath.join(root, "republished"))
     archive = LedgeredTable(spark, posixpath.join(root, "line_archive"))
-    line_jobs.start_fanout(stream_table(spark, base_dir, "feed_lines"), topic_sink, archive, checkpoint)
+    line_jobs.start_fanout(stream_table(spark, base_dir, "feed_lines", FILES_PER_TRIGGER), topic_sink, archive, checkpoint)
     return topic_sink, archive
 
 

@@ -24,9 +24,9 @@ DEFAULTS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply DEFAULTS where unset. The time zone must be UTC for the ISO stamps and
-    window bounds to mean UTC, so a different zone is an error rather than a silent
-    change of results."""
+    """Apply DEFAULTS where unset. The session time zone is always set to UTC: ISO
+    stamps, calendar days, hours and window bounds are defined in UTC, and another zone
+    would shift them."""
     for key, value in DEFAULTS.items():
         current = spark.conf.get(key, None)
         if current is None or current == "":

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,12 +22,24 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def _local_file(path: str) -> bool:
+    parsed = urlparse(path)
+    if parsed.scheme not in ("", "file"):
+        return False
+    return os.path.isfile(parsed.path if parsed.scheme else path)
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of the same table: the folder is watched for ``<name>.parquet``
-    files (and any later files that share the name pattern), each file read once."""
+    """Streaming read of the same table, every file present read once from the start and
+    later files as they land. A table is normally a directory of part files, which is
+    streamed as it is; a table stored as one local file is streamed from its folder,
+    filtered to that file's name."""
     configure(spark)
-    schema = spark.read.parquet(table_path(base_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    path = table_path(base_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    if _local_file(path):
+        return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base_dir)
+    return reader.parquet(path)
