@@ -15,11 +15,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedstats.operators.posts import union_feeds
+
 LEDGER_TABLE = "feedstats_batches"
 TAGS = ["batch_stream_id", "batch_id", "batch_attempt"]
 
@@ -69,7 +70,7 @@ def read_archives(
         read_table(spark, url, t, properties, column, lower, upper, partitions).withColumn("archive", F.lit(t))
         for t in tables
     ]
-    rows = reduce(lambda a, b: a.unionByName(b), parts)
+    rows = union_feeds(*parts)
     if not ledgered:
         return rows
     ledger = _ledger(spark, url, properties)

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedstats.functions.clock import stamp
 from feedstats.functions.payloads import decode_columns
 from feedstats.schemas import POST6
 from feedstats.sources.ledgered import LedgeredTable
@@ -78,13 +79,9 @@ def start_snapshots(
 
     def write(snapshot: DataFrame, batch_id: int) -> None:
         tagged = snapshot.select(
-            F.lit(sid).alias("stream_id"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            "subreddit",
-            metric,
-            F.current_timestamp().alias("snapshot_at"),
+            F.lit(sid).alias("stream_id"), F.lit(batch_id).cast("long").alias("batch_id"), "subreddit", metric
         )
-        history.write_batch(tagged, sid, batch_id)
+        history.write_batch(stamp(tagged, "snapshot_at"), sid, batch_id)
 
     return run_available(agg.writeStream.outputMode("complete").foreachBatch(write), checkpoint, timeout), sid
 
