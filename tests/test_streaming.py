@@ -138,3 +138,10 @@ def test_late_row_timestamps_are_utc(spark):
     assert at("00:05").utcoffset().total_seconds() == 0
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     assert F is not None
+
+
+def test_stream_dedup_rows_are_listing_rows_one_per_id(spark, sf001):
+    got = streams.stream_dedup_listings(spark, sf001)
+    listings = read_table(spark, sf001, "listings")
+    assert got.count() == got.select("id").distinct().count() == listings.select("id").distinct().count()
+    assert got.join(listings, got.columns, "left_anti").count() == 0
