@@ -144,4 +144,4 @@ def test_stream_dedup_rows_are_listing_rows_one_per_id(spark, sf001):
     got = streams.stream_dedup_listings(spark, sf001)
     listings = read_table(spark, sf001, "listings")
     assert got.count() == got.select("id").distinct().count() == listings.select("id").distinct().count()
-    assert got.join(listings, got.columns, "left_anti").count() == 0
+    assert got.subtract(listings.select(*got.columns)).count() == 0
