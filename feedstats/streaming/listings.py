@@ -39,7 +39,7 @@ def start_publishing(listings: DataFrame, seen: DataFrame, routes: DataFrame, to
                      timeout: float = 1800):
     """Publish each new routed post once while pages keep landing.
 
-    Each micro-batch is handled as a batch job: pages are trimmed to their limit (a page
+    Each micro-batch is cached and handled as a batch job: pages are trimmed to their limit (a page
     lands whole, in one file, so it is never split across micro-batches), ids already
     in the static seen set or published by earlier batches are dropped, and the rest
     are routed, encoded and written to the topic sink. The published ids are appended
@@ -49,17 +49,21 @@ def start_publishing(listings: DataFrame, seen: DataFrame, routes: DataFrame, to
     sid = stream_id or uuid.uuid4().hex
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         if topic_sink.committed(sid, batch_id) and published_ids.committed(sid, batch_id):
             return
-        earlier = published_ids.read(schema=PUBLISHED_IDS).select("id", F.col("seen_at"))
-        known = seen.select("id", "seen_at").unionByName(earlier)
-        messages = posts.publish_messages(batch, known, routes, per_poll).persist()
+        pages = batch.persist()
         try:
-            topic_sink.write_batch(messages.drop("polled_at"), sid, batch_id)
-            published_ids.write_batch(messages.select("id", F.col("polled_at").alias("seen_at")).distinct(), sid, batch_id)
+            if pages.isEmpty():
+                return
+            earlier = published_ids.read(schema=PUBLISHED_IDS).select("id", F.col("seen_at"))
+            known = seen.select("id", "seen_at").unionByName(earlier)
+            messages = posts.publish_messages(pages, known, routes, per_poll).persist()
+            try:
+                topic_sink.write_batch(messages.drop("polled_at"), sid, batch_id)
+                published_ids.write_batch(messages.select("id", F.col("polled_at").alias("seen_at")).distinct(), sid, batch_id)
+            finally:
+                messages.unpersist()
         finally:
-            messages.unpersist()
+            pages.unpersist()
 
     return run_available(listings.writeStream.foreachBatch(write), checkpoint, timeout), sid
