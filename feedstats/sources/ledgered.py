@@ -39,6 +39,7 @@ class LedgeredTable:
         self.path = path
         self.data_path = posixpath.join(path, "data")
         self.ledger_path = posixpath.join(path, "_ledger")
+        self._recorded: dict[str, set[int]] = {}
 
     def _ledger(self) -> DataFrame | None:
         try:
@@ -48,12 +49,22 @@ class LedgeredTable:
                 return None
             raise
 
+    def _recorded_batches(self, stream_id: str) -> set[int]:
+        """Batch ids recorded for ``stream_id``. The ledger is partitioned by stream id
+        and read once per stream and process; later records are added as they are
+        written, so the check before each batch does not grow with the ledger. One
+        process writes a given stream id at a time, as a streaming query does."""
+        if stream_id not in self._recorded:
+            ledger = self._ledger()
+            ids: set[int] = set()
+            if ledger is not None:
+                rows = ledger.filter(F.col("stream_id") == stream_id).select("batch_id").distinct().collect()
+                ids = {int(r.batch_id) for r in rows}
+            self._recorded[stream_id] = ids
+        return self._recorded[stream_id]
+
     def committed(self, stream_id: str, batch_id: int) -> bool:
-        ledger = self._ledger()
-        if ledger is None:
-            return False
-        hit = ledger.filter((F.col("stream_id") == stream_id) & (F.col("batch_id") == batch_id)).limit(1)
-        return hit.count() > 0
+        return int(batch_id) in self._recorded_batches(stream_id)
 
     def write_batch(
         self,
@@ -85,7 +96,9 @@ class LedgeredTable:
         if after_write is not None:
             after_write(stream_id, batch_id)
         row = [(stream_id, int(batch_id), attempt, dt.datetime.now(dt.timezone.utc))]
-        self.spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.ledger_path)
+        record = self.spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1)
+        record.write.mode("append").partitionBy("stream_id").parquet(self.ledger_path)
+        self._recorded_batches(stream_id).add(int(batch_id))
         return True
 
     def read(self, schema: T.StructType | None = None, with_tags: bool = False) -> DataFrame:

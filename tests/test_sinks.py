@@ -51,3 +51,12 @@ def test_versioned_table_keeps_old_version_after_failed_write(spark, scratch):
     assert [r.id for r in table.read().collect()] == ["a"]
     table.write(spark.createDataFrame([("b",), ("c",)], "id string"))
     assert sorted(r.id for r in table.read().collect()) == ["b", "c"]
+
+
+def test_a_new_process_sees_recorded_batches(spark, scratch):
+    path = posixpath.join(scratch, "t")
+    LedgeredTable(spark, path).write_batch(spark.createDataFrame([(1,)], "k int"), "s", 3)
+    again = LedgeredTable(spark, path)
+    assert again.committed("s", 3) and not again.committed("s", 4) and not again.committed("other", 3)
+    assert again.write_batch(spark.createDataFrame([(2,)], "k int"), "s", 3) is False
+    assert [r.k for r in again.read().collect()] == [1]
