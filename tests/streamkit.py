@@ -32,6 +32,7 @@ def at(hhmm: str) -> dt.datetime:
     return dt.datetime(2026, 3, 1, h, m, tzinfo=dt.timezone.utc)
 
 
+# The lines and records below are made up for the tests.
 def line(n: int, subreddit: str, score, hhmm: str) -> dict:
     return {"line_no": n, "received_at": at(hhmm), "value": json.dumps({"text": f"t{n}", "subreddit": subreddit, "score": score})}
 

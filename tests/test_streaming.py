@@ -18,7 +18,7 @@ from feedstats.tables import read_table
 from tests.helpers import spark_rows
 from tests.streamkit import LINE_SCHEMA, RECORD_SCHEMA, at, line, record, write_batches
 
-# Four micro-batches with 30-minute windows and watermark (times on 1 March 2026).
+# Made-up rows in four micro-batches, for 30-minute windows and watermark (times on 1 March 2026).
 LATE_ROWS = [
     [("x", 10, "00:05"), ("y", 4, "00:30")],
     [("x", 20, "02:00")],
