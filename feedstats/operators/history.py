@@ -113,3 +113,42 @@ def reconcile_counts(stream: DataFrame, batch: DataFrame, key: str, value: str)
         "batch_count",
         _status(F.col("_in_s"), F.col("_in_b"), same).alias("status"),
     )
+
+
+def mean_drift(history: DataFrame) -> DataFrame:
+    """Per run and community: the running mean at its first and last snapshot and the
+    change between them. The first and last rows come from a partial aggregation over
+    (batch id, mean) pairs; should one snapshot hold two different means for a community,
+    the first takes the smaller (null first) and the last the larger."""
+    first = F.min(F.struct(F.col("batch_id"), F.col("average_score")))
+    last = F.max(F.struct(F.col("batch_id"), F.col("average_score")))
+    out = history.groupBy("stream_id", "subreddit").agg(first.alias("_f"), last.alias("_l"))
+    return out.select(
+        "stream_id",
+        "subreddit",
+        F.col("_f.batch_id").alias("first_batch_id"),
+        F.col("_l.batch_id").alias("last_batch_id"),
+        F.col("_f.average_score").alias("first_average"),
+        F.col("_l.average_score").alias("last_average"),
+        (F.col("_l.average_score") - F.col("_f.average_score")).alias("change"),
+    )
+
+
+def reconcile_group_stats(stream: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Per ``key`` on either side (null matching null): both sides' ``post_count`` and
+    ``max_score`` and a status: same when both statistics agree, differ, or the side that
+    alone holds the group."""
+    s = stream.select(F.col(key).alias("_sk"), F.col("post_count").alias("stream_count"),
+                      F.col("max_score").alias("stream_max_score"), F.lit(True).alias("_in_s"))
+    b = batch.select(F.col(key).alias("_bk"), F.col("post_count").alias("batch_count"),
+                     F.col("max_score").alias("batch_max_score"), F.lit(True).alias("_in_b"))
+    joined = s.join(b, F.col("_sk").eqNullSafe(F.col("_bk")), "full_outer")
+    same = (F.col("stream_count") == F.col("batch_count")) & F.col("stream_max_score").eqNullSafe(F.col("batch_max_score"))
+    return joined.select(
+        F.when(F.col("_in_s").isNotNull(), F.col("_sk")).otherwise(F.col("_bk")).alias(key),
+        "stream_count",
+        "batch_count",
+        "stream_max_score",
+        "batch_max_score",
+        _status(F.col("_in_s"), F.col("_in_b"), same).alias("status"),
+    )

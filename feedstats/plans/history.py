@@ -72,3 +72,21 @@ SELECT coalesce(s.stream_id, bb.stream_id) AS stream_id, coalesce(s.subreddit, b
             ELSE 'differ' END AS status
 FROM s FULL JOIN bb ON s.stream_id = bb.stream_id AND s.subreddit IS NOT DISTINCT FROM bb.subreddit
 """
+
+
+def snapshot_mean_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stream run and community: first and last running mean and their change."""
+    return history.mean_drift(_history(spark, base_dir))
+
+
+SNAPSHOT_MEAN_DRIFT_SQL = """
+WITH ranked AS (
+  SELECT stream_id, subreddit, batch_id, average_score,
+         row_number() OVER (PARTITION BY stream_id, subreddit ORDER BY batch_id, average_score NULLS FIRST) AS rf,
+         row_number() OVER (PARTITION BY stream_id, subreddit ORDER BY batch_id DESC, average_score DESC NULLS LAST) AS rl
+  FROM score_history)
+SELECT f.stream_id, f.subreddit, f.batch_id AS first_batch_id, l.batch_id AS last_batch_id,
+       f.average_score AS first_average, l.average_score AS last_average, l.average_score - f.average_score AS change
+FROM (SELECT * FROM ranked WHERE rf = 1) f
+JOIN (SELECT * FROM ranked WHERE rl = 1) l ON f.stream_id = l.stream_id AND f.subreddit IS NOT DISTINCT FROM l.subreddit
+"""

@@ -184,3 +184,9 @@ SELECT time_bucket(INTERVAL 30 MINUTE, received_at, TIMESTAMPTZ '1970-01-01 00:0
        count(*) AS stream_count, count(*) AS batch_count, 'same' AS status
 FROM feed_lines GROUP BY 1
 """
+
+RECONCILE_LINE_STATS_SQL = "WITH " + DECODED_LINES_CTE + """
+SELECT subreddit, count(*) AS stream_count, count(*) AS batch_count, max(score) AS stream_max_score,
+       max(score) AS batch_max_score, 'same' AS status
+FROM decoded_lines GROUP BY subreddit
+"""

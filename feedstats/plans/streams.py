@@ -146,3 +146,19 @@ def reconcile_count_by_subreddit(spark: SparkSession, base_dir: str) -> DataFram
     archive = archive_topic_feeds(spark, base_dir)
     batch_side = archive.groupBy("subreddit").agg(F.count(F.lit(1)).alias("post_count"))
     return history.reconcile_counts(stream_side, batch_side, "subreddit", "post_count")
+
+
+def reconcile_line_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per community: the streaming window statistics of the line feed rolled up over all
+    windows (lines and highest score) against the same statistics over the line archive
+    written by the fan-out stream."""
+    log = _window_log(spark, base_dir, "reconcile_line_stats_windows", True)
+    current = line_jobs.latest_updates(log, ["window_start", "subreddit"])
+    stream_side = current.groupBy("subreddit").agg(
+        F.sum("subreddit_count").alias("post_count"), F.max("max_score").alias("max_score")
+    )
+    _, archive = _fanout(spark, base_dir, "reconcile_line_stats_archive")
+    batch_side = archive.read().groupBy("subreddit").agg(
+        F.count(F.lit(1)).alias("post_count"), F.max("score").alias("max_score")
+    )
+    return history.reconcile_group_stats(stream_side, batch_side, "subreddit")

@@ -53,6 +53,8 @@ CASES = {
     "reconcile_window_counts": (streams.reconcile_window_counts, lines.RECONCILE_WINDOW_COUNTS_SQL),
     "reconcile_count_by_subreddit": (streams.reconcile_count_by_subreddit, bus.RECONCILE_COUNT_BY_SUBREDDIT_SQL),
     "community_poll_yield": (listings.community_poll_yield, listings.COMMUNITY_POLL_YIELD_SQL),
+    "reconcile_line_stats": (streams.reconcile_line_stats, lines.RECONCILE_LINE_STATS_SQL),
+    "snapshot_mean_drift": (history.snapshot_mean_drift, history.SNAPSHOT_MEAN_DRIFT_SQL),
 }
 
 
