@@ -92,10 +92,10 @@ def start_fanout(lines: DataFrame, topic_sink: LedgeredTable, archive: LedgeredT
     sid = stream_id or uuid.uuid4().hex
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         decoded = decoded_lines(batch).persist()
         try:
+            if decoded.isEmpty():
+                return
             messages = decoded.select(F.lit(topic).alias("topic"), "line_no", encode_text(POST4_FIELDS).cast("binary").alias("value"))
             topic_sink.write_batch(messages, sid, batch_id)
             archive.write_batch(decoded.select("line_no", "received_at", *POST4_FIELDS), sid, batch_id)
