@@ -33,8 +33,9 @@ def start_window_updates(
 ):
     """Per (window, community) line counts and highest score, kept as watermarked
     state and emitted in update mode: every trigger appends the groups it changed,
-    cumulatively, tagged with the batch id. State of a window is dropped once the
-    watermark passes its end."""
+    cumulatively, tagged with the batch id; a trigger that changed nothing (such as the
+    one that only advances the watermark) appends nothing. State of a window is dropped
+    once the watermark passes its end."""
     sid = stream_id or uuid.uuid4().hex
     timed = windows.with_lateness(decoded_lines(lines).select("received_at", "subreddit", "score"), "received_at", delay)
     by = ["subreddit"] if by_subreddit else []
@@ -45,7 +46,12 @@ def start_window_updates(
             "subreddit_count" if by_subreddit else "post_count", "max_score"]
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        log.write_batch(changed.select(F.lit(batch_id).cast("long").alias("batch_id"), *cols), sid, batch_id)
+        rows = changed.select(F.lit(batch_id).cast("long").alias("batch_id"), *cols).persist()
+        try:
+            if not rows.isEmpty():
+                log.write_batch(rows, sid, batch_id)
+        finally:
+            rows.unpersist()
 
     return run_available(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint, timeout), sid
 
