@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedstats.functions.clock import parse_producer_time, seconds_between
-from feedstats.functions.payloads import decode, with_malformed_reason
+from feedstats.functions.payloads import decode_columns, with_malformed_reason
 from feedstats.operators.posts import PAGE, page_limit
 from feedstats.operators.sizing import sized_broadcast
 from feedstats.schemas import ARCHIVE_COLUMNS, POST4, POST6
@@ -74,8 +74,9 @@ def topic_offset_ranges(records: DataFrame) -> DataFrame:
 
 def producer_clock_gap(records: DataFrame, max_gap_seconds: float = 3600.0) -> DataFrame:
     """Records whose producer clock is more than ``max_gap_seconds`` from bus time."""
-    decoded = records.select("topic", "partition", "offset", F.col("timestamp").alias("bus_time"), decode("value", POST6).alias("_p"))
-    timed = decoded.select("topic", "partition", "offset", "bus_time", parse_producer_time(F.col("_p.timestamp")).alias("producer_time"))
+    keyed = records.select("topic", "partition", "offset", F.col("timestamp").alias("bus_time"), "value")
+    decoded = decode_columns(keyed, "value", POST6, keep=["topic", "partition", "offset", "bus_time"])
+    timed = decoded.select("topic", "partition", "offset", "bus_time", parse_producer_time(F.col("timestamp")).alias("producer_time"))
     gap = seconds_between(F.col("producer_time"), F.col("bus_time"))
     return timed.filter(F.col("producer_time").isNotNull()).withColumn("gap_seconds", gap).filter(
         F.abs(F.col("gap_seconds")) > F.lit(max_gap_seconds)
@@ -86,7 +87,9 @@ def misrouted(records: DataFrame, routes: DataFrame) -> DataFrame:
     """Messages whose community is not routed to the topic they sit in, with the sorted
     topics it is routed to (empty when unrouted)."""
     routed = routes.groupBy("subreddit").agg(F.sort_array(F.collect_set("topic")).alias("routed_topics"))
-    decoded = records.select("topic", "partition", "offset", decode("value", POST6)["subreddit"].alias("subreddit"))
+    decoded = decode_columns(records, "value", POST6, keep=["topic", "partition", "offset"]).select(
+        "topic", "partition", "offset", "subreddit"
+    )
     joined = decoded.filter(F.col("subreddit").isNotNull()).join(sized_broadcast(routed), "subreddit", "left")
     topics = F.coalesce(F.col("routed_topics"), F.array().cast("array<string>"))
     return joined.select("topic", "partition", "offset", "subreddit", topics.alias("routed_topics")).filter(
