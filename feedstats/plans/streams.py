@@ -26,6 +26,7 @@ from feedstats.sources.ledgered import LedgeredTable
 from feedstats.streaming import lines as line_jobs
 from feedstats.streaming import listings as listing_jobs
 from feedstats.streaming import topics as topic_jobs
+from feedstats.streaming.runner import await_queries
 from feedstats.tables import read_table, stream_table
 
 FILES_PER_TRIGGER = 1000
@@ -88,10 +89,17 @@ def stream_publish_new_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return sink.read().select("topic", "id", "text", "subreddit", "score", "num_comments", "created_utc", "timestamp", "value")
 
 
-def _window_log(spark: SparkSession, base_dir: str, job: str, by_subreddit: bool) -> DataFrame:
+def _start_window_log(spark: SparkSession, base_dir: str, job: str, by_subreddit: bool, wait: bool = True):
     root, checkpoint = _dirs(spark, job)
     log = LedgeredTable(spark, posixpath.join(root, "window_updates"))
-    line_jobs.start_window_updates(stream_table(spark, base_dir, "feed_lines"), log, checkpoint, by_subreddit=by_subreddit)
+    query, _ = line_jobs.start_window_updates(
+        stream_table(spark, base_dir, "feed_lines"), log, checkpoint, by_subreddit=by_subreddit, wait=wait
+    )
+    return log, query
+
+
+def _window_log(spark: SparkSession, base_dir: str, job: str, by_subreddit: bool) -> DataFrame:
+    log, _ = _start_window_log(spark, base_dir, job, by_subreddit)
     return log.read()
 
 
@@ -113,11 +121,18 @@ def closed_windows_append(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(output)
 
 
-def _fanout(spark: SparkSession, base_dir: str, job: str) -> tuple[LedgeredTable, LedgeredTable]:
+def _start_fanout(spark: SparkSession, base_dir: str, job: str, wait: bool = True):
     root, checkpoint = _dirs(spark, job)
     topic_sink = LedgeredTable(spark, posixpath.join(root, "republished"))
     archive = LedgeredTable(spark, posixpath.join(root, "line_archive"))
-    line_jobs.start_fanout(stream_table(spark, base_dir, "feed_lines", FILES_PER_TRIGGER), topic_sink, archive, checkpoint)
+    query, _ = line_jobs.start_fanout(
+        stream_table(spark, base_dir, "feed_lines", FILES_PER_TRIGGER), topic_sink, archive, checkpoint, wait=wait
+    )
+    return topic_sink, archive, query
+
+
+def _fanout(spark: SparkSession, base_dir: str, job: str) -> tuple[LedgeredTable, LedgeredTable]:
+    topic_sink, archive, _ = _start_fanout(spark, base_dir, job)
     return topic_sink, archive
 
 
@@ -127,24 +142,41 @@ def line_fanout_sinks(spark: SparkSession, base_dir: str) -> DataFrame:
     return archive.read().select("line_no", "text", "subreddit", "score", "num_comments")
 
 
+def _line_streams_side_by_side(spark: SparkSession, base_dir: str, job: str) -> tuple[DataFrame, LedgeredTable]:
+    """Run the window update stream and the fan-out stream over the line feed at the
+    same time; returns the update log and the line archive."""
+    log, updates = _start_window_log(spark, base_dir, f"{job}_windows", True, wait=False)
+    _, archive, fanout = _start_fanout(spark, base_dir, f"{job}_archive", wait=False)
+    await_queries([updates, fanout])
+    return log.read(), archive
+
+
 def reconcile_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming window counts of the line feed against a batch count of its archive."""
-    stream_stats = windowed_line_stats(spark, base_dir)
-    stream_side = stream_stats.groupBy("window_start").agg(F.max("window_count").alias("window_count"))
-    _, archive = _fanout(spark, base_dir, "reconcile_window_counts")
-    batch_side = windows.window_counts(archive.read().select("received_at"), "received_at")
-    return history.reconcile_counts(
-        stream_side.withColumnRenamed("window_count", "count"), batch_side.withColumnRenamed("post_count", "count"),
-        "window_start", "count",
-    )
+    log, archive = _line_streams_side_by_side(spark, base_dir, "reconcile_window_counts")
+    stream_stats = line_jobs.window_stats_from_updates(log)
+    stream_side = stream_stats.groupBy("window_start").agg(F.max("window_count").alias("count"))
+    batch_side = windows.window_counts(archive.read().select("received_at"), "received_at", name="count")
+    return history.reconcile_counts(stream_side, batch_side, "window_start", "count")
 
 
 def reconcile_count_by_subreddit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming running count per community on the bus against a batch count of the
-    archive that the archiving stream builds from the same records."""
-    stream_side = stream_count_by_subreddit(spark, base_dir)
-    archive = archive_topic_feeds(spark, base_dir)
-    batch_side = archive.groupBy("subreddit").agg(F.count(F.lit(1)).alias("post_count"))
+    archive that the archiving stream builds from the same records; both streams run at
+    the same time."""
+    root, checkpoint = _dirs(spark, "reconcile_count_by_subreddit_counts")
+    counts = LedgeredTable(spark, posixpath.join(root, "count_history"))
+    counting, sid = topic_jobs.start_snapshots(
+        stream_table(spark, base_dir, "topic_records", FILES_PER_TRIGGER), counts, checkpoint, metric="post_count", wait=False
+    )
+    root, checkpoint = _dirs(spark, "reconcile_count_by_subreddit_archive")
+    archive = LedgeredTable(spark, posixpath.join(root, "archives"))
+    archiving = topic_jobs.start_archiving(
+        stream_table(spark, base_dir, "topic_records", FILES_PER_TRIGGER), archive, checkpoint, wait=False
+    )
+    await_queries([counting, archiving])
+    stream_side = topic_jobs.final_snapshot(counts, sid, "post_count")
+    batch_side = topic_jobs.read_archive(archive).groupBy("subreddit").agg(F.count(F.lit(1)).alias("post_count"))
     return history.reconcile_counts(stream_side, batch_side, "subreddit", "post_count")
 
 
@@ -152,12 +184,11 @@ def reconcile_line_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per community: the streaming window statistics of the line feed rolled up over all
     windows (lines and highest score) against the same statistics over the line archive
     written by the fan-out stream."""
-    log = _window_log(spark, base_dir, "reconcile_line_stats_windows", True)
+    log, archive = _line_streams_side_by_side(spark, base_dir, "reconcile_line_stats")
     current = line_jobs.latest_updates(log, ["window_start", "subreddit"])
     stream_side = current.groupBy("subreddit").agg(
         F.sum("subreddit_count").alias("post_count"), F.max("max_score").alias("max_score")
     )
-    _, archive = _fanout(spark, base_dir, "reconcile_line_stats_archive")
     batch_side = archive.read().groupBy("subreddit").agg(
         F.count(F.lit(1)).alias("post_count"), F.max("score").alias("max_score")
     )

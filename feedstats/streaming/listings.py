@@ -16,27 +16,27 @@ from feedstats.streaming.runner import run_available
 PUBLISHED_IDS = T.StructType([T.StructField("id", T.StringType()), T.StructField("seen_at", T.TimestampType())])
 
 
-def start_dedup(listings: DataFrame, output: str, checkpoint: str, key: str = "id", timeout: float = 1800):
+def start_dedup(listings: DataFrame, output: str, checkpoint: str, key: str = "id", timeout: float = 1800, wait: bool = True):
     """Pass each id the first time it arrives and drop it for the life of the stream.
     The seen ids are streaming state in the checkpoint, so they survive restarts; the
     state grows with the number of distinct ids."""
     deduped = listings.select(*LISTING_COLUMNS).dropDuplicates([key])
-    return run_available(deduped.writeStream.outputMode("append").format("parquet"), checkpoint, timeout, path=output)
+    return run_available(deduped.writeStream.outputMode("append").format("parquet"), checkpoint, timeout, path=output, wait=wait)
 
 
 def start_dedup_within_watermark(listings: DataFrame, output: str, checkpoint: str, time_col: str = "polled_at",
-                                 delay: str = "1 hour", key: str = "id", timeout: float = 1800):
+                                 delay: str = "1 hour", key: str = "id", timeout: float = 1800, wait: bool = True):
     """Id dedup whose state is bounded by an event-time watermark on ``time_col``: an
     id is dropped while its first sighting is within ``delay`` of the watermark and may
     pass again after its state expires."""
     timed = listings.select(*LISTING_COLUMNS).withWatermark(time_col, delay)
     deduped = timed.dropDuplicatesWithinWatermark([key])
-    return run_available(deduped.writeStream.outputMode("append").format("parquet"), checkpoint, timeout, path=output)
+    return run_available(deduped.writeStream.outputMode("append").format("parquet"), checkpoint, timeout, path=output, wait=wait)
 
 
 def start_publishing(listings: DataFrame, seen: DataFrame, routes: DataFrame, topic_sink: LedgeredTable,
                      published_ids: LedgeredTable, checkpoint: str, per_poll: int = 10, stream_id: str | None = None,
-                     timeout: float = 1800):
+                     timeout: float = 1800, wait: bool = True):
     """Publish each new routed post once while pages keep landing.
 
     Each micro-batch is cached and handled as a batch job: pages are trimmed to their limit (a page
@@ -66,4 +66,4 @@ def start_publishing(listings: DataFrame, seen: DataFrame, routes: DataFrame, to
         finally:
             pages.unpersist()
 
-    return run_available(listings.writeStream.foreachBatch(write), checkpoint, timeout), sid
+    return run_available(listings.writeStream.foreachBatch(write), checkpoint, timeout, wait=wait), sid

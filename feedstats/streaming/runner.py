@@ -1,23 +1,54 @@
-"""Running a streaming query until the available input is processed."""
+"""Running streaming queries until the available input is processed."""
 
 from __future__ import annotations
 
+import time
+from collections.abc import Sequence
+
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 DEFAULT_TIMEOUT_SECONDS = 1800
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout: float = DEFAULT_TIMEOUT_SECONDS, path: str | None = None) -> StreamingQuery:
-    """Start ``writer`` with an available-now trigger (every input present at start,
-    then stop) and wait for it. A failed query raises; a query still running after
-    ``timeout`` seconds is stopped and reported as an error."""
+def start_available(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> StreamingQuery:
+    """Start ``writer`` with an available-now trigger: every input present at start is
+    processed, then the query stops by itself."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    started = query.start(path) if path else query.start()
-    finished = started.awaitTermination(timeout)
-    if not finished:
-        started.stop()
-        raise TimeoutError(f"streaming query {started.name or started.id} did not finish within {timeout} s")
-    error = started.exception()
-    if error is not None:
-        raise RuntimeError(f"streaming query failed: {error}")
-    return started
+    return query.start(path) if path else query.start()
+
+
+def await_queries(queries: Sequence[StreamingQuery], timeout: float = DEFAULT_TIMEOUT_SECONDS) -> None:
+    """Wait for all ``queries`` to finish. Queries still running after ``timeout``
+    seconds are stopped and reported; a failed query raises its error after the others
+    have been stopped."""
+    deadline = time.monotonic() + timeout
+    failure = None
+    for query in queries:
+        remaining = max(0.0, deadline - time.monotonic())
+        try:
+            finished = query.awaitTermination(remaining)
+        except Exception as err:
+            failure = failure or err
+            continue
+        if not finished:
+            query.stop()
+            failure = failure or TimeoutError(f"streaming query {query.name or query.id} did not finish within {timeout} s")
+        elif query.exception() is not None:
+            failure = failure or RuntimeError(f"streaming query failed: {query.exception()}")
+    if failure is not None:
+        for query in queries:
+            if query.isActive:
+                query.stop()
+        if isinstance(failure, (TimeoutError, RuntimeError)):
+            raise failure
+        raise RuntimeError(f"streaming query failed: {failure}") from failure
+
+
+def run_available(writer: DataStreamWriter, checkpoint: str, timeout: float = DEFAULT_TIMEOUT_SECONDS,
+                  path: str | None = None, wait: bool = True) -> StreamingQuery:
+    """Start ``writer`` with an available-now trigger and, unless ``wait`` is false,
+    wait for it (see ``await_queries``)."""
+    query = start_available(writer, checkpoint, path)
+    if wait:
+        await_queries([query], timeout)
+    return query

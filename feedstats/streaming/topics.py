@@ -36,6 +36,7 @@ def start_archiving(
     stream_id: str | None = None,
     after_write: Callable[[str, int], None] | None = None,
     timeout: float = 1800,
+    wait: bool = True,
 ):
     """Append every decoded record to its topic's archive, batch by batch.
 
@@ -48,7 +49,7 @@ def start_archiving(
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch, sid, batch_id, after_write=after_write, partition_by=["archive"])
 
-    return run_available(rows.writeStream.foreachBatch(write), checkpoint, timeout)
+    return run_available(rows.writeStream.foreachBatch(write), checkpoint, timeout, wait=wait)
 
 
 def read_archive(table: LedgeredTable, archive: str | None = None) -> DataFrame:
@@ -64,6 +65,7 @@ def start_snapshots(
     stream_id: str | None = None,
     metric: str = "average_score",
     timeout: float = 1800,
+    wait: bool = True,
 ):
     """Keep a running statistic per community over all records (complete mode) and
     append the whole aggregate to ``history`` at every trigger, tagged with the stream
@@ -83,7 +85,7 @@ def start_snapshots(
         )
         history.write_batch(stamp(tagged, "snapshot_at"), sid, batch_id)
 
-    return run_available(agg.writeStream.outputMode("complete").foreachBatch(write), checkpoint, timeout), sid
+    return run_available(agg.writeStream.outputMode("complete").foreachBatch(write), checkpoint, timeout, wait=wait), sid
 
 
 def final_snapshot(history: LedgeredTable, stream_id: str, metric: str = "average_score") -> DataFrame:
