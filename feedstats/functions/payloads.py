@@ -25,9 +25,13 @@ def payload_text(value: Column | str) -> Column:
     return F.make_valid_utf8(col.cast("string"))
 
 
+# Parser options: strict JSON text (no single-quoted strings, no NaN or Infinity).
+DECODE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def decode(value: Column | str, schema: T.StructType = POST6) -> Column:
     """Parse a payload into a struct of ``schema``; bad payloads give null fields."""
-    return F.from_json(payload_text(value), schema)
+    return F.from_json(payload_text(value), schema, DECODE_OPTIONS)
 
 
 def flatten(df: DataFrame, struct_col: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -71,33 +75,34 @@ def with_malformed_reason(df: DataFrame, value_col: str = "value", schema: T.Str
                           name: str = "reason") -> DataFrame:
     """Add ``name``: the first reason the payload is not a well-formed post, or null.
 
-    ``bad_field`` means an object whose field is present and non-null in the JSON but
-    decodes to null (a wrong type, or an integer beyond 32 bits). The payload is parsed
-    once as a variant and once by the decoder, in a projection of their own, and the
-    reason is computed from those columns, so neither parser runs more than once per row."""
+    The payload is parsed once, by the decoder with a corrupt-record column, which the
+    parser fills exactly when the text is not valid JSON, is not an object, or holds a
+    field it cannot convert (a wrong type, or an integer beyond 32 bits). Only for those
+    rows is the text parsed again, strictly, to tell ``not_json`` (no JSON value),
+    ``not_object`` (another JSON value) and ``bad_field`` (an object) apart. A top-level
+    ``null`` is valid JSON that is not an object."""
     raw = F.col(value_col)
     text = raw.cast("string")
-    valid = F.make_valid_utf8(text)
+    with_corrupt = T.StructType(list(schema.fields) + [T.StructField("_corrupt", T.StringType())])
+    options = {**DECODE_OPTIONS, "columnNameOfCorruptRecord": "_corrupt"}
     staged = evaluate_once(
         df,
         {
             "_mr_valid_utf8": F.is_valid_utf8(text) if binary else F.lit(True),
-            "_mr_blank": valid.rlike(r"^\s*$"),
-            "_mr_parsed": F.try_parse_json(valid),
-            "_mr_decoded": F.from_json(valid, schema),
+            "_mr_text": F.make_valid_utf8(text),
         },
     )
-    parsed = F.col("_mr_parsed")
-    bad_field = F.lit(False)
-    for field in schema.fieldNames():
-        present = F.variant_get(parsed, f"$.{field}", "variant")
-        bad_field = bad_field | (present.isNotNull() & ~F.is_variant_null(present) & F.col("_mr_decoded")[field].isNull())
+    staged = evaluate_once(staged, {"_mr_decoded": F.from_json(F.col("_mr_text"), with_corrupt, options)})
+    body = F.regexp_replace(F.col("_mr_text"), r"^\s+|\s+$", "")
+    corrupt = F.col("_mr_decoded._corrupt").isNotNull()
     reason = (
         F.when(raw.isNull(), F.lit("null_value"))
         .when(~F.col("_mr_valid_utf8"), F.lit("bad_utf8"))
-        .when(F.col("_mr_blank"), F.lit("blank"))
-        .when(parsed.isNull(), F.lit("not_json"))
-        .when(~F.schema_of_variant(parsed).startswith("OBJECT"), F.lit("not_object"))
-        .when(bad_field, F.lit("bad_field"))
+        .when(body == "", F.lit("blank"))
+        .when(body == "null", F.lit("not_object"))
+        .when(~corrupt, F.lit(None).cast("string"))
+        .when(F.try_parse_json(F.col("_mr_text")).isNull(), F.lit("not_json"))
+        .when(~body.startswith("{"), F.lit("not_object"))
+        .otherwise(F.lit("bad_field"))
     )
-    return staged.withColumn(name, reason).drop("_mr_valid_utf8", "_mr_blank", "_mr_parsed", "_mr_decoded")
+    return staged.withColumn(name, reason).drop("_mr_valid_utf8", "_mr_text", "_mr_decoded")
