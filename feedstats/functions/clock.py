@@ -44,9 +44,3 @@ def parse_producer_time(text: Column | str) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds, microseconds as the fraction."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
-
-
-def epoch_seconds_to_timestamp(col: Column | str) -> Column:
-    """Epoch seconds (double) as a timestamp."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_seconds(c)

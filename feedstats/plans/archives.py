@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedstats.functions.payloads import decode_columns, encode
 from feedstats.operators import checks, stats

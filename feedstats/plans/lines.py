@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats.functions.payloads import decode_columns
-from feedstats.operators import checks, stats, windows
+from feedstats.operators import checks, windows
 from feedstats.operators.sizing import global_positions
 from feedstats.schemas import POST4, POST4_FIELDS
 from feedstats.tables import read_table

@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedstats.functions.payloads import decode_columns, encode, with_malformed_reason
 from feedstats.plans import archives, bus, lines

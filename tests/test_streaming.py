@@ -145,3 +145,13 @@ def test_stream_dedup_rows_are_listing_rows_one_per_id(spark, sf001):
     listings = read_table(spark, sf001, "listings")
     assert got.count() == got.select("id").distinct().count() == listings.select("id").distinct().count()
     assert got.subtract(listings.select(*got.columns)).count() == 0
+
+
+def test_streaming_window_stats_equal_batch_window_stats(spark, sf001):
+    from feedstats.operators import windows
+    from feedstats.plans import lines
+
+    streamed = streams.windowed_line_stats(spark, sf001)
+    decoded = lines.decode_feed_lines(spark, sf001).select("received_at", "subreddit", "score")
+    batch = windows.rank_window_groups(windows.window_group_stats(decoded, "received_at"))
+    assert spark_rows(streamed) == spark_rows(batch.select(*streamed.columns))
