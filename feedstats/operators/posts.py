@@ -128,15 +128,16 @@ def union_feeds(*feeds: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), feeds)
 
 
-def publish_messages(listings: DataFrame, seen: DataFrame, routes: DataFrame, per_poll: int = 10) -> DataFrame:
-    """New posts as routed JSON messages, one per (id, topic).
-
-    Pages are trimmed to their limit, published ids dropped, each id kept once at its
-    first observation, routed, projected to the wire record and encoded."""
+def new_candidates(listings: DataFrame, seen: DataFrame, per_poll: int = 10) -> DataFrame:
+    """Listing rows within their page's limit whose id was never published."""
     kept = newest(listings.select(*LISTING_COLUMNS), per_poll).drop("rank")
-    fresh = drop_seen(kept, seen)
-    firsts = first_seen(fresh, count_col=None)
-    routed = route(firsts, routes)
+    return drop_seen(kept, seen)
+
+
+def messages_for(posts_df: DataFrame, routes: DataFrame) -> DataFrame:
+    """One routed JSON message per (post, topic) for posts given one row per id: the
+    wire record's fields, the encoded ``value`` and the ``polled_at`` it came from."""
+    routed = route(posts_df, routes)
     out = routed.select(
         "topic",
         "id",
@@ -151,6 +152,15 @@ def publish_messages(listings: DataFrame, seen: DataFrame, routes: DataFrame, pe
     return out.withColumn("value", encode(POST6_FIELDS))
 
 
+def publish_messages(listings: DataFrame, seen: DataFrame, routes: DataFrame, per_poll: int = 10) -> DataFrame:
+    """New posts as routed JSON messages, one per (id, topic).
+
+    Pages are trimmed to their limit, published ids dropped, each id kept once at its
+    first observation, routed, projected to the wire record and encoded."""
+    firsts = first_seen(new_candidates(listings, seen, per_poll), count_col=None)
+    return messages_for(firsts, routes)
+
+
 def new_posts_per_poll(listings: DataFrame, seen: DataFrame, per_poll: int = 10) -> DataFrame:
     """Per page: rows kept within the limit, how many were new (not seen before and not
     kept in an earlier poll of the same run) and how many repeated within the page."""

@@ -79,12 +79,12 @@ def stream_dedup_within_watermark(spark: SparkSession, base_dir: str) -> DataFra
 
 def stream_publish_new_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listing pages streamed into one published message per new routed post."""
-    root, checkpoint = _dirs(spark, "stream_publish_new_posts")
+    root = work_dir(spark, "stream_publish_new_posts")
     sink = LedgeredTable(spark, posixpath.join(root, "topics"))
     published = LedgeredTable(spark, posixpath.join(root, "published_ids"))
     listing_jobs.start_publishing(
         stream_table(spark, base_dir, "listings", FILES_PER_TRIGGER), read_table(spark, base_dir, "seen_ids"),
-        read_table(spark, base_dir, "routes"), sink, published, checkpoint,
+        read_table(spark, base_dir, "routes"), sink, published, root,
     )
     return sink.read().select("topic", "id", "text", "subreddit", "score", "num_comments", "created_utc", "timestamp", "value")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +15,20 @@ from feedstats.streaming.runner import run_available
 
 PUBLISHED_IDS = T.StructType([T.StructField("id", T.StringType()), T.StructField("seen_at", T.TimestampType())])
 
+LISTING_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("poll", T.IntegerType()),
+        T.StructField("polled_at", T.TimestampType()),
+        T.StructField("subreddit", T.StringType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("score", T.IntegerType()),
+        T.StructField("num_comments", T.IntegerType()),
+        T.StructField("created_utc", T.DoubleType()),
+    ]
+)
+
 
 def start_dedup(listings: DataFrame, output: str, checkpoint: str, key: str = "id", timeout: float = 1800, wait: bool = True):
     """Pass each id the first time it arrives and drop it for the life of the stream.
@@ -34,36 +48,60 @@ def start_dedup_within_watermark(listings: DataFrame, output: str, checkpoint: s
     return run_available(deduped.writeStream.outputMode("append").format("parquet"), checkpoint, timeout, path=output, wait=wait)
 
 
-def start_publishing(listings: DataFrame, seen: DataFrame, routes: DataFrame, topic_sink: LedgeredTable,
-                     published_ids: LedgeredTable, checkpoint: str, per_poll: int = 10, stream_id: str | None = None,
+def start_candidates(listings: DataFrame, seen: DataFrame, candidates: str, checkpoint: str, per_poll: int = 10,
                      timeout: float = 1800, wait: bool = True):
-    """Publish each new routed post once while pages keep landing.
-
-    Each micro-batch is cached and handled as a batch job: pages are trimmed to their limit (a page
-    lands whole, in one file, so it is never split across micro-batches), ids already
-    in the static seen set or published by earlier batches are dropped, and the rest
-    are routed, encoded and written to the topic sink. The published ids are appended
-    to their own ledgered table, which is the stream's durable dedup state: a restart
-    from the checkpoint replays at most the unfinished batch, and its ledger entries
-    keep it from publishing twice."""
-    sid = stream_id or uuid.uuid4().hex
+    """First half of continuous publishing: each micro-batch of landed pages is trimmed
+    to the pages' limits (a page lands whole, in one file, so it is never split across
+    micro-batches) and ids of the static seen set are dropped. The rows left are
+    appended to ``candidates`` as a new folder per batch and attempt; nothing is
+    overwritten, so a replayed batch adds a second copy, which the id dedup of the
+    second half absorbs."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if topic_sink.committed(sid, batch_id) and published_ids.committed(sid, batch_id):
-            return
         pages = batch.persist()
         try:
             if pages.isEmpty():
                 return
-            earlier = published_ids.read(schema=PUBLISHED_IDS).select("id", F.col("seen_at"))
-            known = seen.select("id", "seen_at").unionByName(earlier)
-            messages = posts.publish_messages(pages, known, routes, per_poll).persist()
-            try:
-                topic_sink.write_batch(messages.drop("polled_at"), sid, batch_id)
-                published_ids.write_batch(messages.select("id", F.col("polled_at").alias("seen_at")).distinct(), sid, batch_id)
-            finally:
-                messages.unpersist()
+            rows = posts.new_candidates(pages, seen, per_poll)
+            rows.write.mode("errorifexists").parquet(f"{candidates}/{batch_id:012d}-{uuid.uuid4().hex}")
         finally:
             pages.unpersist()
 
-    return run_available(listings.writeStream.foreachBatch(write), checkpoint, timeout, wait=wait), sid
+    return run_available(listings.writeStream.foreachBatch(write), checkpoint, timeout, wait=wait)
+
+
+def start_publishing_candidates(spark: SparkSession, candidates: str, routes: DataFrame, topic_sink: LedgeredTable,
+                                published_ids: LedgeredTable, checkpoint: str, stream_id: str | None = None,
+                                timeout: float = 1800, wait: bool = True):
+    """Second half: stream the candidate rows, pass each id once for the life of the
+    stream (its state lives in the checkpoint's state store, so each batch looks up only
+    its own ids), and write one routed message per (id, topic) to the topic sink and the
+    published ids to their table, both ledgered by batch id."""
+    sid = stream_id or uuid.uuid4().hex
+    once = spark.readStream.schema(LISTING_SCHEMA).parquet(f"{candidates}/*").dropDuplicates(["id"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if topic_sink.committed(sid, batch_id) and published_ids.committed(sid, batch_id):
+            return
+        messages = posts.messages_for(batch, routes).persist()
+        try:
+            topic_sink.write_batch(messages.drop("polled_at"), sid, batch_id)
+            published_ids.write_batch(messages.select("id", F.col("polled_at").alias("seen_at")).distinct(), sid, batch_id)
+        finally:
+            messages.unpersist()
+
+    return run_available(once.writeStream.foreachBatch(write), checkpoint, timeout, wait=wait), sid
+
+
+def start_publishing(listings: DataFrame, seen: DataFrame, routes: DataFrame, topic_sink: LedgeredTable,
+                     published_ids: LedgeredTable, work: str, per_poll: int = 10, stream_id: str | None = None,
+                     timeout: float = 1800):
+    """Publish each new routed post once while pages keep landing: the candidate query
+    runs over the available pages, then the publishing query over its output. For a
+    continuously running deployment, start both halves and leave them running."""
+    candidates = f"{work}/candidates"
+    start_candidates(listings, seen, candidates, f"{work}/_checkpoint_candidates", per_poll, timeout)
+    spark = listings.sparkSession
+    return start_publishing_candidates(
+        spark, candidates, routes, topic_sink, published_ids, f"{work}/_checkpoint_publish", stream_id, timeout
+    )

@@ -155,3 +155,22 @@ def test_streaming_window_stats_equal_batch_window_stats(spark, sf001):
     decoded = lines.decode_feed_lines(spark, sf001).select("received_at", "subreddit", "score")
     batch = windows.rank_window_groups(windows.window_group_stats(decoded, "received_at"))
     assert spark_rows(streamed) == spark_rows(batch.select(*streamed.columns))
+
+
+def test_replayed_candidates_publish_each_pair_once(spark, sf001, scratch):
+    from feedstats.plans import sinks
+
+    seen = read_table(spark, sf001, "seen_ids")
+    routes = read_table(spark, sf001, "routes")
+    candidates = posixpath.join(scratch, "candidates")
+    for attempt in ("first", "replay"):
+        pages = spark.readStream.schema(read_table(spark, sf001, "listings").schema).option(
+            "pathGlobFilter", "listings*.parquet").parquet(sf001)
+        listing_jobs.start_candidates(pages, seen, candidates, posixpath.join(scratch, f"cp-{attempt}"))
+    sink = LedgeredTable(spark, posixpath.join(scratch, "topics"))
+    published = LedgeredTable(spark, posixpath.join(scratch, "published"))
+    listing_jobs.start_publishing_candidates(spark, candidates, routes, sink, published, posixpath.join(scratch, "cp-pub"))
+    pairs = sink.read().select("id", "topic")
+    assert pairs.count() == pairs.distinct().count()
+    assert spark_rows(pairs) == spark_rows(sinks.publish_new_posts(spark, sf001).select("id", "topic"))
+    assert published.read().count() == published.read().select("id").distinct().count()
