@@ -97,8 +97,9 @@ def start_publishing(listings: DataFrame, seen: DataFrame, routes: DataFrame, to
                      published_ids: LedgeredTable, work: str, per_poll: int = 10, stream_id: str | None = None,
                      timeout: float = 1800):
     """Publish each new routed post once while pages keep landing: the candidate query
-    runs over the available pages, then the publishing query over its output. For a
-    continuously running deployment, start both halves and leave them running."""
+    runs over the pages landed so far, then the publishing query over its output. Both
+    keep their checkpoints under ``work``, so each scheduled run continues where the
+    previous one stopped."""
     candidates = f"{work}/candidates"
     start_candidates(listings, seen, candidates, f"{work}/_checkpoint_candidates", per_poll, timeout)
     spark = listings.sparkSession
