@@ -174,3 +174,28 @@ def test_replayed_candidates_publish_each_pair_once(spark, sf001, scratch):
     assert pairs.count() == pairs.distinct().count()
     assert spark_rows(pairs) == spark_rows(sinks.publish_new_posts(spark, sf001).select("id", "topic"))
     assert published.read().count() == published.read().select("id").distinct().count()
+
+
+def test_running_mean_resumes_with_its_state(spark, sf001, scratch):
+    rows = pq.read_table(f"{sf001}/topic_records.parquet").sort_by([("timestamp", "ascending")]).to_pylist()
+    half = len(rows) // 2
+    folder = posixpath.join(scratch, "in")
+    write_batches(folder, [rows[:half]], RECORD_SCHEMA, name="part-a")
+    history_table = LedgeredTable(spark, posixpath.join(scratch, "history"))
+    checkpoint = posixpath.join(scratch, "cp")
+
+    def run():
+        records = read_topics(spark, TopicSource(path=folder), streaming=True)
+        topic_jobs.start_snapshots(records, history_table, checkpoint, stream_id="run-1")
+
+    run()
+    write_batches(posixpath.join(scratch, "later"), [rows[half:]], RECORD_SCHEMA, name="part-b")
+    import shutil
+
+    shutil.copy(posixpath.join(scratch, "later", "part-b-0000.parquet"), posixpath.join(folder, "part-b-0000.parquet"))
+    run()
+    final = spark_rows(topic_jobs.final_snapshot(history_table, "run-1"))
+    batch = spark_rows(stats.average_score(bus.decode_topic_messages(spark, sf001)))
+    assert final == batch
+    snapshots = history_table.read().groupBy("batch_id").agg(F.count_distinct("snapshot_at").alias("n")).collect()
+    assert len(snapshots) >= 2 and all(r.n == 1 for r in snapshots)
