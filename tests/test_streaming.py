@@ -199,3 +199,43 @@ def test_running_mean_resumes_with_its_state(spark, sf001, scratch):
     assert final == batch
     snapshots = history_table.read().groupBy("batch_id").agg(F.count_distinct("snapshot_at").alias("n")).collect()
     assert len(snapshots) >= 2 and all(r.n == 1 for r in snapshots)
+
+
+class StopOnce(LedgeredTable):
+    """A ledgered table that stops the job once, after writing a batch's rows and
+    before recording it."""
+
+    def __init__(self, spark, path):
+        super().__init__(spark, path)
+        self.stopped = False
+
+    def write_batch(self, df, stream_id, batch_id, after_write=None, partition_by=None):
+        if self.stopped:
+            return super().write_batch(df, stream_id, batch_id, after_write, partition_by)
+        self.stopped = True
+
+        def stop(_sid, _bid):
+            raise RuntimeError("stopped before recording the batch")
+
+        return super().write_batch(df, stream_id, batch_id, stop, partition_by)
+
+
+def test_fanout_resumes_without_duplicates(spark, sf001, scratch):
+    import pytest
+
+    topic_sink = LedgeredTable(spark, posixpath.join(scratch, "topic"))
+    archive = StopOnce(spark, posixpath.join(scratch, "archive"))
+    checkpoint = posixpath.join(scratch, "cp")
+
+    def run():
+        lines_stream = read_lines(spark, sf001, streaming=True, glob="feed_lines*.parquet")
+        line_jobs.start_fanout(lines_stream, topic_sink, archive, checkpoint, stream_id="fanout")
+
+    with pytest.raises(Exception):
+        run()
+    assert topic_sink.read().count() > 0 and archive.batches().count() == 0
+    run()
+    total = read_table(spark, sf001, "feed_lines").count()
+    for sink in (topic_sink, archive):
+        rows = sink.read()
+        assert rows.count() == total == rows.select("line_no").distinct().count()
