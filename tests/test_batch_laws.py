@@ -87,7 +87,7 @@ def test_hourly_volume_counts_quarantined_payloads(spark, sf001):
     assert sum(v.payload_bytes for v in volume.values()) == size
 
 
-def test_publish_new_posts_matches_reference_and_payloads_decode(spark, sf001):
+def test_publish_new_posts_matches_sql_and_payloads_decode(spark, sf001):
     got = sinks.publish_new_posts(spark, sf001)
     expected = rows_of(duck(sf001).execute("SELECT topic, id, text, subreddit, score, num_comments, created_utc, \"timestamp\" FROM ("
                                            + listings.PUBLISH_SQL + ")").fetchall())
