@@ -31,6 +31,7 @@ def start_window_updates(
     by_subreddit: bool = True,
     timeout: float = 1800,
     wait: bool = True,
+    trigger: dict | None = None,
 ):
     """Per (window, community) line counts and highest score, kept as watermarked
     state and emitted in update mode: every trigger appends the groups it changed,
@@ -54,7 +55,9 @@ def start_window_updates(
         finally:
             rows.unpersist()
 
-    return run_available(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint, timeout, wait=wait), sid
+    return run_available(
+        agg.writeStream.outputMode("update").foreachBatch(write), checkpoint, timeout, wait=wait, trigger=trigger,
+    ), sid
 
 
 def latest_updates(log: DataFrame, keys: list[str]) -> DataFrame:
@@ -77,7 +80,8 @@ def window_stats_from_updates(log: DataFrame) -> DataFrame:
 
 
 def start_closed_windows(lines: DataFrame, output: str, checkpoint: str, size: str = windows.WINDOW_SIZE,
-                         delay: str = LATENESS, timeout: float = 1800, wait: bool = True):
+                         delay: str = LATENESS, timeout: float = 1800, wait: bool = True,
+                         trigger: dict | None = None):
     """Window counts in append mode: each window is written once, after the watermark
     (latest event time minus ``delay``) has passed its end; its state is then dropped.
     The file sink's metadata log makes the output exactly-once."""
@@ -86,12 +90,14 @@ def start_closed_windows(lines: DataFrame, output: str, checkpoint: str, size: s
         F.count(F.lit(1)).alias("post_count"), F.max("score").alias("max_score")
     )
     out = agg.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "post_count", "max_score")
-    return run_available(out.writeStream.outputMode("append").format("parquet"), checkpoint, timeout, path=output, wait=wait)
+    return run_available(
+        out.writeStream.outputMode("append").format("parquet"), checkpoint, timeout, path=output, wait=wait, trigger=trigger,
+    )
 
 
 def start_fanout(lines: DataFrame, topic_sink: LedgeredTable, archive: LedgeredTable, checkpoint: str,
                  topic: str = "feed.lines.republished", stream_id: str | None = None, timeout: float = 1800,
-                 wait: bool = True):
+                 wait: bool = True, trigger: dict | None = None):
     """Decode each non-empty micro-batch once and send every line to two sinks: a
     republish topic (JSON of the four fields, nulls kept) and an append-only line
     archive. The batch is cached for the two writes; each sink records the batch in its
@@ -110,7 +116,7 @@ def start_fanout(lines: DataFrame, topic_sink: LedgeredTable, archive: LedgeredT
         finally:
             decoded.unpersist()
 
-    return run_available(lines.writeStream.foreachBatch(write), checkpoint, timeout, wait=wait), sid
+    return run_available(lines.writeStream.foreachBatch(write), checkpoint, timeout, wait=wait, trigger=trigger), sid
 
 
 def window_update_log(log: DataFrame) -> DataFrame:

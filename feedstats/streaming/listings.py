@@ -30,26 +30,32 @@ LISTING_SCHEMA = T.StructType(
 )
 
 
-def start_dedup(listings: DataFrame, output: str, checkpoint: str, key: str = "id", timeout: float = 1800, wait: bool = True):
+def start_dedup(listings: DataFrame, output: str, checkpoint: str, key: str = "id", timeout: float = 1800,
+                wait: bool = True, trigger: dict | None = None):
     """Pass each id the first time it arrives and drop it for the life of the stream.
     The seen ids are streaming state in the checkpoint, so they survive restarts; the
     state grows with the number of distinct ids."""
     deduped = listings.select(*LISTING_COLUMNS).dropDuplicates([key])
-    return run_available(deduped.writeStream.outputMode("append").format("parquet"), checkpoint, timeout, path=output, wait=wait)
+    return run_available(
+        deduped.writeStream.outputMode("append").format("parquet"), checkpoint, timeout, path=output, wait=wait, trigger=trigger,
+    )
 
 
 def start_dedup_within_watermark(listings: DataFrame, output: str, checkpoint: str, time_col: str = "polled_at",
-                                 delay: str = "1 hour", key: str = "id", timeout: float = 1800, wait: bool = True):
+                                 delay: str = "1 hour", key: str = "id", timeout: float = 1800, wait: bool = True,
+                                 trigger: dict | None = None):
     """Id dedup whose state is bounded by an event-time watermark on ``time_col``: an
     id is dropped while its first sighting is within ``delay`` of the watermark and may
     pass again after its state expires."""
     timed = listings.select(*LISTING_COLUMNS).withWatermark(time_col, delay)
     deduped = timed.dropDuplicatesWithinWatermark([key])
-    return run_available(deduped.writeStream.outputMode("append").format("parquet"), checkpoint, timeout, path=output, wait=wait)
+    return run_available(
+        deduped.writeStream.outputMode("append").format("parquet"), checkpoint, timeout, path=output, wait=wait, trigger=trigger,
+    )
 
 
 def start_candidates(listings: DataFrame, seen: DataFrame, candidates: str, checkpoint: str, per_poll: int = 10,
-                     timeout: float = 1800, wait: bool = True):
+                     timeout: float = 1800, wait: bool = True, trigger: dict | None = None):
     """First half of continuous publishing: each micro-batch of landed pages is trimmed
     to the pages' limits (a page lands whole, in one file, so it is never split across
     micro-batches) and ids of the static seen set are dropped. The rows left are
@@ -67,12 +73,12 @@ def start_candidates(listings: DataFrame, seen: DataFrame, candidates: str, chec
         finally:
             pages.unpersist()
 
-    return run_available(listings.writeStream.foreachBatch(write), checkpoint, timeout, wait=wait)
+    return run_available(listings.writeStream.foreachBatch(write), checkpoint, timeout, wait=wait, trigger=trigger)
 
 
 def start_publishing_candidates(spark: SparkSession, candidates: str, routes: DataFrame, topic_sink: LedgeredTable,
                                 published_ids: LedgeredTable, checkpoint: str, stream_id: str | None = None,
-                                timeout: float = 1800, wait: bool = True):
+                                timeout: float = 1800, wait: bool = True, trigger: dict | None = None):
     """Second half: stream the candidate rows, pass each id once for the life of the
     stream (its state lives in the checkpoint's state store, so each batch looks up only
     its own ids), and write one routed message per (id, topic) to the topic sink and the
@@ -90,7 +96,7 @@ def start_publishing_candidates(spark: SparkSession, candidates: str, routes: Da
         finally:
             messages.unpersist()
 
-    return run_available(once.writeStream.foreachBatch(write), checkpoint, timeout, wait=wait), sid
+    return run_available(once.writeStream.foreachBatch(write), checkpoint, timeout, wait=wait, trigger=trigger), sid
 
 
 def start_publishing(listings: DataFrame, seen: DataFrame, routes: DataFrame, topic_sink: LedgeredTable,

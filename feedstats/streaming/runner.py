@@ -10,10 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 DEFAULT_TIMEOUT_SECONDS = 1800
 
 
-def start_available(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> StreamingQuery:
-    """Start ``writer`` with an available-now trigger: every input present at start is
-    processed, then the query stops by itself."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+def start_available(writer: DataStreamWriter, checkpoint: str, path: str | None = None,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Start ``writer``. By default with an available-now trigger: every input present at
+    start is processed, then the query stops by itself. ``trigger`` takes the keyword of
+    ``DataStreamWriter.trigger`` instead, e.g. ``{"processingTime": "30 seconds"}`` for a
+    query that keeps running."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
     return query.start(path) if path else query.start()
 
 
@@ -45,10 +48,11 @@ def await_queries(queries: Sequence[StreamingQuery], timeout: float = DEFAULT_TI
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, timeout: float = DEFAULT_TIMEOUT_SECONDS,
-                  path: str | None = None, wait: bool = True) -> StreamingQuery:
-    """Start ``writer`` with an available-now trigger and, unless ``wait`` is false,
-    wait for it (see ``await_queries``)."""
-    query = start_available(writer, checkpoint, path)
-    if wait:
+                  path: str | None = None, wait: bool = True, trigger: dict | None = None) -> StreamingQuery:
+    """Start ``writer`` (see ``start_available``) and, for an available-now run unless
+    ``wait`` is false, wait for it (see ``await_queries``). A query with another trigger
+    keeps running and is returned at once."""
+    query = start_available(writer, checkpoint, path, trigger)
+    if wait and trigger is None:
         await_queries([query], timeout)
     return query

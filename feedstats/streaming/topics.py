@@ -37,6 +37,7 @@ def start_archiving(
     after_write: Callable[[str, int], None] | None = None,
     timeout: float = 1800,
     wait: bool = True,
+    trigger: dict | None = None,
 ):
     """Append every decoded record to its topic's archive, batch by batch.
 
@@ -49,7 +50,7 @@ def start_archiving(
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch, sid, batch_id, after_write=after_write, partition_by=["archive"])
 
-    return run_available(rows.writeStream.foreachBatch(write), checkpoint, timeout, wait=wait)
+    return run_available(rows.writeStream.foreachBatch(write), checkpoint, timeout, wait=wait, trigger=trigger)
 
 
 def read_archive(table: LedgeredTable, archive: str | None = None) -> DataFrame:
@@ -66,6 +67,7 @@ def start_snapshots(
     metric: str = "average_score",
     timeout: float = 1800,
     wait: bool = True,
+    trigger: dict | None = None,
 ):
     """Keep a running statistic per community over all records (complete mode) and
     append the whole aggregate to ``history`` at every trigger, tagged with the stream
@@ -85,7 +87,9 @@ def start_snapshots(
         )
         history.write_batch(stamp(tagged, "snapshot_at"), sid, batch_id)
 
-    return run_available(agg.writeStream.outputMode("complete").foreachBatch(write), checkpoint, timeout, wait=wait), sid
+    return run_available(
+        agg.writeStream.outputMode("complete").foreachBatch(write), checkpoint, timeout, wait=wait, trigger=trigger,
+    ), sid
 
 
 def final_snapshot(history: LedgeredTable, stream_id: str, metric: str = "average_score") -> DataFrame:

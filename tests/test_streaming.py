@@ -239,3 +239,18 @@ def test_fanout_resumes_without_duplicates(spark, sf001, scratch):
     for sink in (topic_sink, archive):
         rows = sink.read()
         assert rows.count() == total == rows.select("line_no").distinct().count()
+
+
+def test_window_updates_keep_running_with_a_processing_time_trigger(spark, scratch):
+    source = _late_lines(posixpath.join(scratch, "in"))
+    log = LedgeredTable(spark, posixpath.join(scratch, "log"))
+    stream = read_lines(spark, source, streaming=True, max_files_per_trigger=1)
+    query, _ = line_jobs.start_window_updates(stream, log, posixpath.join(scratch, "cp"), by_subreddit=False,
+                                              trigger={"processingTime": "1 second"})
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = [(r.window_start.strftime("%H:%M"), r.post_count) for r in log.read().orderBy("batch_id", "window_start").collect()]
+    assert got == [("00:00", 1), ("00:30", 1), ("02:00", 1), ("00:00", 2), ("01:30", 1)]
