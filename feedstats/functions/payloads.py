@@ -29,9 +29,15 @@ def payload_text(value: Column | str) -> Column:
 DECODE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+# A JSON object ends with its closing brace; anything but white space after it makes the
+# text invalid, which the parser alone would let pass.
+OBJECT_END = r"\}\s*$"
+
+
 def decode(value: Column | str, schema: T.StructType = POST6) -> Column:
     """Parse a payload into a struct of ``schema``; bad payloads give null fields."""
-    return F.from_json(payload_text(value), schema, DECODE_OPTIONS)
+    text = payload_text(value)
+    return F.when(text.rlike(OBJECT_END), F.from_json(text, schema, DECODE_OPTIONS))
 
 
 def flatten(df: DataFrame, struct_col: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -100,6 +106,7 @@ def with_malformed_reason(df: DataFrame, value_col: str = "value", schema: T.Str
         .when(~F.col("_mr_valid_utf8"), F.lit("bad_utf8"))
         .when(body == "", F.lit("blank"))
         .when(body == "null", F.lit("not_object"))
+        .when(body.startswith("{") & ~F.col("_mr_text").rlike(OBJECT_END), F.lit("not_json"))
         .when(~corrupt, F.lit(None).cast("string"))
         .when(F.try_parse_json(F.col("_mr_text")).isNull(), F.lit("not_json"))
         .when(~body.startswith("{"), F.lit("not_object"))

@@ -12,7 +12,7 @@ from tests.test_payloads import strict_decode
 
 # Values a field may hold: strings (with escapes and non-ASCII), integers in and out of
 # 32-bit range, floats, and null. Booleans, objects and arrays in string fields are
-# documented exceptions and are not generated.
+# documented exceptions and are not generated; neither is a second object after the first.
 text_values = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=12)
 number_values = st.one_of(
     st.integers(min_value=-(2**31), max_value=2**31 - 1),
@@ -35,7 +35,7 @@ def payloads(draw):
     if draw(st.booleans()):
         obj["extra"] = draw(field_values)
     text = json.dumps(obj, ensure_ascii=draw(st.booleans()))
-    shape = draw(st.sampled_from(["object", "object", "object", "padded", "truncated", "array", "blank", "scalar"]))
+    shape = draw(st.sampled_from(["object", "object", "object", "padded", "truncated", "array", "blank", "scalar", "trailing"]))
     if shape == "padded":
         text = "\t " + text + " \r"
     elif shape == "truncated":
@@ -44,6 +44,8 @@ def payloads(draw):
         text = "[" + text + "]"
     elif shape == "blank":
         text = draw(st.sampled_from(["", " ", "\t", " \r\n"]))
+    elif shape == "trailing":
+        text = text + draw(st.sampled_from([" x", "1", ",", " ]", "null"]))
     elif shape == "scalar":
         text = draw(st.sampled_from(["null", "123", '"x"', "true"]))
     return text

@@ -72,6 +72,8 @@ ODD_PAYLOADS = [
     b"{}",
     b'{"text": null, "subreddit": "s", "score": null}',
     b"123",
+    b'{"text": "a", "score": 1} trailing text',
+    b'{"text": "a"}\t \r\n',
 ]
 
 
