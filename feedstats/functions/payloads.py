@@ -4,8 +4,9 @@ Decoding keeps every record. A payload that is not a JSON object gives all field
 a field that is missing, null or of the wrong type is null while the other fields are
 kept (Spark's PERMISSIVE ``from_json`` with partial results). Integer fields accept only
 JSON integers that fit 32 bits: ``"7"``, ``1.5`` and ``3000000000`` become null. A JSON
-number in a string field becomes its text. Invalid UTF-8 bytes become U+FFFD before
-parsing. All of it runs as built-in expressions inside whole-stage code generation.
+number in a string field becomes its text; a boolean, object or array there is null.
+Invalid UTF-8 bytes become U+FFFD before parsing. All of it runs as built-in Spark
+expressions, with no Python code per row.
 """
 
 from __future__ import annotations
@@ -34,12 +35,6 @@ DECODE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 OBJECT_END = r"\}\s*$"
 
 
-def decode(value: Column | str, schema: T.StructType = POST6) -> Column:
-    """Parse a payload into a struct of ``schema``; bad payloads give null fields."""
-    text = payload_text(value)
-    return F.when(text.rlike(OBJECT_END), F.from_json(text, schema, DECODE_OPTIONS))
-
-
 def flatten(df: DataFrame, struct_col: str, keep: Sequence[str] = ()) -> DataFrame:
     """Promote a struct's fields to top-level columns, keeping ``keep`` columns first."""
     return df.select(*keep, f"{struct_col}.*")
@@ -57,9 +52,45 @@ def evaluate_once(df: DataFrame, columns: dict[str, Column], keep: Sequence[str]
     return df.select(*head, F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
 
 
+def _looks_mistyped(value: Column) -> Column:
+    """A decoded string that may be the JSON text of a boolean, object or array."""
+    return value.isin("true", "false") | value.startswith("{") | value.startswith("[")
+
+
+def _string_checks(df: DataFrame, decoded: str, text: str, schema: T.StructType, keep: Sequence[str]) -> DataFrame:
+    """Add ``_strict``: the payload parsed strictly as a variant, only for rows where some
+    decoded string field looks like the JSON text of a boolean, object or array (the
+    parser turns those into text). Other rows get null and pay nothing extra."""
+    strings = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    suspicious = F.lit(False)
+    for name in strings:
+        suspicious = suspicious | F.coalesce(_looks_mistyped(F.col(decoded)[name]), F.lit(False))
+    head = list(df.columns) if keep is None else list(keep)
+    return df.select(*head, F.when(suspicious, F.try_parse_json(F.col(text))).alias("_strict"))
+
+
+def _mistyped_string(decoded: Column, field: str) -> Column:
+    """True when a decoded string field came from a JSON boolean, object or array."""
+    kind = F.schema_of_variant(F.variant_get(F.col("_strict"), f"$.{field}", "variant"))
+    return _looks_mistyped(decoded[field]) & ~kind.isin("STRING")
+
+
 def decode_columns(df: DataFrame, value_col: str = "value", schema: T.StructType = POST6, keep: Sequence[str] = ()) -> DataFrame:
     """``keep`` columns followed by the decoded payload's fields."""
-    return flatten(evaluate_once(df, {"_post": decode(value_col, schema)}, keep), "_post", keep)
+    staged = evaluate_once(df, {"_text": payload_text(value_col)}, [*keep, value_col] if value_col not in keep else keep)
+    text = F.col("_text")
+    staged = evaluate_once(
+        staged, {"_post": F.when(text.rlike(OBJECT_END), F.from_json(text, schema, DECODE_OPTIONS))}, [*keep, "_text"]
+    )
+    staged = _string_checks(staged, "_post", "_text", schema, [*keep, "_post"])
+    post = F.col("_post")
+    fields = []
+    for f in schema.fields:
+        value = post[f.name]
+        if isinstance(f.dataType, T.StringType):
+            value = F.when(_mistyped_string(post, f.name), F.lit(None).cast("string")).otherwise(value)
+        fields.append(value.alias(f.name))
+    return flatten(staged.select(*keep, F.struct(*fields).alias("_checked")), "_checked", keep)
 
 
 def encode(fields: Sequence[str]) -> Column:
@@ -99,17 +130,23 @@ def with_malformed_reason(df: DataFrame, value_col: str = "value", schema: T.Str
         },
     )
     staged = evaluate_once(staged, {"_mr_decoded": F.from_json(F.col("_mr_text"), with_corrupt, options)})
+    staged = _string_checks(staged, "_mr_decoded", "_mr_text", schema, None)
     body = F.regexp_replace(F.col("_mr_text"), r"^\s+|\s+$", "")
     corrupt = F.col("_mr_decoded._corrupt").isNotNull()
+    mistyped = F.lit(False)
+    for f in schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            mistyped = mistyped | F.coalesce(_mistyped_string(F.col("_mr_decoded"), f.name), F.lit(False))
     reason = (
         F.when(raw.isNull(), F.lit("null_value"))
         .when(~F.col("_mr_valid_utf8"), F.lit("bad_utf8"))
         .when(body == "", F.lit("blank"))
         .when(body == "null", F.lit("not_object"))
         .when(body.startswith("{") & ~F.col("_mr_text").rlike(OBJECT_END), F.lit("not_json"))
+        .when(~corrupt & mistyped, F.lit("bad_field"))
         .when(~corrupt, F.lit(None).cast("string"))
         .when(F.try_parse_json(F.col("_mr_text")).isNull(), F.lit("not_json"))
         .when(~body.startswith("{"), F.lit("not_object"))
         .otherwise(F.lit("bad_field"))
     )
-    return staged.withColumn(name, reason).drop("_mr_valid_utf8", "_mr_text", "_mr_decoded")
+    return staged.withColumn(name, reason).drop("_mr_valid_utf8", "_mr_text", "_mr_decoded", "_strict")

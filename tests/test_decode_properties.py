@@ -11,8 +11,8 @@ from feedstats.schemas import POST6, POST6_FIELDS
 from tests.test_payloads import strict_decode
 
 # Values a field may hold: strings (with escapes and non-ASCII), integers in and out of
-# 32-bit range, floats, and null. Booleans, objects and arrays in string fields are
-# documented exceptions and are not generated; neither is a second object after the first.
+# 32-bit range, floats and null; string fields also get booleans, arrays, objects and
+# strings that look like them. A second object after the first is not generated.
 text_values = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=12)
 number_values = st.one_of(
     st.integers(min_value=-(2**31), max_value=2**31 - 1),
@@ -21,6 +21,8 @@ number_values = st.one_of(
     st.floats(allow_nan=False, allow_infinity=False, width=32),
 )
 field_values = st.one_of(st.none(), text_values, number_values)
+odd_values = st.one_of(st.booleans(), st.lists(st.integers(), max_size=2), st.dictionaries(st.sampled_from("ab"), st.integers(), max_size=2),
+                       st.sampled_from(["true", "false", "{x", "[1]"]))
 
 
 @st.composite
@@ -31,6 +33,8 @@ def payloads(draw):
             value = draw(field_values)
             if name in ("text", "subreddit", "timestamp") and isinstance(value, float):
                 value = draw(st.one_of(st.none(), text_values))
+            if name in ("text", "subreddit", "timestamp") and draw(st.integers(0, 4)) == 0:
+                value = draw(odd_values)
             obj[name] = value
     if draw(st.booleans()):
         obj["extra"] = draw(field_values)

@@ -74,6 +74,8 @@ ODD_PAYLOADS = [
     b"123",
     b'{"text": "a", "score": 1} trailing text',
     b'{"text": "a"}\t \r\n',
+    b'{"text": true, "subreddit": {"a": 1}, "timestamp": [1], "score": 2}',
+    b'{"text": "true", "subreddit": "{not an object", "timestamp": "[x]", "score": 3}',
 ]
 
 
