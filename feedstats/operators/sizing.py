@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedstats.session import staged
+
 # Largest side, in rows, that a job broadcasts to every executor.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -23,24 +25,22 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if n <= max_rows else df
 
 
-def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position", kind: str = "int") -> DataFrame:
     """Number all rows from 1 in ``order``, which must be a total order.
 
     A plain ``row_number()`` over an unpartitioned window moves every row into one
     task. Here the rows are range-partitioned by a distributed sort, numbered within
     their partition, and shifted by the row counts of the earlier partitions; that last
     table has one row per partition, so its broadcast is bounded by the partition
-    count."""
-    tagged = (
-        df.sort(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright("_mid", 33))
-    )
+    count. The sorted rows are written once: sorting again to count the partitions could
+    draw other partition bounds."""
+    tagged = df.sort(*order).withColumn("_mid", F.monotonically_increasing_id())
+    tagged = staged(tagged, "global-positions").withColumn("_pid", F.shiftright("_mid", 33))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (
         tagged.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_offset") + F.col("_mid") - F.shiftleft(F.col("_pid"), 33) + 1).cast("int"))
+        .withColumn(name, (F.col("_offset") + F.col("_mid") - F.shiftleft(F.col("_pid"), 33) + 1).cast(kind))
         .drop("_mid", "_pid", "_offset")
     )

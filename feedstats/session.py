@@ -12,7 +12,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs assume. Applied only where the session has no value yet.
 DEFAULTS = {
@@ -53,6 +53,16 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return posixpath.join(checkpoint_root(spark), "feedstats", job, uuid.uuid4().hex)
 
 
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder of ``work_dir`` and return the written table.
+
+    This cuts the lineage: a lost executor costs a re-read, not a re-run of everything
+    before it, and row numbers or partition ids stay the same for every reader."""
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use ``fallback`` as the checkpoint folder only when the session has none."""
     root = _configured_root(spark)

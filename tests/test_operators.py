@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedstats.operators import history, posts, windows
@@ -20,6 +21,21 @@ def test_global_positions_number_rows_in_order(spark):
     assert sorted(r.position for r in got) == list(range(1, len(rows) + 1))
 
 
+def test_global_positions_of_many_rows_without_exchange_reuse(spark):
+    """Enough rows for sampled partition bounds, and a column outside the order."""
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        n = 1_000_000
+        df = spark.range(n).select(F.xxhash64("id").alias("k"), F.col("id").alias("other")).repartition(8, "other")
+        got = global_positions(df, [F.col("k")])
+        order = Window.partitionBy(F.floor(F.col("position") / 1000)).orderBy("position")
+        steps = got.withColumn("before", F.lag("k").over(order))
+        assert got.agg(F.min("position"), F.max("position"), F.count_distinct("position")).first() == (1, n, n)
+        assert steps.where("before >= k").isEmpty()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
 def test_history_gaps_across_buckets(spark):
     ids = {"a": [3, 4, 9, 10, 30], "b": [0, 1, 2], "c": [5], "d": [2, 2, 100]}
     rows = [(s, b) for s, bs in ids.items() for b in bs]
