@@ -6,7 +6,7 @@ are compared only with those that do."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 from math import ceil, log2
 
@@ -142,14 +142,15 @@ def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             root[:] = root[root]
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: ``key``, its ``fingerprint`` (long) and ``component_id``,
-    the smallest key that links between fingerprints of at most ``distance`` differing bits
+def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, key: str = "doc_id", text: str = "text",
+                    carry: Sequence[str] = ()) -> DataFrame:
+    """One row per row of ``docs``: ``key``, the columns in ``carry``, its ``fingerprint``
+    (long) and ``component_id``, the smallest key that links between fingerprints of at most ``distance`` differing bits
     lead to. Texts without words have fingerprint 0 and are linked like any other.
 
     Null keys take part, but name a component only if it has no other key. Equal
     fingerprints, from copies or repeated rows, are compared once."""
-    prints = staged(with_fingerprints(docs.select(key, text), shingle, text), "simhash-fingerprints")
+    prints = staged(with_fingerprints(docs.select(key, text, *carry), shingle, text), "simhash-fingerprints")
     classes = prints.groupBy("fingerprint").agg(F.min(key).alias("first"))
     classes = staged(classes, "simhash-classes")
     found = staged(components(near_links(classes.select("fingerprint"), distance)), "simhash-components")
@@ -158,14 +159,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, key: s
     named = found.join(names, "root").select(F.col("node").alias("fingerprint"), "name")
     classes = classes.join(named, "fingerprint", "left")
     classes = classes.select("fingerprint", F.coalesce("name", "first").alias("component_id"))
-    return prints.join(classes, "fingerprint").select(key, "fingerprint", "component_id")
+    return prints.join(classes, "fingerprint").select(key, *carry, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each component of ``near_duplicates``: the one whose key
     names it. Rows that repeat this key stay together, so exact copies should go first. Rows
     without a key stay, as nothing tells them apart."""
-    found = near_duplicates(docs, shingle, distance, key, text)
-    dropped = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("dropped__id")).distinct()
-    dropped = sized_broadcast(staged(dropped, "simhash-dropped"))
-    return docs.join(dropped, docs[key] == dropped["dropped__id"], "left_anti")
+    hashed = docs.withColumn("simhash__text", F.xxhash64(text))
+    found = near_duplicates(hashed, shingle, distance, key, text, carry=["simhash__text"])
+    dropped = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("dropped__id"), F.col("simhash__text").alias("dropped__text"))
+    dropped = sized_broadcast(staged(dropped.distinct(), "simhash-dropped"))
+    same = (hashed[key] == dropped["dropped__id"]) & (hashed["simhash__text"] == dropped["dropped__text"])
+    return hashed.join(dropped, same, "left_anti").drop("simhash__text")

@@ -17,10 +17,12 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedstats.operators.sizing import sized_broadcast
@@ -29,6 +31,8 @@ from feedstats.session import staged
 # Words in an anchor, and the number of documents from which on an anchor is too common.
 ANCHOR_WORDS = 5
 COMMON_ANCHOR = 10_000
+# Shared anchors that are sent to every task in one pass over the documents.
+PASS_ANCHORS = 8_000_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -53,21 +57,27 @@ def anchors(words: Sequence[bytes], window: int) -> tuple[np.ndarray, np.ndarray
     return phrase[at].view(np.int64), at
 
 
-def stretches(words: Sequence[bytes], window: int, wanted: dict[int, bool]) -> Iterator[tuple[int, int, bytes]]:
-    """Group, first word and text of the stretches whose windows have one anchor of
-    ``wanted``. Where an anchor is marked as common, each window is a stretch of its own."""
+def stretches(words: Sequence[bytes], window: int, shared: np.ndarray, common: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
+    """Group, first word and text of the stretches whose windows have one anchor of the sorted
+    array ``shared``. Where the anchor is also in ``common``, each window is a stretch of its
+    own."""
     hashes, at = anchors(words, window)
-    edges = np.flatnonzero(np.diff(at, prepend=-1, append=-1)).tolist()
-    for begin, end in zip(edges, edges[1:]):
-        anchor = int(hashes[begin])
-        if anchor not in wanted:
-            continue
-        if wanted[anchor]:
+    edges = np.flatnonzero(np.diff(at, prepend=-1, append=-1))
+    found = hashes[edges[:-1]]
+    for k in np.flatnonzero(held(found, shared)).tolist():
+        begin, end = int(edges[k]), int(edges[k + 1])
+        if held(found[k:k + 1], common)[0]:
             for start in range(begin, end):
                 text = b" ".join(words[start:start + window])
                 yield zlib.crc32(text), start, text
         else:
-            yield anchor, begin, b" ".join(words[begin:end + window - 1])
+            yield int(found[k]), begin, b" ".join(words[begin:end + window - 1])
+
+
+def held(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``values`` are in the sorted array ``known``."""
+    at = np.searchsorted(known, values)
+    return known[np.minimum(at, len(known) - 1)] == values if len(known) else np.zeros(len(values), bool)
 
 
 class Subtree:
@@ -76,77 +86,92 @@ class Subtree:
     def __init__(self, window: int):
         self.window, self.first = window, {}
 
-    def repeated(self, doc: int, text: bytes) -> Iterator[int]:
+    def repeated(self, doc: int, text: bytes) -> list[int]:
         """Windows of ``text`` whose node an earlier document has; others are added. Texts
         must come in the order of their documents."""
         words = text.split()
-        for start in range(len(words) - self.window + 1):
-            if self.first.setdefault(b" ".join(words[start:start + self.window]), doc) != doc:
-                yield start
+        nodes = (b" ".join(words[k:k + self.window]) for k in range(len(words) - self.window + 1))
+        return [k for k, node in enumerate(nodes) if self.first.setdefault(node, doc) != doc]
 
 
-def merged(starts: Sequence[int], window: int) -> list[list[int]]:
-    """Windows at ``starts`` as spans [start, end) of words."""
-    spans: list[list[int]] = []
-    for start in sorted(starts):
-        if spans and start <= spans[-1][1]:
-            spans[-1][1] = start + window
-        else:
-            spans.append([start, start + window])
-    return spans
+def whole_copies(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Hashes of the texts that several documents have, with the smallest key of each."""
+    hashed = docs.where(F.col(key).isNotNull()).groupBy(text_hash(text).alias("copy__hash"))
+    found = hashed.agg(F.min(key).cast("long").alias("copy__first"), F.max(key).alias("last"))
+    return sized_broadcast(staged(found.where("copy__first < last").drop("last"), "whole-copies"))
 
 
-def repeated_spans(docs: DataFrame, window: int = 13, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Spans of words (``id``, ``row``, ``start``, ``end``) in windows that a document with a
-    smaller key has too. ``row`` is a hash of the text and tells rows with equal keys apart."""
-    source = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("row"), F.col(text).alias("text"))
+def text_hash(text: str) -> Column:
+    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+
+
+def shared_anchors(source: DataFrame, window: int) -> DataFrame:
+    """Anchors that several documents have, and whether very many do."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.unique(anchors(words_of(t.as_py()), window)[0]) for t in batch.column("text")]
             owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
-            yield pa.RecordBatch.from_pydict({**{c: batch.column(c).take(pa.array(owner)) for c in ("id", "row")},
+            yield pa.RecordBatch.from_pydict({"id": batch.column("id").take(pa.array(owner)),
                                               "anchor": pa.array(np.concatenate([np.empty(0, np.int64), *found]))})
 
-    held = source.mapInArrow(find, "id long, row long, anchor long")
-    shared = held.groupBy("anchor").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count(F.lit(1)).alias("n"))
-    shared = shared.where("least < most").select("anchor", (F.col("n") > COMMON_ANCHOR).alias("common"))
-    wanted = held.join(shared, "anchor").groupBy("id", "row").agg(F.collect_set(F.struct("anchor", "common")).alias("anchors"))
-    wanted = sized_broadcast(staged(wanted, "shared-anchors"))
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc, row, body, found in zip(*(batch.column(c) for c in ("id", "row", "text", "anchors"))):
-                known = {a["anchor"]: a["common"] for a in found.as_py()}
-                rows += [(doc.as_py(), row.as_py(), *s) for s in stretches(words_of(body.as_py()), window, known)]
-            yield pa.RecordBatch.from_pylist([dict(zip(STRETCH.names, r)) for r in rows], STRETCH)
-
-    pieces = source.join(wanted, ["id", "row"]).mapInArrow(extract, "id long, row long, prefix long, start int, words binary")
-    pieces = staged(pieces, "shared-stretches")
-    firsts = pieces.groupBy(F.col("prefix").alias("p"), F.col("words").alias("w")).agg(F.min("id").alias("first"))
-    met = pieces.join(firsts, (F.col("prefix") == F.col("p")) & (F.col("words") == F.col("w"))).drop("p", "w")
-    count = F.size(F.split(F.col("words").cast("string"), " "))
-    copies = met.where("first < id").select("id", "row", "start", (F.col("start") + count).alias("end"))
+    anchored = source.select("id", "text").mapInArrow(find, "id long, anchor long")
+    seen = anchored.groupBy("anchor").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count(F.lit(1)).alias("n"))
+    return staged(seen.where("least < most").select("anchor", (F.col("n") > COMMON_ANCHOR).alias("common")), "shared-anchors")
+
+
+def repeated_spans(source: DataFrame, window: int) -> DataFrame:
+    """Spans of words (``id``, ``hash``, ``start``, ``end``) in windows that a document with a
+    smaller id has too. ``source`` has columns ``id``, ``hash`` (of the text) and ``text``."""
+    spark = source.sparkSession
+    shared = shared_anchors(source, window)
+    # All tasks get the anchors of one pass; the passes share out the anchors by their hash.
+    passes = -(-shared.count() // PASS_ANCHORS)
+    pieces = []
+    for number in range(passes):
+        chosen = shared.where(F.pmod("anchor", F.lit(passes)) == number).toArrow()
+        known, common = chosen.column("anchor").to_numpy(), chosen.column("common").to_numpy()
+        sent = spark.sparkContext.broadcast((np.sort(known), np.sort(known[common.astype(bool)])))
+        pieces.append(source.mapInArrow(_extract(sent, window), "id long, hash binary, prefix long, start int, words binary"))
+    if not pieces:
+        return spark.createDataFrame([], "id long, hash binary, start int, end int")
+    pieces = staged(reduce(DataFrame.unionByName, pieces).withColumn("code", F.unhex(F.md5("words"))), "shared-stretches")
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prefix, tree = None, Subtree(window)
         for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                if row["prefix"] != prefix:
-                    prefix, tree = row["prefix"], Subtree(window)
-                starts = [row["start"] + k for k in tree.repeated(row["id"], row["words"])]
-                out += [{"id": row["id"], "row": row["row"], "start": a, "end": b} for a, b in merged(starts, window)]
-            yield pa.RecordBatch.from_pylist(out, SPAN)
-
-    heads = met.where("first = id").select("id", "row", "prefix", "start", "words")
-    heads = heads.repartition("prefix").sortWithinPartitions("prefix", "id")
-    return copies.unionByName(heads.mapInArrow(descend, "id long, row long, start int, end int"))
-
+            found = []
+            for group, first, words in zip(*(batch.column(c).to_pylist() for c in ("prefix", "first", "words"))):
+                if group != prefix:
+                    prefix, tree = group, Subtree(window)
+                found.append(tree.repeated(first, words))
+            yield pa.RecordBatch.from_pydict({"code": batch.column("code"), "first": batch.column("first"),
+                                              "windows": pa.array(found, pa.list_(pa.int32()))})
+
+    firsts = pieces.groupBy("prefix", "code", "words").agg(F.min("id").alias("first"))
+    firsts = firsts.repartition("prefix").sortWithinPartitions("prefix", "first").mapInArrow(descend, "code binary, first long, windows array<int>")
+    size = (F.size(F.split(F.col("words").cast("string"), " ")) - window + 1).alias("n")
+    met = pieces.select("id", "hash", "start", "code", size).join(firsts, "code")
+    # A later document's stretch is repeated as a whole.
+    windows = F.when(F.col("first") < F.col("id"), F.sequence(F.lit(0), F.col("n") - 1)).otherwise(F.col("windows"))
+    edge = lambda w, near: ~F.array_contains(windows, w + near)
+    starts = F.array_sort(F.filter(windows, lambda w: edge(w, -1)))
+    ends = F.array_sort(F.filter(windows, lambda w: edge(w, 1)))
+    spans = met.select("id", "hash", "start", F.explode(F.arrays_zip(starts.alias("a"), ends.alias("b"))).alias("span"))
+    return spans.select("id", "hash", (F.col("start") + F.col("span.a")).alias("start"), (F.col("start") + F.col("span.b") + window).alias("end"))
+
+
+def _extract(sent: Broadcast, window: int):
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [list(stretches(words_of(text.as_py()), window, *sent.value)) for text in batch.column("text")]
+            owner = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
+            prefix, start, words = zip(*(s for x in found for s in x)) if len(owner) else ((), (), ())
+            yield pa.RecordBatch.from_pydict({
+                "id": batch.column("id").take(owner), "hash": batch.column("hash").take(owner),
+                "prefix": pa.array(prefix, pa.int64()), "start": pa.array(start, pa.int32()), "words": pa.array(words, pa.binary())})
 
-STRETCH = pa.schema([("id", pa.int64()), ("row", pa.int64()), ("prefix", pa.int64()), ("start", pa.int32()), ("words", pa.binary())])
-SPAN = pa.schema([("id", pa.int64()), ("row", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
+    return extract
 
 
 def remove_repeats(docs: DataFrame, window: int = 13, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -157,20 +182,27 @@ def remove_repeats(docs: DataFrame, window: int = 13, key: str = "doc_id", text:
     Words lie between ASCII white space and are compared as they are. What counts is the
     input, not what is left of other documents. Null texts have no words and become empty.
     Rows with equal keys don't affect one another; rows without a key are left alone and
-    affect none. ``key`` must be an integer column."""
+    affect none. ``key`` must be an integer column. Of whole copies only the first is
+    searched for passages."""
     kept = [c for c in docs.columns if c not in (text, "n_words", "n_removed")]
-    spans = repeated_spans(docs, window, key, text).distinct().groupBy(F.col("id").alias("span__id"), F.col("row").alias("span__row"))
+    hashed = docs.select(*kept, text, text_hash(text).alias("span__hash"))
+    hashed = hashed.join(whole_copies(docs, key, text), F.col("span__hash") == F.col("copy__hash"), "left")
+    later = F.coalesce(F.col("copy__first") < F.col(key), F.lit(False))
+    source = hashed.where(F.col(key).isNotNull() & ~later)
+    source = source.select(F.col(key).cast("long").alias("id"), F.col("span__hash").alias("hash"), F.col(text).alias("text"))
+    spans = repeated_spans(source, window).distinct().groupBy(F.col("id").alias("span__id"), F.col("hash").alias("span__of"))
     spans = sized_broadcast(staged(spans.agg(F.collect_list(F.array("start", "end")).alias("span__all")), "repeated-spans"))
-    met = (F.col(key).cast("long") == F.col("span__id")) & (F.xxhash64(text) == F.col("span__row"))
-    source = docs.select(*kept, text).join(spans, met, "left").drop("span__id", "span__row")
+    met = (F.col(key).cast("long") == F.col("span__id")) & (F.col("span__hash") == F.col("span__of"))
+    joined = hashed.join(spans, met, "left").select(*kept, text, "span__all", later.alias("span__copy"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts, removed = [], [], []
-            for body, found in zip(batch.column(text), batch.column("span__all")):
+            for body, found, copy in zip(batch.column(text), batch.column("span__all"), batch.column("span__copy")):
                 words = words_of(body.as_py())
                 left, end = [], 0
-                for start, stop in sorted(found.as_py() or []):
+                spans = [(0, len(words))] if copy.as_py() and len(words) >= window else sorted(found.as_py() or [])
+                for start, stop in spans:
                     left += words[end:start]
                     end = max(end, stop)
                 left += words[end:]
@@ -181,4 +213,4 @@ def remove_repeats(docs: DataFrame, window: int = 13, key: str = "doc_id", text:
                                               "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64())})
 
     counts = {"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}
-    return source.mapInArrow(run, docs.select(*kept, text).withColumns(counts).schema)
+    return joined.mapInArrow(run, docs.select(*kept, text).withColumns(counts).schema)
