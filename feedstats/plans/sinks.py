@@ -22,15 +22,20 @@ def publish_run(listings: DataFrame, seen: DataFrame, routes: DataFrame, topic_s
                 seen_additions: LedgeredTable, run_id: str, per_poll: int = 10) -> DataFrame:
     """One publishing run: new posts to the topic sink, their ids to the seen set.
 
-    Both writes are recorded under ``run_id``; re-running an interrupted run with the
-    same id skips what was finished, so no id is published twice."""
-    messages = posts.publish_messages(listings, seen, routes, per_poll).persist()
-    try:
-        topic_sink.write_batch(messages.select(*MESSAGE_COLUMNS), run_id, 0)
-        seen_additions.write_batch(messages.select("id", F.col("polled_at").alias("seen_at")).distinct(), run_id, 0)
-    finally:
-        messages.unpersist()
-    return topic_sink.read(with_tags=True).filter(F.col("_stream_id") == run_id).select(*MESSAGE_COLUMNS)
+    New are posts that neither ``seen`` nor an earlier run over the same sinks has. Both
+    writes are recorded under ``run_id``; re-running an interrupted run with the same id
+    skips what was finished. The ids marked as seen are those of the messages that were
+    written, whatever pages have landed since."""
+    if not topic_sink.committed(run_id, 0):
+        known = seen.select("id")
+        topic_sink.declare(posts.publish_messages(listings, known, routes, per_poll).select(*MESSAGE_COLUMNS, "polled_at").schema)
+        seen_additions.declare(seen.select("id", F.lit(None).cast("timestamp").alias("seen_at")).schema)
+        known = known.unionByName(topic_sink.read().select("id")).unionByName(seen_additions.read().select("id"))
+        messages = posts.publish_messages(listings, known, routes, per_poll)
+        topic_sink.write_batch(messages.select(*MESSAGE_COLUMNS, "polled_at"), run_id, 0)
+    written = topic_sink.read(with_tags=True).filter(F.col("_stream_id") == run_id)
+    seen_additions.write_batch(written.select("id", F.col("polled_at").alias("seen_at")).distinct(), run_id, 0)
+    return written.select(*MESSAGE_COLUMNS)
 
 
 def publish_new_posts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ batch read of what readers of its output see.
 
 Watermarked window jobs take the whole available input in one trigger, because which
 rows count as late depends on the batch boundaries and their results are defined for the
-whole input arriving at once. Every other job reads at most ``FILES_PER_TRIGGER`` files
+whole input arriving at once. Publishing takes all landed pages in one trigger too: a page
+is cut to its poll's limit as a whole, and its rows may lie in several files. Every other job reads at most ``FILES_PER_TRIGGER`` files
 per micro-batch, so a large backlog is processed in bounded steps; apart from the
 watermarked dedup, whose state expiry is its purpose, their results do not depend on
 where micro-batches split.
@@ -83,7 +84,7 @@ def stream_publish_new_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     sink = LedgeredTable(spark, posixpath.join(root, "topics"))
     published = LedgeredTable(spark, posixpath.join(root, "published_ids"))
     listing_jobs.start_publishing(
-        stream_table(spark, base_dir, "listings", FILES_PER_TRIGGER), read_table(spark, base_dir, "seen_ids"),
+        stream_table(spark, base_dir, "listings"), read_table(spark, base_dir, "seen_ids"),
         read_table(spark, base_dir, "routes"), sink, published, root,
     )
     return sink.read().select("topic", "id", "text", "subreddit", "score", "num_comments", "created_utc", "timestamp", "value")

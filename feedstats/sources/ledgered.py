@@ -32,14 +32,22 @@ TAGS = ["_stream_id", "_batch_id", "_attempt"]
 
 
 class LedgeredTable:
-    """A Parquet table at ``path`` whose batches become visible once, atomically."""
+    """A Parquet table at ``path`` whose batches become visible once, atomically.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``schema`` is that of its rows. Writers declare it, so that a table to which nothing
+    was written yet can be read."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
         self.spark = spark
         self.path = path
+        self.schema = schema
         self.data_path = posixpath.join(path, "data")
         self.ledger_path = posixpath.join(path, "_ledger")
-        self._recorded: dict[str, set[int]] = {}
+        self._last: dict[str, int] = {}
+
+    def declare(self, schema: T.StructType) -> None:
+        """Set the schema of the rows where none is known yet."""
+        self.schema = self.schema or schema
 
     def _ledger(self) -> DataFrame | None:
         try:
@@ -49,22 +57,23 @@ class LedgeredTable:
                 return None
             raise
 
-    def _recorded_batches(self, stream_id: str) -> set[int]:
-        """Batch ids recorded for ``stream_id``. The ledger is partitioned by stream id
-        and read once per stream and process; later records are added as they are
-        written, so the check before each batch does not grow with the ledger. One
-        process writes a given stream id at a time, as a streaming query does."""
-        if stream_id not in self._recorded:
+    def _last_batch(self, stream_id: str) -> int:
+        """Highest batch id recorded for ``stream_id``, -1 if there is none. The ledger is
+        partitioned by stream id and read once per stream and process; one process writes a
+        given stream id at a time, as a streaming query does."""
+        if stream_id not in self._last:
             ledger = self._ledger()
-            ids: set[int] = set()
-            if ledger is not None:
-                rows = ledger.filter(F.col("stream_id") == stream_id).select("batch_id").distinct().collect()
-                ids = {int(r.batch_id) for r in rows}
-            self._recorded[stream_id] = ids
-        return self._recorded[stream_id]
+            top = None if ledger is None else ledger.filter(F.col("stream_id") == stream_id).agg(F.max("batch_id")).first()[0]
+            self._last[stream_id] = -1 if top is None else int(top)
+        return self._last[stream_id]
 
     def committed(self, stream_id: str, batch_id: int) -> bool:
-        return int(batch_id) in self._recorded_batches(stream_id)
+        """Whether the batch was recorded. Batches normally come in the order of their ids, so
+        the ledger is only searched for one that comes again."""
+        if int(batch_id) > self._last_batch(stream_id):
+            return False
+        this = (F.col("stream_id") == stream_id) & (F.col("batch_id") == int(batch_id))
+        return not self._ledger().filter(this).isEmpty()
 
     def write_batch(
         self,
@@ -80,6 +89,7 @@ class LedgeredTable:
         report progress; if it raises, the batch stays invisible and a replay writes it
         again under a new attempt. ``partition_by`` columns also give one folder per
         value (the columns stay in the rows as well)."""
+        self.declare(df.schema)
         if self.committed(stream_id, batch_id):
             return False
         attempt = "a" + uuid.uuid4().hex
@@ -98,11 +108,12 @@ class LedgeredTable:
         row = [(stream_id, int(batch_id), attempt, dt.datetime.now(dt.timezone.utc))]
         record = self.spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1)
         record.write.mode("append").partitionBy("stream_id").parquet(self.ledger_path)
-        self._recorded_batches(stream_id).add(int(batch_id))
+        self._last[stream_id] = max(int(batch_id), self._last_batch(stream_id))
         return True
 
     def read(self, schema: T.StructType | None = None, with_tags: bool = False) -> DataFrame:
         """The rows of every recorded batch, each batch once (its first recorded attempt)."""
+        schema = schema or self.schema
         ledger = self._ledger()
         reader = self.spark.read.option("recursiveFileLookup", "true")
         if schema is not None:

@@ -29,7 +29,7 @@ def start_window_updates(
     delay: str = LATENESS,
     stream_id: str | None = None,
     by_subreddit: bool = True,
-    timeout: float = 1800,
+    timeout: float | None = None,
     wait: bool = True,
     trigger: dict | None = None,
 ):
@@ -47,8 +47,13 @@ def start_window_updates(
     cols = [F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *by,
             "subreddit_count" if by_subreddit else "post_count", "max_score"]
 
+    def tagged(changed: DataFrame, batch_id: int) -> DataFrame:
+        return changed.select(F.lit(batch_id).cast("long").alias("batch_id"), *cols)
+
+    log.declare(tagged(agg, 0).schema)
+
     def write(changed: DataFrame, batch_id: int) -> None:
-        rows = changed.select(F.lit(batch_id).cast("long").alias("batch_id"), *cols).persist()
+        rows = tagged(changed, batch_id).persist()
         try:
             if not rows.isEmpty():
                 log.write_batch(rows, sid, batch_id)
@@ -80,7 +85,7 @@ def window_stats_from_updates(log: DataFrame) -> DataFrame:
 
 
 def start_closed_windows(lines: DataFrame, output: str, checkpoint: str, size: str = windows.WINDOW_SIZE,
-                         delay: str = LATENESS, timeout: float = 1800, wait: bool = True,
+                         delay: str = LATENESS, timeout: float | None = None, wait: bool = True,
                          trigger: dict | None = None):
     """Window counts in append mode: each window is written once, after the watermark
     (latest event time minus ``delay``) has passed its end; its state is then dropped.
@@ -96,7 +101,7 @@ def start_closed_windows(lines: DataFrame, output: str, checkpoint: str, size: s
 
 
 def start_fanout(lines: DataFrame, topic_sink: LedgeredTable, archive: LedgeredTable, checkpoint: str,
-                 topic: str = "feed.lines.republished", stream_id: str | None = None, timeout: float = 1800,
+                 topic: str = "feed.lines.republished", stream_id: str | None = None, timeout: float | None = None,
                  wait: bool = True, trigger: dict | None = None):
     """Decode each non-empty micro-batch once and send every line to two sinks: a
     republish topic (JSON of the four fields, nulls kept) and an append-only line
@@ -105,14 +110,20 @@ def start_fanout(lines: DataFrame, topic_sink: LedgeredTable, archive: LedgeredT
     fails the query."""
     sid = stream_id or uuid.uuid4().hex
 
+    def outputs(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+        messages = decoded.select(F.lit(topic).alias("topic"), "line_no", encode_text(POST4_FIELDS).cast("binary").alias("value"))
+        return messages, decoded.select("line_no", "received_at", *POST4_FIELDS)
+
+    for sink, rows in zip((topic_sink, archive), outputs(decoded_lines(lines))):
+        sink.declare(rows.schema)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = decoded_lines(batch).persist()
         try:
             if decoded.isEmpty():
                 return
-            messages = decoded.select(F.lit(topic).alias("topic"), "line_no", encode_text(POST4_FIELDS).cast("binary").alias("value"))
-            topic_sink.write_batch(messages, sid, batch_id)
-            archive.write_batch(decoded.select("line_no", "received_at", *POST4_FIELDS), sid, batch_id)
+            for sink, rows in zip((topic_sink, archive), outputs(decoded)):
+                sink.write_batch(rows, sid, batch_id)
         finally:
             decoded.unpersist()
 

@@ -35,7 +35,7 @@ def start_archiving(
     checkpoint: str,
     stream_id: str | None = None,
     after_write: Callable[[str, int], None] | None = None,
-    timeout: float = 1800,
+    timeout: float | None = None,
     wait: bool = True,
     trigger: dict | None = None,
 ):
@@ -46,6 +46,7 @@ def start_archiving(
     replayed batch is skipped. A sink error fails the query."""
     sid = stream_id or uuid.uuid4().hex
     rows = archive_rows(records)
+    table.declare(rows.schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch, sid, batch_id, after_write=after_write, partition_by=["archive"])
@@ -65,7 +66,7 @@ def start_snapshots(
     checkpoint: str,
     stream_id: str | None = None,
     metric: str = "average_score",
-    timeout: float = 1800,
+    timeout: float | None = None,
     wait: bool = True,
     trigger: dict | None = None,
 ):
@@ -81,11 +82,14 @@ def start_snapshots(
     else:
         raise ValueError(f"unknown metric {metric!r}")
 
+    def tagged(snapshot: DataFrame, batch_id: int) -> DataFrame:
+        rows = snapshot.select(F.lit(sid).alias("stream_id"), F.lit(batch_id).cast("long").alias("batch_id"), "subreddit", metric)
+        return stamp(rows, "snapshot_at")
+
     def write(snapshot: DataFrame, batch_id: int) -> None:
-        tagged = snapshot.select(
-            F.lit(sid).alias("stream_id"), F.lit(batch_id).cast("long").alias("batch_id"), "subreddit", metric
-        )
-        history.write_batch(stamp(tagged, "snapshot_at"), sid, batch_id)
+        history.write_batch(tagged(snapshot, batch_id), sid, batch_id)
+
+    history.declare(tagged(agg, 0).schema)
 
     return run_available(
         agg.writeStream.outputMode("complete").foreachBatch(write), checkpoint, timeout, wait=wait, trigger=trigger,

@@ -41,5 +41,5 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _local_file(path):
-        return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base_dir)
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
     return reader.parquet(path)
