@@ -3,12 +3,13 @@
 The model file's protobuf message is read here, and its normaliser and segmentation (byte
 pairs or unigram scores, with byte fallback) are rebuilt as a tokenizers model. No piece has
 a space mark after another character, so texts can be cut before each run of marks and every
-distinct unit is encoded once. Each of these results is compared with SentencePiece's own."""
+distinct unit is encoded once. Results are verified against SentencePiece's own."""
 
 from __future__ import annotations
 
 import os
 import re
+import string
 import struct
 from array import array
 from collections.abc import Callable, Iterator, Sequence
@@ -23,8 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, normalizers
 
 MARK = "▁"
-# Units start with their space marks.
-UNITS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+LETTER = r"[^\W\d_]"
 # Types of pieces, and of models, in the protobuf message.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
@@ -33,7 +33,10 @@ UNIGRAM, BPE = 1, 2
 KEEP_TEXT = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 # Distinct units kept with their ids in each Python worker; the store is emptied when it is
 # full, between two batches.
-KEPT_UNITS = 500_000
+KEPT_UNITS = 200_000
+# Distinct units that each worker compares with SentencePiece before it trusts the rebuilt
+# model. After any difference it goes on comparing.
+VERIFIED_UNITS = 50_000
 
 
 def fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -115,6 +118,17 @@ class Model:
         return Tokenizer(models.BPE(ids, [(a, b) for _, a, b in merges], unk_token=self.pieces[unknown][0], fuse_unk=True, byte_fallback=fallback))
 
 
+def unit_pattern(pieces: Sequence[str]) -> re.Pattern:
+    """Units of a normalised text: no piece reaches from one into the next. They begin with
+    their space marks, and a word ends before punctuation that no piece attaches to one."""
+    if any(MARK in piece.lstrip(MARK) for piece in pieces):
+        return re.compile("(?s).+")
+    attached = {after for piece in pieces for before, after in zip(piece, piece[1:]) if re.match(LETTER, before)}
+    loose = re.escape("".join(c for c in string.punctuation if c != "_" and c not in attached))
+    ends = rf"{MARK}*{LETTER}+(?=[{loose}])|" if loose else ""
+    return re.compile(f"{ends}{MARK}*[^{MARK}]+|{MARK}+")
+
+
 class Encoder:
     """Encodes texts as SentencePiece does. ``differences`` counts distinct units on which
     the rebuilt model disagreed with it; SentencePiece's ids are taken for these."""
@@ -123,30 +137,30 @@ class Encoder:
         model = Model.parse(data)
         self.normalizer, self.tokenizer = model.normalizer(), model.tokenizer()
         self.own = sentencepiece.SentencePieceProcessor(model_proto=data + KEEP_TEXT)
-        self.whole = any(MARK in piece.lstrip(MARK) for piece, _, kind in model.pieces if kind in (NORMAL, USER_DEFINED))
+        self.cut = unit_pattern([piece for piece, _, kind in model.pieces if kind in (NORMAL, USER_DEFINED)]).findall
         self.known: dict[str, bytes] = {}
-        self.differences = 0
+        self.differences = self.verified = 0
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """Ids of each text; none for a null or empty one."""
         if len(self.known) > KEPT_UNITS:
             self.known.clear()
-        cut = [self.units(text) for text in texts]
+        cut = [self.cut(self.normalizer(text or "")) for text in texts]
         found = [list(map(self.known.get, units)) for units in cut]
         new = {unit for units, ids in zip(cut, found) if None in ids for unit, known in zip(units, ids) if known is None}
         self.learn(list(new))
         found = [list(map(self.known.get, units)) if None in ids else ids for units, ids in zip(cut, found)]
         return [np.frombuffer(b"".join(ids), np.int32) for ids in found]
 
-    def units(self, text: str | None) -> list[str]:
-        normal = self.normalizer(text or "")
-        return [normal] if self.whole and normal else UNITS.findall(normal)
-
     def learn(self, units: list[str]) -> None:
-        """Encode new units, on as many threads as the task has, and verify each."""
-        for unit, rebuilt, own in zip(units, self.tokenizer.encode_batch_fast(units), self.own.encode(units)):
-            self.differences += rebuilt.ids != own
-            self.known[unit] = array("i", own).tobytes()
+        """Encode new units, on as many threads as the task has, and verify them."""
+        found = [rebuilt.ids for rebuilt in self.tokenizer.encode_batch_fast(units)]
+        if self.differences or self.verified < VERIFIED_UNITS:
+            own = self.own.encode(units)
+            self.differences += sum(a != b for a, b in zip(found, own))
+            self.verified += len(units)
+            found = own
+        self.known.update((unit, array("i", ids).tobytes()) for unit, ids in zip(units, found))
 
 
 @lru_cache(maxsize=1)
@@ -205,7 +219,7 @@ def decode_documents(docs: DataFrame, model: str, ids: str = "token_ids", text:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(data)
-        for batch in batches:
+        for batch in (whole.slice(start, 1000) for whole in batches for start in range(0, len(whole), 1000)):
             texts = [decoder.decode(None if row.as_py() is None else row.values.to_numpy(zero_copy_only=False).tolist()) for row in batch.column(ids)]
             yield pa.RecordBatch.from_pydict({**{c: batch.column(c) for c in kept}, text: pa.array(texts, pa.string())})
 

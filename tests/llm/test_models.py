@@ -90,7 +90,7 @@ def test_rebuilt_model_agrees(model):
     with open(model, "rb") as file:
         encoder = sentencepiece_codec.Encoder(file.read())
     encoder.encode(TEXTS)
-    assert encoder.differences == 0 and not encoder.whole
+    assert encoder.differences == 0 and encoder.verified > 0 and encoder.cut("▁one,▁two") != ["▁one,▁two"]
 
 
 # Toxicity
