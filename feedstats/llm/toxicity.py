@@ -7,9 +7,7 @@ window. Windows overlap and cover the whole text."""
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
@@ -22,8 +20,8 @@ from feedstats.llm.decontaminate import words_of
 WINDOW, STRIDE = 64, 48
 GRAMS = (4, 5)
 BUCKET_BITS, INPUTS, STATES = 16, 12, 8
-# Distinct words whose inputs a Python worker keeps; the store is emptied when it is full.
-KEPT_WORDS = 300_000
+# Distinct words whose inputs a task keeps; the store is emptied when it is full.
+KEPT_WORDS = 150_000
 
 
 def features(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -248,12 +246,6 @@ class Scorer:
         return scores
 
 
-@lru_cache(maxsize=1)
-def _worker_scorer(token: str) -> list[Scorer]:
-    """Holds the scorer that the tasks of a Python worker share for one model."""
-    return []
-
-
 def training_rows(docs: DataFrame, labels: DataFrame, each: int = 1500, chars: int = 20_000, key: str = "doc_id",
                   text: str = "text", label: str = "toxic") -> DataFrame:
     """Up to ``each`` documents of either label, chosen by a hash of their key, with the first
@@ -279,16 +271,13 @@ def score_documents(docs: DataFrame, net: Network | None, text: str = "text", sc
     kept = [c for c in docs.columns if c != score and (keep_text or c != text)]
     if net is None:
         return docs.select(*kept).withColumn(score, F.lit(0.0))
-    token = str(zlib.crc32(net.weights["table"].tobytes()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = _worker_scorer(token)
-        if not held:
-            held.append(Scorer(net))
+        scorer = Scorer(net)
         for whole in batches:
             for start in range(0, len(whole), 500):
                 batch = whole.slice(start, 500)
-                found = held[0].score(batch.column(text).to_pylist())
+                found = scorer.score(batch.column(text).to_pylist())
                 yield pa.RecordBatch.from_pydict({**{c: batch.column(c) for c in kept}, score: pa.array(found)})
 
     source = docs if text in kept else docs.select(*kept, text)
