@@ -42,7 +42,9 @@ def test_page_trim_limits_rows_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_global_numbering_uses_a_range_partitioned_sort(spark, sf0001):
+def test_global_numbering_uses_a_range_partitioned_sort(spark, sf0001, monkeypatch):
+    # The sorted rows are normally written first; without that, the sort is in the plan.
+    monkeypatch.setattr("feedstats.operators.sizing.staged", lambda df, job: df)
     plan = plan_of(archives.rank_subreddits_by_count(spark, sf0001))
     assert "rangepartitioning" in plan
 
