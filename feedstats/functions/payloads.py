@@ -4,7 +4,7 @@ Decoding keeps every record. A payload that is not a JSON object gives all field
 a field that is missing, null or of the wrong type is null while the other fields are
 kept (Spark's PERMISSIVE ``from_json`` with partial results). Integer fields accept only
 JSON integers that fit 32 bits: ``"7"``, ``1.5`` and ``3000000000`` become null. A JSON
-number in a string field becomes its text; a boolean, object or array there is null.
+number in a string field becomes its text as written; a boolean, object or array there is null.
 Invalid UTF-8 bytes become U+FFFD before parsing. All of it runs as built-in Spark
 expressions, with no Python code per row.
 """
@@ -30,9 +30,14 @@ def payload_text(value: Column | str) -> Column:
 DECODE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-# A JSON object ends with its closing brace; anything but white space after it makes the
-# text invalid, which the parser alone would let pass.
-OBJECT_END = r"\}\s*$"
+# White space that may surround a payload.
+BLANKS = " \t\n\r\f\v"
+
+# What precedes a JSON number outside strings, from the end of the number before, and the
+# number itself.
+NUMBERS = r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# How the parser writes a number that it reads into a string field.
+NUMBER_TEXT = r'^"?-?(Infinity|[0-9.]+(E-?[0-9]+)?)"?$'
 
 
 def flatten(df: DataFrame, struct_col: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -52,45 +57,65 @@ def evaluate_once(df: DataFrame, columns: dict[str, Column], keep: Sequence[str]
     return df.select(*head, F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
 
 
-def _looks_mistyped(value: Column) -> Column:
-    """A decoded string that may be the JSON text of a boolean, object or array."""
-    return value.isin("true", "false") | value.startswith("{") | value.startswith("[")
+def _parse(text: Column, schema: T.StructType) -> Column:
+    """``text`` parsed as the first of two array elements, of which the second is a mark.
 
+    The parser stops at the end of the first value and ignores what follows, so a payload
+    with more text after its object would pass. In the array that text displaces the mark or
+    breaks the syntax. ``corrupt`` is filled when some field can't be converted."""
+    post = T.StructType([*schema.fields, T.StructField("_end", T.IntegerType())])
+    whole = T.StructType([T.StructField("posts", T.ArrayType(post)), T.StructField("corrupt", T.StringType())])
+    wrapped = F.concat(F.lit('{"posts":['), text, F.lit(',{"_end":1}]}'))
+    return F.from_json(wrapped, whole, {**DECODE_OPTIONS, "columnNameOfCorruptRecord": "corrupt"})
 
-def _string_checks(df: DataFrame, decoded: str, text: str, schema: T.StructType, keep: Sequence[str]) -> DataFrame:
-    """Add ``_strict``: the payload parsed strictly as a variant, only for rows where some
-    decoded string field looks like the JSON text of a boolean, object or array (the
-    parser turns those into text). Other rows get null and pay nothing extra."""
-    strings = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
-    suspicious = F.lit(False)
-    for name in strings:
-        suspicious = suspicious | F.coalesce(_looks_mistyped(F.col(decoded)[name]), F.lit(False))
-    head = list(df.columns) if keep is None else list(keep)
-    return df.select(*head, F.when(suspicious, F.try_parse_json(F.col(text))).alias("_strict"))
+
+def _is_one_value(parsed: Column) -> Column:
+    """Whether the text given to ``_parse`` was a single object or null."""
+    posts = parsed["posts"]
+    return F.coalesce((F.size(posts) == 2) & (F.get(posts, F.lit(1))["_end"] == 1), F.lit(False))
+
+
+def _string_fields(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+
+
+def _any(conditions: Sequence[Column]) -> Column:
+    """True when some condition is true; nulls count as false."""
+    return F.coalesce(F.greatest(F.lit(False), *conditions), F.lit(False))
 
 
-def _mistyped_string(decoded: Column, field: str) -> Column:
-    """True when a decoded string field came from a JSON boolean, object or array."""
-    kind = F.schema_of_variant(F.variant_get(F.col("_strict"), f"$.{field}", "variant"))
-    return _looks_mistyped(decoded[field]) & ~kind.isin("STRING")
+def _in_doubt(value: Column) -> Column:
+    """A decoded string that may come from a JSON number, boolean, object or array."""
+    return value.isin("true", "false") | value.startswith("{") | value.startswith("[") | value.rlike(NUMBER_TEXT)
+
+
+def _typed_strings(text: Column, post: Column, schema: T.StructType) -> Column:
+    """The string fields with their JSON types, numbers as strings that keep their digits.
+
+    The parser turns any value into text, and writes 1.10 as 1.1. Only rows with a string in
+    doubt are therefore parsed again, with every number in quotes; others get null."""
+    names = _string_fields(schema)
+    types = T.StructType([T.StructField(n, T.VariantType()) for n in names])
+    quoted = F.regexp_replace(text, NUMBERS, '$1"$2"')
+    return F.when(_any([_in_doubt(post[n]) for n in names]), F.from_json(quoted, types, DECODE_OPTIONS))
+
+
+def _is_string(typed: Column, field: str) -> Column:
+    return F.coalesce(F.schema_of_variant(typed[field]) == "STRING", F.lit(False))
 
 
 def decode_columns(df: DataFrame, value_col: str = "value", schema: T.StructType = POST6, keep: Sequence[str] = ()) -> DataFrame:
     """``keep`` columns followed by the decoded payload's fields."""
-    staged = evaluate_once(df, {"_text": payload_text(value_col)}, [*keep, value_col] if value_col not in keep else keep)
-    text = F.col("_text")
-    staged = evaluate_once(
-        staged, {"_post": F.when(text.rlike(OBJECT_END), F.from_json(text, schema, DECODE_OPTIONS))}, [*keep, "_text"]
-    )
-    staged = _string_checks(staged, "_post", "_text", schema, [*keep, "_post"])
-    post = F.col("_post")
-    fields = []
-    for f in schema.fields:
-        value = post[f.name]
-        if isinstance(f.dataType, T.StringType):
-            value = F.when(_mistyped_string(post, f.name), F.lit(None).cast("string")).otherwise(value)
-        fields.append(value.alias(f.name))
-    return flatten(staged.select(*keep, F.struct(*fields).alias("_checked")), "_checked", keep)
+    staged = evaluate_once(df, {"_text": payload_text(value_col)}, keep)
+    text, parsed, post, typed = F.col("_text"), F.col("_parsed"), F.col("_post"), F.col("_typed")
+    staged = evaluate_once(staged, {"_parsed": _parse(text, schema)}, [*keep, "_text"])
+    staged = staged.select(*keep, "_text", F.when(_is_one_value(parsed), F.get(parsed["posts"], F.lit(0))).alias("_post"))
+    staged = evaluate_once(staged, {"_typed": _typed_strings(text, post, schema)}, [*keep, "_post"])
+    fields = {f.name: post[f.name] for f in schema.fields}
+    for name in _string_fields(schema):
+        exact = F.when(_is_string(typed, name), F.variant_get(typed[name], "$", "string"))
+        fields[name] = F.when(_in_doubt(post[name]), exact).otherwise(post[name])
+    return flatten(staged.select(*keep, F.struct(*[value.alias(name) for name, value in fields.items()]).alias("_post")), "_post", keep)
 
 
 def encode(fields: Sequence[str]) -> Column:
@@ -112,41 +137,27 @@ def with_malformed_reason(df: DataFrame, value_col: str = "value", schema: T.Str
                           name: str = "reason") -> DataFrame:
     """Add ``name``: the first reason the payload is not a well-formed post, or null.
 
-    The payload is parsed once, by the decoder with a corrupt-record column, which the
-    parser fills exactly when the text is not valid JSON, is not an object, or holds a
-    field it cannot convert (a wrong type, or an integer beyond 32 bits). Only for those
-    rows is the text parsed again, strictly, to tell ``not_json`` (no JSON value),
-    ``not_object`` (another JSON value) and ``bad_field`` (an object) apart. A top-level
-    ``null`` is valid JSON that is not an object."""
-    raw = F.col(value_col)
-    text = raw.cast("string")
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField("_corrupt", T.StringType())])
-    options = {**DECODE_OPTIONS, "columnNameOfCorruptRecord": "_corrupt"}
-    staged = evaluate_once(
-        df,
-        {
-            "_mr_valid_utf8": F.is_valid_utf8(text) if binary else F.lit(True),
-            "_mr_text": F.make_valid_utf8(text),
-        },
-    )
-    staged = evaluate_once(staged, {"_mr_decoded": F.from_json(F.col("_mr_text"), with_corrupt, options)})
-    staged = _string_checks(staged, "_mr_decoded", "_mr_text", schema, None)
-    body = F.regexp_replace(F.col("_mr_text"), r"^\s+|\s+$", "")
-    corrupt = F.col("_mr_decoded._corrupt").isNotNull()
-    mistyped = F.lit(False)
-    for f in schema.fields:
-        if isinstance(f.dataType, T.StringType):
-            mistyped = mistyped | F.coalesce(_mistyped_string(F.col("_mr_decoded"), f.name), F.lit(False))
+    The payload is parsed once, as for decoding. Only when that finds neither an object nor
+    null is the text parsed again, as any JSON value, to tell ``not_json`` from
+    ``not_object``. Repeated keys are no reason."""
+    raw, text = F.col(value_col), F.col("_mr_text")
+    valid = F.is_valid_utf8(raw.cast("string")) if binary else F.lit(True)
+    staged = evaluate_once(df, {"_mr_valid_utf8": valid, "_mr_text": payload_text(value_col)})
+    staged = evaluate_once(staged, {"_mr_parsed": _parse(text, schema)})
+    parsed = F.col("_mr_parsed")
+    post = F.get(parsed["posts"], F.lit(0))
+    staged = evaluate_once(staged, {"_mr_typed": _typed_strings(text, post, schema)})
+    mistyped = _any([_in_doubt(post[n]) & ~_is_string(F.col("_mr_typed"), n) for n in _string_fields(schema)])
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":1}]')), "array<string>", DECODE_OPTIONS)
+    is_json = F.slice(values, 2, 2) == F.array(F.lit('{"_end":1}'))
     reason = (
         F.when(raw.isNull(), F.lit("null_value"))
         .when(~F.col("_mr_valid_utf8"), F.lit("bad_utf8"))
-        .when(body == "", F.lit("blank"))
-        .when(body == "null", F.lit("not_object"))
-        .when(body.startswith("{") & ~F.col("_mr_text").rlike(OBJECT_END), F.lit("not_json"))
-        .when(~corrupt & mistyped, F.lit("bad_field"))
-        .when(~corrupt, F.lit(None).cast("string"))
-        .when(F.try_parse_json(F.col("_mr_text")).isNull(), F.lit("not_json"))
-        .when(~body.startswith("{"), F.lit("not_object"))
-        .otherwise(F.lit("bad_field"))
+        .when(F.btrim(text, F.lit(BLANKS)) == "", F.lit("blank"))
+        .when(_is_one_value(parsed) & post.isNull(), F.lit("not_object"))
+        .when(_is_one_value(parsed) & (parsed["corrupt"].isNotNull() | mistyped), F.lit("bad_field"))
+        .when(_is_one_value(parsed), F.lit(None).cast("string"))
+        .when(is_json, F.lit("not_object"))
+        .otherwise(F.lit("not_json"))
     )
-    return staged.withColumn(name, reason).drop("_mr_valid_utf8", "_mr_text", "_mr_decoded", "_strict")
+    return evaluate_once(staged, {name: reason}, [c for c in df.columns if c != name])

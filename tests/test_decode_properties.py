@@ -12,7 +12,7 @@ from tests.test_payloads import strict_decode
 
 # Values a field may hold: strings (with escapes and non-ASCII), integers in and out of
 # 32-bit range, floats and null; string fields also get booleans, arrays, objects and
-# strings that look like them. A second object after the first is not generated.
+# strings that look like them.
 text_values = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=12)
 number_values = st.one_of(
     st.integers(min_value=-(2**31), max_value=2**31 - 1),
@@ -31,8 +31,6 @@ def payloads(draw):
     for name in POST6_FIELDS:
         if draw(st.booleans()):
             value = draw(field_values)
-            if name in ("text", "subreddit", "timestamp") and isinstance(value, float):
-                value = draw(st.one_of(st.none(), text_values))
             if name in ("text", "subreddit", "timestamp") and draw(st.integers(0, 4)) == 0:
                 value = draw(odd_values)
             obj[name] = value
@@ -49,7 +47,7 @@ def payloads(draw):
     elif shape == "blank":
         text = draw(st.sampled_from(["", " ", "\t", " \r\n"]))
     elif shape == "trailing":
-        text = text + draw(st.sampled_from([" x", "1", ",", " ]", "null"]))
+        text = text + draw(st.sampled_from([" x", "1", ",", " ]", "null", "}", " {}", ',{"text": "b"}', " x }"]))
     elif shape == "scalar":
         text = draw(st.sampled_from(["null", "123", '"x"', "true"]))
     return text

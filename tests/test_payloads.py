@@ -15,6 +15,28 @@ STRING_FIELDS = {"text", "subreddit", "timestamp"}
 INT_FIELDS = {"score", "num_comments"}
 
 
+class Whole(int):
+    """A JSON integer that keeps its text."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
+class Decimal(float):
+    """Any other JSON number, with its text."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
+def no_constant(name):
+    raise ValueError(f"{name} is not JSON")
+
+
 def strict_decode(text, fields):
     """The decoding rules read strictly with Python's json module."""
     out = {f: None for f in fields}
@@ -23,7 +45,7 @@ def strict_decode(text, fields):
     if text.strip(" \t\r\n") == "":
         return out, "blank"
     try:
-        obj = json.loads(text)
+        obj = json.loads(text, parse_int=Whole, parse_float=Decimal, parse_constant=no_constant)
     except ValueError:
         return out, "not_json"
     if not isinstance(obj, dict):
@@ -36,8 +58,8 @@ def strict_decode(text, fields):
         if f in STRING_FIELDS:
             if isinstance(v, str):
                 out[f] = v
-            elif isinstance(v, int) and not isinstance(v, bool):
-                out[f] = str(v)
+            elif isinstance(v, (Whole, Decimal)):
+                out[f] = v.text
             else:
                 bad = True
         elif f in INT_FIELDS:
@@ -76,6 +98,19 @@ ODD_PAYLOADS = [
     b'{"text": "a"}\t \r\n',
     b'{"text": true, "subreddit": {"a": 1}, "timestamp": [1], "score": 2}',
     b'{"text": "true", "subreddit": "{not an object", "timestamp": "[x]", "score": 3}',
+    b'{"text": "a"}}',
+    b'{"text": "a"} {"text": "b"}',
+    b'{"text": "a"},{"text": "b"}',
+    b'{"text": "a"}], "more": [{"text": "b"}',
+    b'{"text": "a"} junk }',
+    b"123 abc",
+    b"[1] x",
+    b'"only a string"',
+    b'{"text": NaN}',
+    b'{"text": 1.10, "subreddit": 1e3, "timestamp": -0, "score": 1}',
+    b'{"text": 12345678901234567890.1230, "subreddit": "\\": 1.50", "timestamp": "1.50", "score": "7"}',
+    b'{"text": "first", "text": 2.50, "score": 1, "score": 2}',
+    b'{"text": 1e999, "extra": {"a": 1, "a": 2}}',
 ]
 
 
