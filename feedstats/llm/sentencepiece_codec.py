@@ -1,20 +1,19 @@
 """SentencePiece encoding and decoding with the tokenizers library.
 
 The model file's protobuf message is read here, and its normaliser and segmentation (byte
-pairs or unigram scores, with byte fallback) are rebuilt as a tokenizers model. No piece has
-a space mark after another character, so texts can be cut before each run of marks and every
-distinct unit is encoded once. Results are verified against SentencePiece's own."""
+pairs or unigram scores, with byte fallback) are rebuilt as a tokenizers model. Texts are
+encoded in batches; very long ones are cut where no piece can reach across. Results are
+verified against SentencePiece's own."""
 
 from __future__ import annotations
 
 import os
 import re
-import string
 import struct
-from array import array
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +23,19 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, normalizers
 
 MARK = "▁"
-LETTER = r"[^\W\d_]"
 # Types of pieces, and of models, in the protobuf message.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 # A later normaliser message overrides fields of an earlier one: no character map, no dummy
 # prefix, and spaces kept.
 KEEP_TEXT = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
-# Distinct units kept with their ids in each Python worker; the store is emptied when it is
-# full, between two batches.
-KEPT_UNITS = 200_000
-# Distinct units that each worker compares with SentencePiece before it trusts the rebuilt
-# model. After any difference it goes on comparing.
-VERIFIED_UNITS = 50_000
+# Texts encoded or decoded together.
+BATCH = 200
+# Characters from which a text is cut, at the next space mark.
+PART_CHARS = 100_000
+# Characters that each worker compares with SentencePiece before it trusts the rebuilt model.
+# After any difference it goes on comparing.
+VERIFIED_CHARS = 500_000
 
 
 def fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -118,49 +117,42 @@ class Model:
         return Tokenizer(models.BPE(ids, [(a, b) for _, a, b in merges], unk_token=self.pieces[unknown][0], fuse_unk=True, byte_fallback=fallback))
 
 
-def unit_pattern(pieces: Sequence[str]) -> re.Pattern:
-    """Units of a normalised text: no piece reaches from one into the next. They begin with
-    their space marks, and a word ends before punctuation that no piece attaches to one."""
+def part_pattern(pieces: Sequence[str]) -> re.Pattern:
+    """Parts of a normalised text, each up to a space mark that follows another character. If
+    some piece holds such a mark, a text is one part."""
     if any(MARK in piece.lstrip(MARK) for piece in pieces):
         return re.compile("(?s).+")
-    attached = {after for piece in pieces for before, after in zip(piece, piece[1:]) if re.match(LETTER, before)}
-    loose = re.escape("".join(c for c in string.punctuation if c != "_" and c not in attached))
-    ends = rf"{MARK}*{LETTER}+(?=[{loose}])|" if loose else ""
-    return re.compile(f"{ends}{MARK}*[^{MARK}]+|{MARK}+")
+    return re.compile(f"(?s).{{{PART_CHARS}}}{MARK}*[^{MARK}]*|.+")
 
 
 class Encoder:
-    """Encodes texts as SentencePiece does. ``differences`` counts distinct units on which
-    the rebuilt model disagreed with it; SentencePiece's ids are taken for these."""
+    """Encodes texts as SentencePiece does. ``differences`` counts the parts on which the
+    rebuilt model disagreed with it; SentencePiece's ids are taken for these."""
 
     def __init__(self, data: bytes):
         model = Model.parse(data)
         self.normalizer, self.tokenizer = model.normalizer(), model.tokenizer()
         self.own = sentencepiece.SentencePieceProcessor(model_proto=data + KEEP_TEXT)
-        self.cut = unit_pattern([piece for piece, _, kind in model.pieces if kind in (NORMAL, USER_DEFINED)]).findall
-        self.known: dict[str, bytes] = {}
+        self.cut = part_pattern([piece for piece, _, kind in model.pieces if kind in (NORMAL, USER_DEFINED)]).findall
         self.differences = self.verified = 0
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """Ids of each text; none for a null or empty one."""
-        if len(self.known) > KEPT_UNITS:
-            self.known.clear()
         cut = [self.cut(self.normalizer(text or "")) for text in texts]
-        found = [list(map(self.known.get, units)) for units in cut]
-        new = {unit for units, ids in zip(cut, found) if None in ids for unit, known in zip(units, ids) if known is None}
-        self.learn(list(new))
-        found = [list(map(self.known.get, units)) if None in ids else ids for units, ids in zip(cut, found)]
-        return [np.frombuffer(b"".join(ids), np.int32) for ids in found]
-
-    def learn(self, units: list[str]) -> None:
-        """Encode new units, on as many threads as the task has, and verify them."""
-        found = [rebuilt.ids for rebuilt in self.tokenizer.encode_batch_fast(units)]
-        if self.differences or self.verified < VERIFIED_UNITS:
-            own = self.own.encode(units)
-            self.differences += sum(a != b for a, b in zip(found, own))
-            self.verified += len(units)
-            found = own
-        self.known.update((unit, array("i", ids).tobytes()) for unit, ids in zip(units, found))
+        found = iter(self.encode_parts([part for parts in cut for part in parts]))
+        return [np.concatenate([np.empty(0, np.int32), *islice(found, len(parts))]) for parts in cut]
+
+    def encode_parts(self, parts: list[str]) -> list[np.ndarray]:
+        """Encode on as many threads as the task has, and verify."""
+        found = [np.array(rebuilt.ids, np.int32) for rebuilt in self.tokenizer.encode_batch_fast(parts)]
+        for k, part in enumerate(parts):
+            if self.verified >= VERIFIED_CHARS and not self.differences:
+                break
+            own = np.array(self.own.encode(part), np.int32)
+            self.differences += not np.array_equal(found[k], own)
+            self.verified += len(part)
+            found[k] = own
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -201,8 +193,8 @@ def encode_documents(docs: DataFrame, model: str, text: str = "text", ids: str =
         os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(threads))
         encoder = worker_encoder(data)
         for whole in batches:
-            for start in range(0, len(whole), 1000):
-                batch = whole.slice(start, 1000)
+            for start in range(0, len(whole), BATCH):
+                batch = whole.slice(start, BATCH)
                 found = encoder.encode(batch.column(text).to_pylist())
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
@@ -219,7 +211,7 @@ def decode_documents(docs: DataFrame, model: str, ids: str = "token_ids", text:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(data)
-        for batch in (whole.slice(start, 1000) for whole in batches for start in range(0, len(whole), 1000)):
+        for batch in (whole.slice(start, BATCH) for whole in batches for start in range(0, len(whole), BATCH)):
             texts = [decoder.decode(None if row.as_py() is None else row.values.to_numpy(zero_copy_only=False).tolist()) for row in batch.column(ids)]
             yield pa.RecordBatch.from_pydict({**{c: batch.column(c) for c in kept}, text: pa.array(texts, pa.string())})
 

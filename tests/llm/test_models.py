@@ -90,7 +90,10 @@ def test_rebuilt_model_agrees(model):
     with open(model, "rb") as file:
         encoder = sentencepiece_codec.Encoder(file.read())
     encoder.encode(TEXTS)
-    assert encoder.differences == 0 and encoder.verified > 0 and encoder.cut("▁one,▁two") != ["▁one,▁two"]
+    assert encoder.differences == 0 and encoder.verified > 0
+    # Long texts are cut before a space mark, never within a run of them.
+    long = "▁" * sentencepiece_codec.PART_CHARS + "▁▁one,▁▁▁two"
+    assert encoder.cut(long) == [long[:-6], long[-6:]]
 
 
 # Toxicity
