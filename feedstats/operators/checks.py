@@ -23,7 +23,7 @@ def listing_page_checks(listings: DataFrame, per_poll: int = 10) -> DataFrame:
     pages = listings.groupBy(*PAGE).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("id").alias("_ids"),
-        F.count_distinct("polled_at").alias("fetch_times"),
+        F.size(F.collect_set("polled_at")).cast("long").alias("fetch_times"),
         F.count(F.when(future, True)).alias("future_posts"),
     )
     over = F.greatest(F.col("rows") - page_limit("poll", per_poll), F.lit(0)).cast("long")
@@ -124,16 +124,20 @@ def _pair_number(col: str, pattern: str):
 def topic_archive_completeness(records: DataFrame, archive: DataFrame) -> DataFrame:
     """Per topic number NN: records on feed.posts.NN against rows of posts_archive_NN."""
     on_bus = (
-        records.select(_pair_number("topic", r"^feed\.posts\.(\d{2})$").alias("nn"))
+        records.groupBy("topic")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(_pair_number("topic", r"^feed\.posts\.(\d{2})$").alias("nn"), "n")
         .filter(F.col("nn") != "")
         .groupBy("nn")
-        .agg(F.count(F.lit(1)).alias("records"))
+        .agg(F.sum("n").alias("records"))
     )
     stored = (
-        archive.select(_pair_number("archive", r"^posts_archive_(\d{2})$").alias("nn"))
+        archive.groupBy("archive")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(_pair_number("archive", r"^posts_archive_(\d{2})$").alias("nn"), "n")
         .filter(F.col("nn") != "")
         .groupBy("nn")
-        .agg(F.count(F.lit(1)).alias("archived"))
+        .agg(F.sum("n").alias("archived"))
     )
     both = on_bus.join(stored, "nn", "full_outer")
     records_n = F.coalesce("records", F.lit(0)).cast("long")

@@ -10,9 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import functions as F
 
+from feedstats.session import staged
 
 WINDOW_SIZE = "30 minutes"
 
@@ -109,25 +109,12 @@ def late_rows(df: DataFrame, order_col: str, time_col: str, delay_seconds: float
     must be unique.
 
     A running maximum over the whole feed would be one window without a partition, i.e.
-    one task. Instead ``order_col`` is cut into buckets at approximate quantiles, so each
-    bucket holds about ``target_rows_per_bucket`` rows however the values cluster. A
-    running maximum runs within each bucket, and the maxima of all earlier buckets come
-    from a table with one row per bucket, whose size is the bucket count chosen here."""
-    n = df.count()
-    if n == 0:
-        return df.select(order_col, time_col, F.lit(None).cast("double").alias("behind_seconds")).limit(0)
-    buckets = int(max(1, min(100_000, -(-n // target_rows_per_bucket))))
-    rows = df.select(order_col, time_col)
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (10 * buckets))))
-        splits = [-float("inf"), *[float(c) for c in cuts], float("inf")]
-        rows = Bucketizer(splits=splits, inputCol="_order_d", outputCol="_bucket").transform(
-            rows.withColumn("_order_d", F.col(order_col).cast("double"))
-        ).drop("_order_d")
-        rows = rows.withColumn("_bucket", F.col("_bucket").cast("long"))
-    else:
-        rows = rows.withColumn("_bucket", F.lit(0).cast("long"))
+    one task. Instead the rows are range-partitioned by ``order_col`` into buckets of about
+    ``target_rows_per_bucket`` rows and written once. A running maximum runs within each
+    bucket, and the maxima of all earlier buckets come from a table with one row per bucket."""
+    buckets = max(1, -(-df.count() // target_rows_per_bucket))
+    ranged = df.select(order_col, time_col).repartitionByRange(buckets, order_col)
+    rows = staged(ranged.withColumn("_bucket", F.spark_partition_id()), "late-rows")
     within = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_ahead_in", F.max(time_col).over(within))
     per_bucket = rows.groupBy("_bucket").agg(F.max(time_col).alias("_bucket_max"))

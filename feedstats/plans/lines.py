@@ -70,9 +70,16 @@ def window_bundles(spark: SparkSession, base_dir: str) -> DataFrame:
     return windows.bundle(decoded, "received_at", POST4_FIELDS)
 
 
+def bounded_bundles(decoded: DataFrame, lines_per_bundle: int = 10_000) -> DataFrame:
+    """Window bundles that span at most ``lines_per_bundle`` line numbers each."""
+    part = F.floor(F.col("line_no") / lines_per_bundle)
+    return windows.bundle(decoded.withColumn("part", part), "received_at", POST4_FIELDS, by=["part"])
+
+
 def unpack_window_bundles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Window bundles turned back into one row per post."""
-    return windows.unpack(window_bundles(spark, base_dir))
+    """Window bundles turned back into one row per post. A window's lines are bundled by
+    ranges of line numbers, so that no bundle grows with the feed."""
+    return windows.unpack(bounded_bundles(decoded_lines(_lines(spark, base_dir))))
 
 
 def late_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,10 +102,11 @@ def malformed_line_quarantine_rows(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def line_stats(decoded: DataFrame) -> DataFrame:
-    """Count, ranking and highest score per community over a line archive."""
+    """Count, ranking and highest score per community over a line archive. The totals come
+    from the numbered communities, which are written once, so lines are parsed once."""
     groups = decoded.groupBy("subreddit").agg(F.count(F.lit(1)).alias("post_count"), F.max("score").alias("_max"))
-    totals = groups.agg(F.sum("post_count").alias("total_count"), F.max("_max").alias("max_score"))
     ranked = global_positions(groups, [F.col("post_count").desc(), F.col("subreddit").asc_nulls_last()], "subreddit_rank")
+    totals = ranked.agg(F.sum("post_count").alias("total_count"), F.max("_max").alias("max_score"))
     return ranked.crossJoin(F.broadcast(totals)).select("subreddit", "post_count", "subreddit_rank", "total_count", "max_score")
 
 

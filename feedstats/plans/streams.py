@@ -155,8 +155,8 @@ def _line_streams_side_by_side(spark: SparkSession, base_dir: str, job: str) ->
 def reconcile_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming window counts of the line feed against a batch count of its archive."""
     log, archive = _line_streams_side_by_side(spark, base_dir, "reconcile_window_counts")
-    stream_stats = line_jobs.window_stats_from_updates(log)
-    stream_side = stream_stats.groupBy("window_start").agg(F.max("window_count").alias("count"))
+    current = line_jobs.latest_updates(log, ["window_start", "subreddit"])
+    stream_side = current.groupBy("window_start").agg(F.sum("subreddit_count").alias("count"))
     batch_side = windows.window_counts(archive.read().select("received_at"), "received_at", name="count")
     return history.reconcile_counts(stream_side, batch_side, "window_start", "count")
 

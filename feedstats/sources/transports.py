@@ -26,8 +26,8 @@ class TopicSource:
     """Where topic records come from.
 
     ``format`` is ``"kafka"`` (``options`` holds ``kafka.bootstrap.servers`` and the
-    like) or ``"parquet"`` (``path`` is a folder or file of records). Reading always
-    starts at the earliest offsets."""
+    like) or ``"parquet"`` (``path`` is a folder or file of records). Reading
+    covers all offsets unless ``options`` has ``startingOffsets`` or ``endingOffsets``."""
 
     format: str = "parquet"
     path: str | None = None
@@ -41,9 +41,10 @@ def read_topics(spark: SparkSession, source: TopicSource, topics: Sequence[str]
     configure(spark)
     if source.format == "kafka":
         reader = spark.readStream if streaming else spark.read
-        reader = reader.format("kafka").options(**source.options).option("startingOffsets", "earliest")
+        reader = reader.format("kafka").option("startingOffsets", "earliest")
         if not streaming:
             reader = reader.option("endingOffsets", "latest")
+        reader = reader.options(**source.options)
         if topics:
             reader = reader.option("subscribe", ",".join(topics))
         elif "subscribe" not in source.options and "subscribePattern" not in source.options:
@@ -71,15 +72,17 @@ def read_topics(spark: SparkSession, source: TopicSource, topics: Sequence[str]
 
 def read_lines(spark: SparkSession, path: str, streaming: bool = False, fmt: str = "parquet", glob: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A line feed. Text files give one ``value`` per line; Parquet feeds carry
-    line_no, received_at and value. Text files are split across tasks and replayable,
+    """A line feed. Text files give one ``value`` per line, with the time it is read as
+    ``received_at``; Parquet feeds carry line_no, received_at and value. Text files are split across tasks and replayable,
     unlike a single socket into the driver."""
     configure(spark)
     if fmt == "text":
         reader = spark.readStream if streaming else spark.read
         if glob:
             reader = reader.option("pathGlobFilter", glob)
-        return reader.text(path)
+        if streaming and max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.text(path).select(F.current_timestamp().alias("received_at"), "value")
     reader = spark.readStream.schema(FEED_LINE) if streaming else spark.read
     if glob:
         reader = reader.option("pathGlobFilter", glob)

@@ -18,7 +18,8 @@ LATENESS = windows.WINDOW_SIZE
 
 
 def decoded_lines(lines: DataFrame) -> DataFrame:
-    return decode_columns(lines, "value", POST4, keep=["line_no", "received_at"])
+    """The decoded fields beside the line's number, if it has one, and its receive time."""
+    return decode_columns(lines, "value", POST4, keep=[c for c in ("line_no", "received_at") if c in lines.columns])
 
 
 def start_window_updates(

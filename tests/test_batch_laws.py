@@ -50,6 +50,12 @@ def test_top_communities_are_the_busiest(spark, sf001):
         assert exact[r.subreddit] >= 0.98 * tenth
 
 
+def test_bounded_bundles_hold_every_line_once(spark, sf001):
+    decoded = lines.decode_feed_lines(spark, sf001)
+    sizes = [r.n for r in lines.bounded_bundles(decoded, 50).select(F.size("posts").alias("n")).collect()]
+    assert max(sizes) <= 50 and sum(sizes) == decoded.count()
+
+
 def test_window_bundles_hold_every_line_once(spark, sf001):
     bundles = lines.window_bundles(spark, sf001).collect()
     decoded = lines.decode_feed_lines(spark, sf001).collect()

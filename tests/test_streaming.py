@@ -1,5 +1,6 @@
 """Streaming jobs: watermarks and output modes, stream equals batch, restarts."""
 
+import os
 import posixpath
 
 import pyarrow.parquet as pq
@@ -46,6 +47,21 @@ def test_update_mode_log_of_late_rows(spark, scratch):
     assert got == [(0, "00:00", 1), (0, "00:30", 1), (1, "02:00", 1), (2, "00:00", 2), (3, "01:30", 1)]
 
 
+def test_text_lines_are_windowed_by_their_arrival(spark, scratch):
+    # Made-up lines in two files, one of them not JSON.
+    source = posixpath.join(scratch, "in")
+    os.makedirs(source)
+    for name, text in [("a", '{"subreddit": "x", "score": 5}\n{"subreddit": "y", "score": 3}\n'), ("b", '{"subreddit": "x", "score": 9}\nnot json\n')]:
+        with open(posixpath.join(source, f"{name}.txt"), "w") as file:
+            file.write(text)
+    log = LedgeredTable(spark, posixpath.join(scratch, "log"))
+    stream = read_lines(spark, source, streaming=True, fmt="text", max_files_per_trigger=1)
+    line_jobs.start_window_updates(stream, log, posixpath.join(scratch, "cp"))
+    latest = line_jobs.latest_updates(log.read(), ["window_start", "subreddit"])
+    got = latest.groupBy("subreddit").agg(F.sum("subreddit_count"), F.max("max_score")).collect()
+    assert set(map(tuple, got)) == {("x", 2, 9), ("y", 1, 3), (None, 1, None)}
+
+
 def test_append_mode_emits_closed_windows_once(spark, scratch):
     source = _late_lines(posixpath.join(scratch, "in"))
     out = posixpath.join(scratch, "out")
