@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats.llm import (
-    decontaminate, exact_dedup, html_text, secrets, sentencepiece_codec, sharding, simhash, substrings, toxicity, training_order,
+    byte_pairs, decontaminate, exact_dedup, html_text, secrets, sentencepiece_codec, sharding, simhash, substrings, toxicity,
+    training_order,
 )
-from feedstats.session import work_dir
+from feedstats.session import staged, work_dir
 from feedstats.tables import read_table
 
 SHARDS = 16
@@ -100,13 +101,25 @@ def unrepeated_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     return left.select("doc_id", "n_words", "n_removed", sha256(F.col("text")).alias("kept_sha256"))
 
 
+def byte_pair_ranks() -> bytes:
+    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        return file.read()
+
+
 def training_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents as byte-level tokens, written in training order and read back: slot and
-    shard of each sequence, how many tokens of text it has, and a checksum."""
-    docs = read_table(spark, base_dir, "documents").select(F.col("text").cast("binary").alias("tokens"))
+    """All documents as byte-level BPE tokens, written in training order and read back: slot
+    and shard of each sequence, how many tokens of text it has, and a checksum."""
+    ranks = byte_pair_ranks()
+    marks = [byte_pairs.Encoder(ranks).end, byte_pairs.PADDING]
+    end, padding = (mark.to_bytes(2, "little") for mark in marks)
+    # Written first, as the tokens are read twice.
+    encoded = byte_pairs.encode_documents(read_table(spark, base_dir, "documents").select("text"), ranks)
+    docs = staged(encoded, "training-tokens", compression="zstd")
     path = work_dir(spark, "training-order")
-    if not training_order.write_in_training_order(docs, path):
+    if not training_order.write_in_training_order(docs, path, end=end, padding=padding):
         return spark.createDataFrame([], "slot long, shard int, n_tokens long, crc32 long")
-    rows = training_order.read_in_training_order(spark, path)
-    text = F.translate(F.decode("tokens", "ISO-8859-1"), chr(training_order.END_OF_TEXT) + chr(training_order.PADDING), "")
+    rows = training_order.read_in_training_order(spark, path, width=2)
+    # Each id of this vocabulary is one UTF-16 character, as all are below the surrogates.
+    text = F.translate(F.decode("tokens", "UTF-16LE"), "".join(map(chr, marks)), "")
     return rows.select("slot", "shard", F.length(text).cast("long").alias("n_tokens"), F.crc32("tokens").alias("crc32"))

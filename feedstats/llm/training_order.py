@@ -117,18 +117,10 @@ def read_in_training_order(spark: SparkSession, path: str, length: int = 2048, s
     stride = length * width + 1
     files = spark.read.format("binaryFile").load(posixpath.join(path, "part-*"))
     shard = F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).cast("int")
-    files = files.where(shard >= first // shard_slots).select(shard.alias("shard"), "content")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content")):
-                data, base = content.as_buffer(), shard * shard_slots
-                begin = max(0, first - base)
-                for start in range(begin, len(data) // stride, 1024):
-                    rows = range(start, min(start + 1024, len(data) // stride))
-                    yield pa.RecordBatch.from_pydict({
-                        "slot": pa.array([base + k for k in rows], pa.int64()),
-                        "shard": pa.array([shard] * len(rows), pa.int32()),
-                        "tokens": pa.array([data[k * stride:(k + 1) * stride - 1].to_pybytes() for k in rows], pa.binary())})
-
-    return files.mapInArrow(run, "slot long, shard int, tokens binary")
+    files = files.where(shard >= first // shard_slots).select(shard.alias("shard"), "content", F.floor(F.col("length") / stride).cast("int").alias("slots"))
+    begin = F.greatest(F.lit(first) - F.col("shard").cast("long") * shard_slots, F.lit(0)).cast("int")
+    # Cut by Spark itself: a copy of a whole shard for Python would take several times its size.
+    rows = files.where(begin < F.col("slots")).select("shard", "content", F.explode(F.sequence(begin, F.col("slots") - 1)).alias("k"))
+    return rows.select(
+        (F.col("shard").cast("long") * shard_slots + F.col("k")).alias("slot"), "shard",
+        F.substring("content", F.col("k") * stride + 1, F.lit(stride - 1)).alias("tokens"))

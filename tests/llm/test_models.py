@@ -8,7 +8,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from feedstats.llm import html_text, sentencepiece_codec, toxicity, training_order
+from feedstats.llm import byte_pairs, html_text, queries, sentencepiece_codec, toxicity, training_order
 
 # Page texts
 
@@ -185,3 +185,25 @@ def test_sequences_are_written_and_resumed(spark, scratch, width):
     later = training_order.read_in_training_order(spark, path, length, shard, first=slots - 130, width=width)
     assert sorted(r.slot for r in later.collect()) == list(range(slots - 130, slots))
     assert training_order.write_in_training_order(docs.limit(0), f"{scratch}/none-{width}") == 0
+
+
+def test_training_sequences_hold_vocabulary_tokens(spark, scratch):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR names no folder of tokenizer files")
+    encoder = byte_pairs.Encoder(queries.byte_pair_ranks())
+    texts = [*TEXTS, "Some words that a vocabulary has. " * 900]
+    spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string").write.parquet(f"{scratch}/vocabulary/documents.parquet")
+    rows = queries.training_sequences(spark, f"{scratch}/vocabulary").collect()
+    ids = [encoder.encode(t) for t in texts]
+    assert [encoder.decode(i) for i in ids] == [t or "" for t in texts]
+    n_tokens = sum(map(len, ids)) // 2
+    assert sum(r.n_tokens for r in rows) == n_tokens < sum(len((t or "").encode()) for t in texts) / 2
+    assert sorted(r.slot for r in rows) == list(range(-(-(n_tokens + len(texts)) // 2048)))
+
+
+def test_long_white_space_is_encoded():
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR names no folder of tokenizer files")
+    encoder = byte_pairs.Encoder(queries.byte_pair_ranks())
+    text = "one" + " " * 1_500_000 + "two\n"
+    assert encoder.decode(encoder.encode(text)) == text
