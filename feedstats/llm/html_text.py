@@ -4,7 +4,7 @@ Pages of one host are laid out by one template. Each page is compared with the p
 host whose URL path is nearest: their lines are aligned by a longest common subsequence, and
 lines that both have are template text and deleted. Markup helps where it speaks for itself:
 menus, adverts, forms and the like go, and lines in an article element stay even if a
-neighbour repeats them."""
+neighbour repeats them. A main element only narrows the page down: template text in it goes."""
 
 from __future__ import annotations
 
@@ -31,9 +31,9 @@ AROUND_WORDS = {
     "breadcrumbs", "pagination", "header", "footer", "sidebar", "complementary", "contentinfo", "related", "share",
     "sharing", "social", "search", "login", "comment", "comments", "disqus", "respond",
 }
-MAIN = {"article", "main"}
+MAIN = {"main": 1, "article": 2}
 # Elements that end a line before and after them.
-BLOCKS = UNSEEN | AROUND | MAIN | {
+BLOCKS = UNSEEN | AROUND | MAIN.keys() | {
     "address", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption",
     "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "li", "ol", "p", "pre", "section", "summary", "table",
     "tbody", "tfoot", "thead", "tr", "ul",
@@ -43,13 +43,13 @@ UNNESTED = {"p", "hr", "li", "dt", "dd", "tr"}
 
 
 class Lines(HTMLParser):
-    """The blocks of text on a page, each with whether it is in an article or main element.
-    Menus, adverts and other text around the main text are left out."""
+    """The blocks of text on a page, each with 2 if it is in an article element, 1 if it is
+    only in a main element, and 0 elsewhere. Menus, adverts and other text around the main text are left out."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = [("", False, False)]  # element, left out, in the article
+        self.lines: list[tuple[str, int]] = []
+        self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # element, left out, in main or article
         self.parts: list[str] = []
         self.feed(html)
         self.close()
@@ -77,7 +77,7 @@ class Lines(HTMLParser):
                 out = before or bool(named & AROUND_WORDS)
         elif self.open[-1][0] == "p":
             self.open.pop()
-        self.open.append((tag, out, inside or tag in MAIN or "main" in named))
+        self.open.append((tag, out, max(inside, MAIN.get(tag, 0))))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in BLOCKS:
@@ -93,7 +93,7 @@ class Lines(HTMLParser):
             self.parts.append(data)
 
 
-def page_lines(html: str | None) -> list[tuple[str, bool]]:
+def page_lines(html: str | None) -> list[tuple[str, int]]:
     return Lines(html or "").lines
 
 
@@ -116,12 +116,13 @@ def common_subsequence(a: Sequence[int], b: Sequence[int]) -> set[int]:
     return shared
 
 
-def main_text(lines: Sequence[tuple[str, bool]], neighbour: Sequence[int]) -> str:
-    """The lines of a page that stay, separated by an empty line. On a page with an article
-    element these are its lines, otherwise those that the neighbour doesn't share."""
+def main_text(lines: Sequence[tuple[str, int]], neighbour: Sequence[int]) -> str:
+    """The lines of a page that stay, separated by an empty line: those in an article element,
+    and those that the neighbour doesn't share. If the page has a main or article element,
+    lines outside them go."""
     shared = common_subsequence([line_hash(line) for line, _ in lines], neighbour)
-    article = any(inside for _, inside in lines)
-    return "\n\n".join(line for k, (line, inside) in enumerate(lines) if inside or not article and k not in shared)
+    marked = any(inside for _, inside in lines)
+    return "\n\n".join(line for k, (line, inside) in enumerate(lines) if inside == 2 or k not in shared and (inside or not marked))
 
 
 def line_hash(line: str) -> int:

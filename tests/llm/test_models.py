@@ -42,6 +42,14 @@ def test_shared_lines_go_where_no_element_marks_the_article(spark):
         assert r.text == f"{name} is here\n\nMore about {name}"
 
 
+@pytest.mark.parametrize("wrapper", ["<div id='main-wrapper'>{}</div>", "<div class=main>{}</div>", "<p>Top</p><main>{}</main>"])
+def test_template_text_in_a_main_part_goes(spark, wrapper):
+    page = wrapper.format("<div>Our shop</div><div>{0} is here</div><div>Call us</div>")
+    rows = [(k, f"http://s.example/{k}", page.format(k)) for k in range(4)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted(r.text for r in got) == [f"{k} is here" for k in range(4)]
+
+
 def test_longest_common_subsequence():
     def length(a, b):
         best = [0] * (len(b) + 1)
