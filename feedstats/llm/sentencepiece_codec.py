@@ -2,8 +2,8 @@
 
 The model file's protobuf message is read here, and its normaliser and segmentation (byte
 pairs or unigram scores, with byte fallback) are rebuilt as a tokenizers model. Texts are
-encoded in batches; very long ones are cut where no piece can reach across. Results are
-verified against SentencePiece's own."""
+encoded in batches; very long ones are cut where no piece can reach across. All results
+are verified against SentencePiece's own."""
 
 from __future__ import annotations
 
@@ -33,9 +33,6 @@ KEEP_TEXT = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 BATCH = 200
 # Characters from which a text is cut, at the next space mark.
 PART_CHARS = 100_000
-# Characters that each worker compares with SentencePiece before it trusts the rebuilt model.
-# After any difference it goes on comparing.
-VERIFIED_CHARS = 500_000
 
 
 def fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -143,11 +140,9 @@ class Encoder:
         return [np.concatenate([np.empty(0, np.int32), *islice(found, len(parts))]) for parts in cut]
 
     def encode_parts(self, parts: list[str]) -> list[np.ndarray]:
-        """Encode on as many threads as the task has, and verify."""
+        """Encode on as many threads as the task has, and verify every part."""
         found = [np.array(rebuilt.ids, np.int32) for rebuilt in self.tokenizer.encode_batch_fast(parts)]
         for k, part in enumerate(parts):
-            if self.verified >= VERIFIED_CHARS and not self.differences:
-                break
             own = np.array(self.own.encode(part), np.int32)
             self.differences += not np.array_equal(found[k], own)
             self.verified += len(part)

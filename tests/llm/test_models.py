@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models
 
 from feedstats.llm import byte_pairs, html_text, queries, sentencepiece_codec, toxicity, training_order
 
@@ -104,6 +105,17 @@ def test_rebuilt_model_agrees(model):
     assert encoder.cut(long) == [long[:-6], long[-6:]]
 
 
+def test_late_differences_are_found(model):
+    with open(model, "rb") as file:
+        encoder = sentencepiece_codec.Encoder(file.read())
+    encoder.encode(["word " * 120_000])
+    assert encoder.differences == 0
+    encoder.tokenizer = Tokenizer(models.BPE({"<unk>": 0}, [], unk_token="<unk>"))
+    own = sentencepiece.SentencePieceProcessor(model_file=model)
+    assert encoder.encode(["A later text."])[0].tolist() == own.encode("A later text.")
+    assert encoder.differences == 1
+
+
 # Toxicity
 
 
