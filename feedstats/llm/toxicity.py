@@ -248,13 +248,15 @@ class Scorer:
 
 def training_rows(docs: DataFrame, labels: DataFrame, each: int = 1500, chars: int = 20_000, key: str = "doc_id",
                   text: str = "text", label: str = "toxic") -> DataFrame:
-    """Up to ``each`` documents of either label, chosen by a hash of their key, with the first
-    ``chars`` characters of the text. This bounds what is sent to the machine that trains;
-    scoring reads all documents and whole texts. A key with both labels counts as toxic."""
+    """Up to ``each`` documents of either label, chosen by a hash of their key among those of
+    at most ``chars`` characters. This bounds what is sent to the machine that trains. Longer
+    ones are passed over, not cut, as a label holds for the whole text; scoring reads all
+    documents. A key with both labels counts as toxic."""
+    found = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text")).where(F.length("text") <= chars)
     known = labels.where(F.col(key).isNotNull() & F.col(label).isin(0, 1)).groupBy(F.col(key).alias("id")).agg(F.max(label).alias("toxic"))
+    known = known.join(found.select("id"), "id", "left_semi")
     chosen = [known.where(F.col("toxic") == value).orderBy(F.xxhash64("id"), "id").limit(each) for value in (0, 1)]
     chosen = F.broadcast(chosen[0].unionByName(chosen[1]))
-    found = docs.select(F.col(key).alias("id"), F.substring(F.coalesce(text, F.lit("")), 1, chars).alias("text"))
     return found.join(chosen, "id").groupBy("id", "toxic").agg(F.max("text").alias("text"))
 
 

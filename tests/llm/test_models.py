@@ -145,6 +145,14 @@ def test_toxicity_of_unseen_documents(spark):
     assert toxicity.score_documents(docs.limit(0), net).count() == 0
 
 
+def test_training_takes_whole_texts(spark):
+    texts = [(k, "fine " * (50 if k % 2 else 5) + "grumbo") for k in range(20)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, 1) for k in range(20)], "doc_id long, toxic int")
+    rows = toxicity.training_rows(docs, labels, each=10, chars=100).collect()
+    assert sorted((r.id, r.text) for r in rows) == texts[::2]
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
