@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats.llm import (
-    byte_pairs, decontaminate, exact_dedup, html_text, secrets, sentencepiece_codec, sharding, simhash, substrings, toxicity,
-    training_order,
+    byte_pairs, decontaminate, exact_dedup, html_text, near_vectors, secrets, sentencepiece_codec, sharding, simhash, substrings,
+    token_alignment, toxicity, training_order,
 )
 from feedstats.session import staged, work_dir
 from feedstats.tables import read_table
@@ -123,3 +123,23 @@ def training_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     # Each id of this vocabulary is one UTF-16 character, as all are below the surrogates.
     text = F.translate(F.decode("tokens", "UTF-16LE"), "".join(map(chr, marks)), "")
     return rows.select("slot", "shard", F.length(text).cast("long").alias("n_tokens"), F.crc32("tokens").alias("crc32"))
+
+
+def token_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in each document, and how usual these links
+    between token ids are in all documents."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        byte_level = file.read()
+    with open(piece_model(), "rb") as file:
+        pieces = file.read()
+    aligned = token_alignment.align_documents(read_table(spark, base_dir, "documents").select("doc_id", "text"), byte_level, pieces)
+    digest = F.when(F.col("n_a") > 0, sha256(F.col("groups"))).otherwise("")
+    aligned = aligned.withColumn("groups_sha256", digest).drop("groups")
+    return token_alignment.score_links(aligned, byte_level, pieces).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_group_links")
+
+
+def near_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of near-duplicate embeddings, of which the one with the smallest id stays."""
+    found = near_vectors.near_vectors(read_table(spark, base_dir, "embeddings"), similarity=0.95)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
