@@ -62,17 +62,22 @@ def _parse(text: Column, schema: T.StructType) -> Column:
 
     The parser stops at the end of the first value and ignores what follows, so a payload
     with more text after its object would pass. In the array that text displaces the mark or
-    breaks the syntax. ``corrupt`` is filled when some field can't be converted."""
-    post = T.StructType([*schema.fields, T.StructField("_end", T.IntegerType())])
+    breaks the syntax. The mark is a hash of the text, so that no text can hold its own.
+    ``corrupt`` is filled when some field can't be converted."""
+    post = T.StructType([*schema.fields, T.StructField("_end", T.LongType())])
     whole = T.StructType([T.StructField("posts", T.ArrayType(post)), T.StructField("corrupt", T.StringType())])
-    wrapped = F.concat(F.lit('{"posts":['), text, F.lit(',{"_end":1}]}'))
+    wrapped = F.concat(F.lit('{"posts":['), text, F.lit(","), _mark(text), F.lit("]}"))
     return F.from_json(wrapped, whole, {**DECODE_OPTIONS, "columnNameOfCorruptRecord": "corrupt"})
 
 
-def _is_one_value(parsed: Column) -> Column:
-    """Whether the text given to ``_parse`` was a single object or null."""
+def _mark(text: Column) -> Column:
+    return F.concat(F.lit('{"_end":'), F.xxhash64(text).cast("string"), F.lit("}"))
+
+
+def _is_one_value(parsed: Column, text: Column) -> Column:
+    """Whether the ``text`` given to ``_parse`` was a single object or null."""
     posts = parsed["posts"]
-    return F.coalesce((F.size(posts) == 2) & (F.get(posts, F.lit(1))["_end"] == 1), F.lit(False))
+    return F.coalesce((F.size(posts) == 2) & (F.get(posts, F.lit(1))["_end"] == F.xxhash64(text)), F.lit(False))
 
 
 def _string_fields(schema: T.StructType) -> list[str]:
@@ -109,7 +114,7 @@ def decode_columns(df: DataFrame, value_col: str = "value", schema: T.StructType
     staged = evaluate_once(df, {"_text": payload_text(value_col)}, keep)
     text, parsed, post, typed = F.col("_text"), F.col("_parsed"), F.col("_post"), F.col("_typed")
     staged = evaluate_once(staged, {"_parsed": _parse(text, schema)}, [*keep, "_text"])
-    staged = staged.select(*keep, "_text", F.when(_is_one_value(parsed), F.get(parsed["posts"], F.lit(0))).alias("_post"))
+    staged = staged.select(*keep, "_text", F.when(_is_one_value(parsed, text), F.get(parsed["posts"], F.lit(0))).alias("_post"))
     staged = evaluate_once(staged, {"_typed": _typed_strings(text, post, schema)}, [*keep, "_post"])
     fields = {f.name: post[f.name] for f in schema.fields}
     for name in _string_fields(schema):
@@ -148,15 +153,15 @@ def with_malformed_reason(df: DataFrame, value_col: str = "value", schema: T.Str
     post = F.get(parsed["posts"], F.lit(0))
     staged = evaluate_once(staged, {"_mr_typed": _typed_strings(text, post, schema)})
     mistyped = _any([_in_doubt(post[n]) & ~_is_string(F.col("_mr_typed"), n) for n in _string_fields(schema)])
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":1}]')), "array<string>", DECODE_OPTIONS)
-    is_json = F.slice(values, 2, 2) == F.array(F.lit('{"_end":1}'))
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(","), _mark(text), F.lit("]")), "array<string>", DECODE_OPTIONS)
+    is_json = F.slice(values, 2, 2) == F.array(_mark(text))
     reason = (
         F.when(raw.isNull(), F.lit("null_value"))
         .when(~F.col("_mr_valid_utf8"), F.lit("bad_utf8"))
         .when(F.btrim(text, F.lit(BLANKS)) == "", F.lit("blank"))
-        .when(_is_one_value(parsed) & post.isNull(), F.lit("not_object"))
-        .when(_is_one_value(parsed) & (parsed["corrupt"].isNotNull() | mistyped), F.lit("bad_field"))
-        .when(_is_one_value(parsed), F.lit(None).cast("string"))
+        .when(_is_one_value(parsed, text) & post.isNull(), F.lit("not_object"))
+        .when(_is_one_value(parsed, text) & (parsed["corrupt"].isNotNull() | mistyped), F.lit("bad_field"))
+        .when(_is_one_value(parsed, text), F.lit(None).cast("string"))
         .when(is_json, F.lit("not_object"))
         .otherwise(F.lit("not_json"))
     )

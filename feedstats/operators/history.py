@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedstats.operators.stats import exact_ranks
 from feedstats.schemas import HISTORY_COLUMNS
 
 
@@ -152,3 +153,41 @@ def reconcile_group_stats(stream: DataFrame, batch: DataFrame, key: str) -> Data
         "batch_max_score",
         _status(F.col("_in_s"), F.col("_in_b"), same).alias("status"),
     )
+
+
+def rebuilt_means(reads: DataFrame, batches: DataFrame) -> DataFrame:
+    """The running mean per community after every batch of each run, as snapshots would hold it.
+
+    ``reads`` has the (``subreddit``, ``score``) of the records each run read and the first batch
+    that did; ``batches`` holds all (``stream_id``, ``batch_id``). Records are summed per batch
+    first. The running sums then change only in batches that bring a community something new,
+    and are repeated up to its next change."""
+    changes = reads.groupBy("stream_id", "batch_id", "subreddit").agg(F.sum("score").alias("sum"), F.count("score").alias("n"))
+    place = F.row_number().over(Window.partitionBy("stream_id").orderBy("batch_id")).alias("place")
+    numbered = batches.select("stream_id", "batch_id").distinct().select("stream_id", "batch_id", place)
+    ends = numbered.groupBy("stream_id").agg(F.max("place").alias("last"))
+    ordered = Window.partitionBy("stream_id", "subreddit").orderBy("place")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    running = changes.join(numbered, ["stream_id", "batch_id"]).join(ends, "stream_id").select(
+        "stream_id", "subreddit", (F.sum("sum").over(so_far) / F.sum("n").over(so_far)).alias("average_score"),
+        "place", F.coalesce(F.lead("place").over(ordered) - 1, "last").alias("until"))
+    held = running.select("stream_id", "subreddit", "average_score", F.explode(F.sequence("place", "until")).alias("place"))
+    return held.join(numbered, ["stream_id", "place"]).select("stream_id", "batch_id", "subreddit", "average_score")
+
+
+def snapshot_latency(reads: DataFrame, history: DataFrame) -> DataFrame:
+    """Per run, the seconds from a record's bus time (``timestamp``) to the first snapshot that
+    includes it: count, mean, median, 95th percentile (exact ranks) and maximum.
+
+    Snapshots are cumulative, so the first at or after the batch that read a record has it.
+    That snapshot is found once for each batch, not for each record."""
+    taken = history.groupBy("stream_id", "batch_id").agg(F.min("snapshot_at").alias("snapshot_at"))
+    read = reads.select("stream_id", "batch_id").distinct()
+    following = Window.partitionBy("stream_id").orderBy("batch_id").rowsBetween(0, Window.unboundedFollowing)
+    both = read.join(taken, ["stream_id", "batch_id"], "full_outer")
+    included = both.select("stream_id", "batch_id", F.first("snapshot_at", ignorenulls=True).over(following).alias("snapshot_at"))
+    timed = reads.select("stream_id", "batch_id", "timestamp").join(included.where("snapshot_at is not null"), ["stream_id", "batch_id"])
+    micros = timed.select("stream_id", (F.unix_micros("snapshot_at") - F.unix_micros("timestamp")).alias("micros"))
+    found = exact_ranks(micros, "stream_id", "micros", {"median": 50, "p95": 95}, span=1_000_000)
+    seconds = lambda name: (F.col(name) / F.lit(1_000_000.0)).alias(f"{name}_seconds")
+    return found.select("stream_id", F.col("n").alias("records"), *map(seconds, ["average", "median", "p95", "max"]))

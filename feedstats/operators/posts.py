@@ -183,3 +183,16 @@ def updated_seen_set(seen: DataFrame, published: DataFrame) -> DataFrame:
     """Earlier seen ids plus the ids just published, each once with its earliest time."""
     both = seen.select("id", "seen_at").unionByName(published.select("id", F.col("polled_at").alias("seen_at")))
     return both.groupBy("id").agg(F.min("seen_at").alias("seen_at"))
+
+
+def daily_top(listings: DataFrame, n: int = 10, position: str = "position") -> DataFrame:
+    """The ``n`` highest-scoring posts per UTC day of creation and community, numbered from 1.
+
+    A post counts as last observed with a score. Of equal scores the older post comes first, then
+    the smaller id. Each task keeps only its own first ``n`` of a group before the shuffle."""
+    observed = F.struct(*OBSERVATION_ORDER, "subreddit", "title", "score", "num_comments", "created_utc")
+    last = listings.where(F.col("score").isNotNull()).groupBy("id").agg(F.max(observed).alias("_last")).select("id", "_last.*")
+    dated = last.withColumn("day", F.to_date(F.timestamp_seconds("created_utc")))
+    order = Window.partitionBy("day", "subreddit").orderBy(F.desc("score"), "created_utc", "id")
+    ranked = dated.withColumn(position, F.row_number().over(order)).where(F.col(position) <= n)
+    return ranked.select("day", "subreddit", position, "id", "title", "score", "num_comments", "created_utc")

@@ -8,12 +8,13 @@ Null is a group of its own (undecodable messages land there).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedstats.operators.sizing import global_positions
+from feedstats.session import staged
 
 
 def average_score(df: DataFrame, by: Sequence[str] = ("subreddit",), score: str = "score", name: str = "average_score") -> DataFrame:
@@ -85,3 +86,25 @@ def top_groups(df: DataFrame, by: str, n: int = 10, count_name: str = "records")
     top = counts.orderBy(F.col(count_name).desc(), F.col(by).asc()).limit(n)
     w = Window.orderBy(F.col(count_name).desc(), F.col(by).asc())
     return top.select(F.row_number().over(w).alias("position"), by, count_name)
+
+
+def exact_ranks(df: DataFrame, by: str, value: str, percents: Mapping[str, int], span: int) -> DataFrame:
+    """Per group of ``by`` the number ``n`` of non-null whole numbers in ``value``, their ``average``
+    and ``max``, and for each percent the value at rank ceil(n x percent / 100), under its name.
+
+    No group is sorted as a whole, however many rows it has: equal values are counted first, then
+    ranks are looked for among spans of ``span`` values, and only within the span that has one."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(by, value).agg(F.count(F.lit(1)).alias("n"))
+    counts = staged(counts.withColumn("span", F.floor(F.col(value) / span)), "value-counts")
+    total = F.sum(F.col(value).cast("decimal(38,0)") * F.col("n")).cast("double")
+    whole = counts.groupBy(by).agg(F.sum("n").alias("n"), total.alias("total"), F.max(value).alias("max"))
+    ordered = Window.partitionBy(by).orderBy("span").rowsBetween(Window.unboundedPreceding, 0)
+    spans = counts.groupBy(by, "span").agg(F.sum("n").alias("held")).withColumn("reached", F.sum("held").over(ordered))
+    wanted = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(percent).alias("percent")) for name, percent in percents.items()])
+    ranks = whole.select(by, "n", F.inline(wanted)).select(by, "name", F.ceil(F.col("n") * F.col("percent") / 100).alias("rank"))
+    place = F.col("rank").between(F.col("reached") - F.col("held") + 1, F.col("reached"))
+    within = spans.join(ranks, by).where(place).select(by, "span", "name", (F.col("rank") - F.col("reached") + F.col("held")).alias("rank"))
+    ordered = Window.partitionBy(by, "name").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    found = counts.join(within, [by, "span"]).withColumn("reached", F.sum("n").over(ordered)).where("reached >= rank")
+    found = found.groupBy(by).agg(*[F.min(F.when(F.col("name") == name, F.col(value))).alias(name) for name in percents])
+    return whole.withColumn("average", F.col("total") / F.col("n")).drop("total").join(found, by)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats.functions.payloads import decode_columns
-from feedstats.operators import checks, stats, windows
+from feedstats.operators import checks, offsets, stats, windows
 from feedstats.schemas import POST6
 from feedstats.tables import read_table
 
@@ -117,6 +117,40 @@ WHERE p.copies > 1 OR t.n > 1 OR v.n > 1
 """
 
 
+def archive_record_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records lost, archived more than once, put in the wrong archive or no longer on the bus."""
+    log = read_table(spark, base_dir, "archive_log").select(*offsets.RECORD, "archive")
+    return offsets.record_audit(_records(spark, base_dir).select(*offsets.RECORD), log)
+
+
+ARCHIVE_RECORD_AUDIT_SQL = """
+WITH b AS (SELECT topic, "partition", "offset", true AS on_bus FROM topic_records WHERE regexp_full_match(topic, 'feed\\.posts\\.\\d{2}')),
+l AS (SELECT topic, "partition", "offset", count(*) FILTER (archive = 'posts_archive_' || right(topic, 2)) AS copies,
+             count(*) FILTER (archive <> 'posts_archive_' || right(topic, 2)) AS misplaced
+      FROM archive_log WHERE regexp_full_match(topic, 'feed\\.posts\\.\\d{2}') GROUP BY ALL),
+m AS (SELECT topic, "partition", max("offset") AS reached FROM archive_log GROUP BY ALL)
+SELECT topic, "partition", "offset", coalesce(on_bus, false) AS on_bus, coalesce(copies, 0) AS copies, coalesce(misplaced, 0) AS misplaced
+FROM b FULL JOIN l USING (topic, "partition", "offset") JOIN m USING (topic, "partition")
+WHERE "offset" <= reached AND (on_bus IS NULL OR coalesce(copies, 0) <> 1 OR coalesce(misplaced, 0) > 0)
+"""
+
+
+def topic_consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far archiving lags behind the bus, per topic partition."""
+    records = _records(spark, base_dir).select(*offsets.RECORD, "timestamp")
+    return offsets.consumer_lag(records, read_table(spark, base_dir, "archive_log").select(*offsets.RECORD))
+
+
+TOPIC_CONSUMER_LAG_SQL = """
+WITH m AS (SELECT topic, "partition", max("offset") AS archived_offset FROM archive_log GROUP BY ALL),
+b AS (SELECT topic, "partition", max("offset") AS last_offset FROM topic_records GROUP BY ALL),
+w AS (SELECT topic, "partition", count(*) AS waiting, min("timestamp") AS oldest_waiting
+      FROM topic_records LEFT JOIN m USING (topic, "partition") WHERE "offset" > coalesce(archived_offset, -1) GROUP BY ALL)
+SELECT topic, "partition", last_offset, archived_offset, coalesce(waiting, 0) AS waiting, oldest_waiting
+FROM b FULL JOIN m USING (topic, "partition") LEFT JOIN w USING (topic, "partition")
+"""
+
+
 # Reference SQL (DuckDB) for the record decoding rules. In a payload that is not valid
 # UTF-8, every byte from 0x80 up is read as U+FFFD.
 DECODED_RECORDS_CTE = """

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedstats.operators import history, stats
+from feedstats.operators import history, offsets, stats
+from feedstats.plans.bus import DECODED_RECORDS_CTE, decoded_records
 from feedstats.schemas import HISTORY_COLUMNS
+from feedstats.session import staged
 from feedstats.tables import read_table
 
 
@@ -90,3 +92,50 @@ SELECT f.stream_id, f.subreddit, f.batch_id AS first_batch_id, l.batch_id AS las
 FROM (SELECT * FROM ranked WHERE rf = 1) f
 JOIN (SELECT * FROM ranked WHERE rl = 1) l ON f.stream_id = l.stream_id AND f.subreddit IS NOT DISTINCT FROM l.subreddit
 """
+
+
+RANGE_COLUMNS = ["stream_id", "batch_id", *offsets.PARTITION, "start_offset", "end_offset"]
+
+
+def rebuild_snapshot_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every run's history of running means, rebuilt from the bus and the offsets that the run
+    read, and written as a table."""
+    ranges = read_table(spark, base_dir, "batch_offsets").select(*RANGE_COLUMNS)
+    decoded = decoded_records(read_table(spark, base_dir, "topic_records")).select(*offsets.RECORD, "subreddit", "score")
+    return staged(history.rebuilt_means(offsets.first_reads(ranges, decoded), ranges), "rebuilt-history")
+
+
+# Each record that a run read, with the first batch that did.
+FIRST_READS_CTE = """
+reads AS (SELECT o.stream_id, r.topic, r."partition", r."offset", min(o.batch_id) AS batch_id
+          FROM topic_records r JOIN batch_offsets o
+            ON r.topic = o.topic AND r."partition" = o."partition" AND r."offset" >= o.start_offset AND r."offset" < o.end_offset
+          GROUP BY ALL)
+"""
+
+REBUILD_SNAPSHOT_HISTORY_SQL = "WITH " + DECODED_RECORDS_CTE + ", " + FIRST_READS_CTE + """
+, b AS (SELECT DISTINCT stream_id, batch_id FROM batch_offsets)
+SELECT b.stream_id, b.batch_id, d.subreddit, avg(d.score) AS average_score
+FROM b JOIN reads r ON r.stream_id = b.stream_id AND r.batch_id <= b.batch_id
+JOIN decoded_records d ON d.topic = r.topic AND d."partition" = r."partition" AND d."offset" = r."offset"
+GROUP BY ALL
+"""
+
+
+def snapshot_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run, the time from a record's arrival on the bus to the first snapshot with it."""
+    ranges = read_table(spark, base_dir, "batch_offsets").select(*RANGE_COLUMNS)
+    records = read_table(spark, base_dir, "topic_records").select(*offsets.RECORD, "timestamp")
+    return history.snapshot_latency(offsets.first_reads(ranges, records), _history(spark, base_dir))
+
+
+SNAPSHOT_LATENCY_SQL = "WITH " + FIRST_READS_CTE + """
+, s AS (SELECT stream_id, batch_id, min(snapshot_at) AS snapshot_at FROM score_history GROUP BY ALL),
+l AS (SELECT r.stream_id, epoch_us(arg_min(s.snapshot_at, s.batch_id)) - epoch_us(any_value(t."timestamp")) AS us
+      FROM reads r JOIN s ON s.stream_id = r.stream_id AND s.batch_id >= r.batch_id
+      JOIN topic_records t ON t.topic = r.topic AND t."partition" = r."partition" AND t."offset" = r."offset"
+      GROUP BY r.stream_id, r.topic, r."partition", r."offset")
+SELECT stream_id, count(*) AS records, avg(us) / 1e6 AS average_seconds,
+       quantile_disc(us, 0.5) / 1e6 AS median_seconds, quantile_disc(us, 0.95) / 1e6 AS p95_seconds, max(us) / 1e6 AS max_seconds
+FROM l GROUP BY stream_id
+"""

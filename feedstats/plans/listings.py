@@ -193,3 +193,20 @@ COMMUNITY_POLL_YIELD_SQL = (
     "SELECT subreddit, count(*) AS pages, sum(listed) AS listed, sum(new_posts) AS new_posts, "
     "avg(new_posts) AS new_per_page FROM pages GROUP BY subreddit"
 )
+
+
+def daily_top_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily digest: the ten highest-scoring posts of each community, by day of creation."""
+    return posts.daily_top(read_table(spark, base_dir, "listings").select(*LISTING_COLUMNS))
+
+
+DAILY_TOP_POSTS_SQL = """
+WITH last AS (
+  SELECT * FROM listings WHERE score IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY polled_at DESC, run_id DESC, poll DESC) = 1)
+SELECT CAST(to_timestamp(created_utc) AT TIME ZONE 'UTC' AS DATE) AS day, subreddit,
+       row_number() OVER (PARTITION BY CAST(to_timestamp(created_utc) AT TIME ZONE 'UTC' AS DATE), subreddit
+                          ORDER BY score DESC, created_utc, id) AS position,
+       id, title, score, num_comments, created_utc
+FROM last QUALIFY position <= 10
+"""

@@ -5,7 +5,8 @@ import math
 
 import duckdb
 
-TABLES = ["listings", "topic_records", "feed_lines", "archived_posts", "score_history", "routes", "seen_ids", "events"]
+TABLES = ["listings", "topic_records", "feed_lines", "archived_posts", "score_history", "routes", "seen_ids", "events",
+          "archive_log", "batch_offsets"]
 
 
 def plain(value):

@@ -54,6 +54,11 @@ CASES = {
     "reconcile_count_by_subreddit": (streams.reconcile_count_by_subreddit, bus.RECONCILE_COUNT_BY_SUBREDDIT_SQL),
     "community_poll_yield": (listings.community_poll_yield, listings.COMMUNITY_POLL_YIELD_SQL),
     "reconcile_line_stats": (streams.reconcile_line_stats, lines.RECONCILE_LINE_STATS_SQL),
+    "archive_record_audit": (bus.archive_record_audit, bus.ARCHIVE_RECORD_AUDIT_SQL),
+    "topic_consumer_lag": (bus.topic_consumer_lag, bus.TOPIC_CONSUMER_LAG_SQL),
+    "daily_top_posts": (listings.daily_top_posts, listings.DAILY_TOP_POSTS_SQL),
+    "rebuild_snapshot_history": (history.rebuild_snapshot_history, history.REBUILD_SNAPSHOT_HISTORY_SQL),
+    "snapshot_latency": (history.snapshot_latency, history.SNAPSHOT_LATENCY_SQL),
     "snapshot_mean_drift": (history.snapshot_mean_drift, history.SNAPSHOT_MEAN_DRIFT_SQL),
 }
 
