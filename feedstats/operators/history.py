@@ -116,6 +116,20 @@ def reconcile_counts(stream: DataFrame, batch: DataFrame, key: str, value: str)
     )
 
 
+def compare_means(stream: DataFrame, archive: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Per community, a stream's running mean beside count and mean of the archived rows, and
+    whether the means are the same."""
+    stored = archive.groupBy("subreddit").agg(F.count(F.lit(1)).alias("archived"), F.avg("score").alias("batch_average"))
+    running = stream.select(F.col("subreddit").alias("_key"), F.col("average_score").alias("stream_average"), F.lit(True).alias("_in_stream"))
+    joined = running.join(stored, F.col("_key").eqNullSafe(F.col("subreddit")), "full_outer")
+    means = F.col("stream_average"), F.col("batch_average")
+    near = F.abs(means[0] - means[1]) <= F.lit(tolerance) * F.greatest(F.lit(1.0), F.abs(means[1]))
+    same = F.coalesce((means[0].isNull() & means[1].isNull()) | near, F.lit(False))
+    return joined.select(
+        F.when(F.col("_in_stream"), F.col("_key")).otherwise(F.col("subreddit")).alias("subreddit"), F.coalesce("archived", F.lit(0)).alias("archived"),
+        *means, F.when(same, "same").otherwise("differ").alias("status"))
+
+
 def mean_drift(history: DataFrame) -> DataFrame:
     """Per run and community: the running mean at its first and last snapshot and the
     change between them. The first and last rows come from a partial aggregation over

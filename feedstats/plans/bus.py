@@ -218,3 +218,11 @@ FROM t WHERE producer_time IS NOT NULL AND abs(epoch_us(producer_time) - epoch_u
 RECONCILE_COUNT_BY_SUBREDDIT_SQL = "WITH " + DECODED_RECORDS_CTE + """
 SELECT subreddit, count(*) AS stream_count, count(*) AS batch_count, 'same' AS status FROM decoded_records GROUP BY subreddit
 """
+
+BACKFILL_ARCHIVE_SQL = "WITH " + DECODED_RECORDS_CTE + """
+SELECT 'posts_archive_' || right(topic, 2) AS archive, topic, "partition", "offset", text, subreddit, score, num_comments, created_utc, "timestamp"
+FROM decoded_records d
+WHERE regexp_full_match(topic, 'feed\\.posts\\.\\d{2}') AND NOT EXISTS (
+  SELECT 1 FROM archive_log l WHERE l.topic = d.topic AND l."partition" = d."partition" AND l."offset" = d."offset"
+                                AND l.archive = 'posts_archive_' || right(d.topic, 2))
+"""

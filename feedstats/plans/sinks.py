@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedstats.operators import posts
 from feedstats.plans.bus import malformed_message_quarantine_rows
 from feedstats.plans.lines import malformed_line_quarantine_rows
-from feedstats.schemas import LISTING_COLUMNS
+from feedstats.schemas import LISTING_COLUMNS, MESSAGE
 from feedstats.session import work_dir
 from feedstats.sources.ledgered import LedgeredTable, VersionedTable
 from feedstats.tables import read_table
@@ -25,15 +25,16 @@ def publish_run(listings: DataFrame, seen: DataFrame, routes: DataFrame, topic_s
     New are posts that neither ``seen`` nor an earlier run over the same sinks has. Both
     writes are recorded under ``run_id``; re-running an interrupted run with the same id
     skips what was finished. The ids marked as seen are those of the messages that were
-    written, whatever pages have landed since."""
+    written, whatever pages have landed since. An ``Outbox`` as topic sink also sends the
+    messages to the bus."""
     if not topic_sink.committed(run_id, 0):
         known = seen.select("id")
-        topic_sink.declare(posts.publish_messages(listings, known, routes, per_poll).select(*MESSAGE_COLUMNS, "polled_at").schema)
+        topic_sink.declare(MESSAGE)
         seen_additions.declare(seen.select("id", F.lit(None).cast("timestamp").alias("seen_at")).schema)
         known = known.unionByName(topic_sink.read().select("id")).unionByName(seen_additions.read().select("id"))
         messages = posts.publish_messages(listings, known, routes, per_poll)
         topic_sink.write_batch(messages.select(*MESSAGE_COLUMNS, "polled_at"), run_id, 0)
-    written = topic_sink.read(with_tags=True).filter(F.col("_stream_id") == run_id)
+    written = topic_sink.read(stream_id=run_id, batch_id=0)
     seen_additions.write_batch(written.select("id", F.col("polled_at").alias("seen_at")).distinct(), run_id, 0)
     return written.select(*MESSAGE_COLUMNS)
 

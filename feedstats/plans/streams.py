@@ -22,13 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats.operators import history, windows
+from feedstats.plans import sinks
+from feedstats.schemas import LISTING_COLUMNS
 from feedstats.session import work_dir
 from feedstats.sources.ledgered import LedgeredTable
+from feedstats.sources.outbox import Outbox
+from feedstats.sources.transports import TopicSink, TopicSource, read_topics
+from feedstats.streaming import backfill
 from feedstats.streaming import lines as line_jobs
 from feedstats.streaming import listings as listing_jobs
 from feedstats.streaming import topics as topic_jobs
 from feedstats.streaming.runner import await_queries
-from feedstats.tables import read_table, stream_table
+from feedstats.tables import read_table, stream_table, topic_source
 
 FILES_PER_TRIGGER = 1000
 
@@ -194,3 +199,39 @@ def reconcile_line_stats(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("post_count"), F.max("score").alias("max_score")
     )
     return history.reconcile_group_stats(stream_side, batch_side, "subreddit")
+
+
+def run_feed(spark: SparkSession, topics: TopicSource, work: str) -> tuple[LedgeredTable, DataFrame]:
+    """Archive the ``topics`` and keep the running mean of their scores, with two streams at the same
+    time. Returns the archives and the last snapshot. Both streams keep their checkpoints and
+    tables under ``work``, so that the next run goes on where this one stopped."""
+    archives = LedgeredTable(spark, posixpath.join(work, "archives"))
+    means = LedgeredTable(spark, posixpath.join(work, "score_history"))
+    archiving = topic_jobs.start_archiving(
+        read_topics(spark, topics, streaming=True), archives, posixpath.join(work, "_checkpoint_archives"), "archive", wait=False)
+    averaging, run = topic_jobs.start_snapshots(
+        read_topics(spark, topics, streaming=True), means, posixpath.join(work, "_checkpoint_means"), "means", wait=False)
+    await_queries([archiving, averaging])
+    return archives, topic_jobs.final_snapshot(means, run)
+
+
+def live_feed_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole feed: new posts published to their topics, which one stream archives and another
+    averages; per community, the running mean beside that of the archives."""
+    root = work_dir(spark, "live_feed")
+    topics = TopicSink(path=posixpath.join(root, "topics"))
+    sinks.publish_run(
+        read_table(spark, base_dir, "listings").select(*LISTING_COLUMNS), read_table(spark, base_dir, "seen_ids"),
+        read_table(spark, base_dir, "routes"), Outbox(spark, posixpath.join(root, "outbox"), topics),
+        LedgeredTable(spark, posixpath.join(root, "seen_additions")), run_id="publish")
+    archives, means = run_feed(spark, TopicSource(path=topics.path, max_files_per_trigger=FILES_PER_TRIGGER), root)
+    return history.compare_means(means, archives.read())
+
+
+def backfill_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive exactly the bus records that the archive log lacks."""
+    root, checkpoint = _dirs(spark, "backfill_archive")
+    archives, log = (LedgeredTable(spark, posixpath.join(root, name)) for name in ("archives", "archive_log"))
+    source = topic_source(base_dir, max_files_per_trigger=FILES_PER_TRIGGER)
+    backfill.start_backfill(spark, source, read_table(spark, base_dir, "archive_log"), archives, log, checkpoint)
+    return archives.read()

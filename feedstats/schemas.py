@@ -58,3 +58,23 @@ FEED_LINE = T.StructType(
         T.StructField("value", T.StringType()),
     ]
 )
+
+# Which bus record each archived row came from.
+ARCHIVE_LOG = T.StructType(
+    [
+        *TOPIC_RECORD.fields[:3],
+        T.StructField("archive", T.StringType()),
+        T.StructField("archived_at", T.TimestampType()),
+    ]
+)
+
+# A published post: its topic, its fields, its payload and the poll it came from.
+MESSAGE = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("id", T.StringType()),
+        *POST6.fields,
+        T.StructField("value", T.BinaryType()),
+        T.StructField("polled_at", T.TimestampType()),
+    ]
+)

@@ -31,6 +31,11 @@ LEDGER_SCHEMA = T.StructType(
 TAGS = ["_stream_id", "_batch_id", "_attempt"]
 
 
+def _first_attempts(ledger: DataFrame) -> DataFrame:
+    """The attempt of each batch that readers see."""
+    return ledger.groupBy("stream_id", "batch_id").agg(F.min_by("attempt", "committed_at").alias("attempt"))
+
+
 class LedgeredTable:
     """A Parquet table at ``path`` whose batches become visible once, atomically.
 
@@ -111,8 +116,12 @@ class LedgeredTable:
         self._last[stream_id] = max(int(batch_id), self._last_batch(stream_id))
         return True
 
-    def read(self, schema: T.StructType | None = None, with_tags: bool = False) -> DataFrame:
-        """The rows of every recorded batch, each batch once (its first recorded attempt)."""
+    def read(self, schema: T.StructType | None = None, with_tags: bool = False, stream_id: str | None = None,
+             batch_id: int | None = None) -> DataFrame:
+        """The rows of every recorded batch, each batch once (its first recorded attempt).
+
+        ``stream_id`` asks for the batches of one stream, ``batch_id`` for one of these. Then only
+        files of that stream or batch are listed and scanned, however many others there are."""
         schema = schema or self.schema
         ledger = self._ledger()
         reader = self.spark.read.option("recursiveFileLookup", "true")
@@ -122,18 +131,31 @@ class LedgeredTable:
                 + [T.StructField("_stream_id", T.StringType()), T.StructField("_batch_id", T.LongType()), T.StructField("_attempt", T.StringType())]
             )
             reader = reader.schema(full)
-        if ledger is None:
+        folder, attempts = self.data_path, None if ledger is None else _first_attempts(ledger)
+        if stream_id is not None and attempts is not None:
+            attempts = attempts.where(F.col("stream_id") == stream_id)
+            if batch_id is not None:
+                attempts = attempts.where(F.col("batch_id") == int(batch_id))
+            first = attempts.first()
+            folder = posixpath.join(folder, stream_id, *([] if batch_id is None or first is None else [str(int(batch_id)), first["attempt"]]))
+            attempts = None if first is None else attempts
+        if attempts is None:
             if schema is None:
-                raise ValueError(f"no batch has been recorded in {self.path}")
+                raise ValueError(f"no such batch has been recorded in {self.path}")
             empty = self.spark.createDataFrame([], full)
             return empty if with_tags else empty.drop(*TAGS)
-        data = reader.parquet(self.data_path)
-        data = data.drop(*[c for c in data.columns if c.startswith("_part_")])
-        first = ledger.groupBy("stream_id", "batch_id").agg(F.min_by("attempt", "committed_at").alias("attempt"))
-        visible = first.select(F.col("stream_id").alias("_stream_id"), F.col("batch_id").alias("_batch_id"), F.col("attempt").alias("_attempt"))
-        out = data.join(visible, TAGS, "left_semi")
+        data = reader.parquet(folder)
+        out = data.drop(*[c for c in data.columns if c.startswith("_part_")])
+        if batch_id is None or stream_id is None:
+            visible = attempts.select(F.col("stream_id").alias("_stream_id"), F.col("batch_id").alias("_batch_id"), F.col("attempt").alias("_attempt"))
+            out = out.join(visible, TAGS, "left_semi")
         return out if with_tags else out.drop(*TAGS)
 
+    def last_batch(self, stream_id: str) -> int | None:
+        """The highest batch id recorded for ``stream_id``."""
+        last = self._last_batch(stream_id)
+        return None if last < 0 else last
+
     def batches(self) -> DataFrame:
         """The recorded batches: one ledger row per (stream id, batch id)."""
         ledger = self._ledger()
@@ -166,7 +188,4 @@ class VersionedTable:
     def read(self, schema: T.StructType | None = None) -> DataFrame:
         """The rows of the current version."""
         version = self.current_version()
-        rows = self.table.read(schema=schema, with_tags=True)
-        if version is None:
-            return rows.limit(0).drop(*TAGS)
-        return rows.filter((F.col("_stream_id") == self.name) & (F.col("_batch_id") == version)).drop(*TAGS)
+        return self.table.read(schema=schema, stream_id=self.name, batch_id=-1 if version is None else version)

@@ -9,6 +9,7 @@ downstream operator is shared.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -27,13 +28,33 @@ class TopicSource:
 
     ``format`` is ``"kafka"`` (``options`` holds ``kafka.bootstrap.servers`` and the
     like) or ``"parquet"`` (``path`` is a folder or file of records). Reading
-    covers all offsets unless ``options`` has ``startingOffsets`` or ``endingOffsets``."""
+    covers all offsets unless ``options`` has ``startingOffsets`` or ``endingOffsets``.
+    ``starts`` gives each partition, named by topic and number, the offset to start at. For
+    Kafka it must name every partition of the topics read; otherwise those left out are
+    read from their beginning."""
 
     format: str = "parquet"
     path: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
     glob: str | None = None
     max_files_per_trigger: int | None = None
+    starts: Mapping[tuple[str, int], int] = field(default_factory=dict)
+
+    def starting_offsets(self) -> str:
+        """``starts`` as Kafka's option of that name."""
+        found: dict[str, dict[str, int]] = {}
+        for (topic, partition), offset in self.starts.items():
+            found.setdefault(topic, {})[str(partition)] = offset
+        return json.dumps(found)
+
+
+def _from_starts(records: DataFrame, source: TopicSource) -> DataFrame:
+    """Leave out records below the start of their partition."""
+    starts = [(topic, partition, offset) for (topic, partition), offset in source.starts.items()]
+    starts = records.sparkSession.createDataFrame(starts, "topic string, partition int, _start long")
+    # One row for each partition of the bus.
+    joined = records.join(F.broadcast(starts), ["topic", "partition"], "left")
+    return joined.where(F.col("offset") >= F.coalesce("_start", F.lit(0))).select(*RECORD_COLUMNS)
 
 
 def read_topics(spark: SparkSession, source: TopicSource, topics: Sequence[str] | None = None, streaming: bool = False) -> DataFrame:
@@ -41,7 +62,7 @@ def read_topics(spark: SparkSession, source: TopicSource, topics: Sequence[str]
     configure(spark)
     if source.format == "kafka":
         reader = spark.readStream if streaming else spark.read
-        reader = reader.format("kafka").option("startingOffsets", "earliest")
+        reader = reader.format("kafka").option("startingOffsets", source.starting_offsets() if source.starts else "earliest")
         if not streaming:
             reader = reader.option("endingOffsets", "latest")
         reader = reader.options(**source.options)
@@ -63,8 +84,10 @@ def read_topics(spark: SparkSession, source: TopicSource, topics: Sequence[str]
             reader = spark.read
             if source.glob:
                 reader = reader.option("pathGlobFilter", source.glob)
-            df = reader.parquet(source.path)
+            df = reader.schema(TOPIC_RECORD).parquet(source.path)
         df = df.select(*RECORD_COLUMNS)
+        if source.starts:
+            df = _from_starts(df, source)
     if topics:
         df = df.filter(F.col("topic").isin(list(topics)))
     return df
@@ -106,12 +129,13 @@ def message_columns(df: DataFrame) -> DataFrame:
 
 
 def publish(df: DataFrame, sink: TopicSink, mode: str = "append") -> None:
-    """Write each row as one message on its ``topic`` (batch)."""
+    """Write each row as one message on its ``topic`` (batch). Messages in a Parquet sink have a
+    bus time, but no partition or offset; ``read_topics`` reads them from its path."""
     out = message_columns(df)
     if sink.format == "kafka":
         out.write.format("kafka").options(**sink.options).save()
     else:
-        out.write.mode(mode).partitionBy("topic").parquet(sink.path)
+        out.withColumn("timestamp", F.current_timestamp()).write.mode(mode).partitionBy("topic").parquet(sink.path)
 
 
 def read_published(spark: SparkSession, sink: TopicSink) -> DataFrame:

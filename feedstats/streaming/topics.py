@@ -98,7 +98,5 @@ def start_snapshots(
 
 def final_snapshot(history: LedgeredTable, stream_id: str, metric: str = "average_score") -> DataFrame:
     """The last snapshot of one stream run."""
-    rows = history.read().filter(F.col("stream_id") == stream_id)
-    last = rows.groupBy("stream_id").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(last, ["stream_id", "batch_id"], "left_semi").select("subreddit", metric)
-
+    last = history.last_batch(stream_id)
+    return history.read(stream_id=stream_id, batch_id=-1 if last is None else last).select("subreddit", metric)

@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 from feedstats.session import configure
+from feedstats.sources.transports import TopicSource
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -29,6 +30,14 @@ def _local_file(path: str) -> bool:
     return os.path.isfile(parsed.path if parsed.scheme else path)
 
 
+def topic_source(base_dir: str, name: str = "topic_records", max_files_per_trigger: int | None = None) -> TopicSource:
+    """A table of bus records as source of topics, in batch or streaming."""
+    path = table_path(base_dir, name)
+    if _local_file(path):
+        return TopicSource(path=base_dir, glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger)
+    return TopicSource(path=path, max_files_per_trigger=max_files_per_trigger)
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of the same table, every file present read once from the start and
     later files as they land. A table is normally a directory of part files, which is

@@ -59,6 +59,7 @@ CASES = {
     "daily_top_posts": (listings.daily_top_posts, listings.DAILY_TOP_POSTS_SQL),
     "rebuild_snapshot_history": (history.rebuild_snapshot_history, history.REBUILD_SNAPSHOT_HISTORY_SQL),
     "snapshot_latency": (history.snapshot_latency, history.SNAPSHOT_LATENCY_SQL),
+    "backfill_archive": (streams.backfill_archive, bus.BACKFILL_ARCHIVE_SQL),
     "snapshot_mean_drift": (history.snapshot_mean_drift, history.SNAPSHOT_MEAN_DRIFT_SQL),
 }
 
