@@ -76,7 +76,7 @@ def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     encoded = sentencepiece_codec.encode_documents(docs, piece_model())
     decoded = sentencepiece_codec.decode_documents(encoded, piece_model())
     restored = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), restored.alias("restored"))
+    return decoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), restored.alias("restored"), "differs")
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

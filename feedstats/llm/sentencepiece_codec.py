@@ -2,8 +2,8 @@
 
 The model file's protobuf message is read here, and its normaliser and segmentation (byte
 pairs or unigram scores, with byte fallback) are rebuilt as a tokenizers model. Texts are
-encoded in batches; very long ones are cut where no piece can reach across. All results
-are verified against SentencePiece's own."""
+cut into units that no piece reaches across, and each distinct unit is encoded once per worker
+and verified against SentencePiece."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ import struct
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,10 @@ UNIGRAM, BPE = 1, 2
 KEEP_TEXT = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 # Texts encoded or decoded together.
 BATCH = 200
-# Characters from which a text is cut, at the next space mark.
-PART_CHARS = 100_000
+# Units encoded together, units that a worker remembers, and characters of the longest of them.
+UNITS = 2000
+KNOWN_UNITS = 600_000
+LONG_UNIT = 64
 
 
 def fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -115,39 +117,77 @@ class Model:
 
 
 def part_pattern(pieces: Sequence[str]) -> re.Pattern:
-    """Parts of a normalised text, each up to a space mark that follows another character. If
-    some piece holds such a mark, a text is one part."""
+    """Units of a normalised text, each a run of space marks and the characters after it. If some
+    piece holds a mark after another character, a text is one unit."""
     if any(MARK in piece.lstrip(MARK) for piece in pieces):
         return re.compile("(?s).+")
-    return re.compile(f"(?s).{{{PART_CHARS}}}{MARK}*[^{MARK}]*|.+")
+    return re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 
 class Encoder:
-    """Encodes texts as SentencePiece does. ``differences`` counts the parts on which the
-    rebuilt model disagreed with it; SentencePiece's ids are taken for these."""
+    """Encodes texts with the rebuilt model, each distinct unit once, and verifies it there against
+    SentencePiece; the normaliser is verified on every text. ``differences`` counts what
+    differed, and ``verified`` the characters compared."""
 
     def __init__(self, data: bytes):
         model = Model.parse(data)
         self.normalizer, self.tokenizer = model.normalizer(), model.tokenizer()
-        self.own = sentencepiece.SentencePieceProcessor(model_proto=data + KEEP_TEXT)
+        self.own = sentencepiece.SentencePieceProcessor(model_proto=data)
+        self.own_pieces = sentencepiece.SentencePieceProcessor(model_proto=data + KEEP_TEXT)
+        self.lengths = np.array([1 if kind == BYTE else len(piece.encode()) for piece, _, kind in model.pieces])
         self.cut = part_pattern([piece for piece, _, kind in model.pieces if kind in (NORMAL, USER_DEFINED)]).findall
+        self.together = UNITS if self.cut("a" + MARK) == ["a", MARK] else 1
         self.differences = self.verified = 0
-
-    def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
-        """Ids of each text; none for a null or empty one."""
-        cut = [self.cut(self.normalizer(text or "")) for text in texts]
-        found = iter(self.encode_parts([part for parts in cut for part in parts]))
-        return [np.concatenate([np.empty(0, np.int32), *islice(found, len(parts))]) for parts in cut]
-
-    def encode_parts(self, parts: list[str]) -> list[np.ndarray]:
-        """Encode on as many threads as the task has, and verify every part."""
-        found = [np.array(rebuilt.ids, np.int32) for rebuilt in self.tokenizer.encode_batch_fast(parts)]
-        for k, part in enumerate(parts):
-            own = np.array(self.own.encode(part), np.int32)
-            self.differences += not np.array_equal(found[k], own)
-            self.verified += len(part)
-            found[k] = own
-        return found
+        self.known: dict[str, bytes] = {}
+        self.differing: set[str] = set()
+
+    def encode(self, texts: Sequence[str | None]) -> tuple[list[np.ndarray], list[bool]]:
+        """Ids of each text, none for a null or empty one, and whether SentencePiece differs."""
+        normal = [self.normalizer(text or "") for text in texts]
+        wrong = [found != self.own.normalize(text or "") for found, text in zip(normal, texts)]
+        self.differences += sum(wrong)
+        cut = [self.cut(text) for text in normal]
+        new = list(set().union(*cut).difference(self.known))
+        self.learn(new)
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, units)), np.int32) for units in cut]
+        if self.differing:
+            wrong = [known or not self.differing.isdisjoint(units) for known, units in zip(wrong, cut)]
+        if len(self.known) > KNOWN_UNITS:
+            # Frequent units are met early.
+            self.known = dict(islice(self.known.items(), KNOWN_UNITS // 2))
+        for unit in new:
+            if len(unit) > LONG_UNIT:
+                self.known.pop(unit, None)
+        return ids, wrong
+
+    def learn(self, units: list[str]) -> None:
+        """Encode units with the rebuilt model on as many threads as the task has, joined to texts of
+        many units, and compare the ids of each text."""
+        parts = [units[k:k + self.together] for k in range(0, len(units), self.together)]
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast(["".join(part) for part in parts])):
+            self.keep(part, np.array(found.ids, np.int32))
+
+    def keep(self, units: list[str], ids: np.ndarray) -> None:
+        """Deal ``ids`` out to ``units``. Where they differ from SentencePiece's, or a token reaches
+        across units, these are encoded again in halves, down to single ones."""
+        text = "".join(units)
+        own = np.array(self.own_pieces.encode(text), np.int32)
+        ends = np.cumsum(self.lengths[ids])
+        bounds = np.cumsum([len(unit.encode()) for unit in units])
+        last = np.minimum(np.searchsorted(ends, bounds), len(ends) - 1)
+        same = np.array_equal(ids, own)
+        if len(units) > 1 and not (same and (ends[last] == bounds).all()):
+            for half in (units[:len(units) // 2], units[len(units) // 2:]):
+                self.keep(half, np.array(self.tokenizer.encode("".join(half)).ids, np.int32))
+            return
+        self.verified += len(text)
+        if not same:
+            self.differences += 1
+            self.differing.add(units[0])
+        raw, edges = ids.tobytes(), [0, *((last + 1) * ids.itemsize).tolist()]
+        if len(units) == 1:
+            edges[-1] = len(raw)
+        self.known.update(zip(units, (raw[a:b] for a, b in pairwise(edges))))
 
 
 @lru_cache(maxsize=1)
@@ -176,13 +216,14 @@ class Decoder:
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
-def encode_documents(docs: DataFrame, model: str, text: str = "text", ids: str = "token_ids", threads: int = 1) -> DataFrame:
-    """``docs`` with the piece ids of each whole text in column ``ids``, which is replaced if
-    it exists. ``model`` is the path of a SentencePiece model on the machine that calls
+def encode_documents(docs: DataFrame, model: str, text: str = "text", ids: str = "token_ids", threads: int = 1, differs: str = "differs") -> DataFrame:
+    """``docs`` with the piece ids of each whole text in column ``ids`` and, in ``differs``, whether
+    SentencePiece itself normalises or encodes it in another way. Columns of these names are
+    replaced. ``model`` is the path of a SentencePiece model on the machine that calls
     this. Null and empty texts have no ids."""
     with open(model, "rb") as file:
         data = file.read()
-    kept = [c for c in docs.columns if c != ids]
+    kept = [c for c in docs.columns if c not in (ids, differs)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(threads))
@@ -190,12 +231,12 @@ def encode_documents(docs: DataFrame, model: str, text: str = "text", ids: str =
         for whole in batches:
             for start in range(0, len(whole), BATCH):
                 batch = whole.slice(start, BATCH)
-                found = encoder.encode(batch.column(text).to_pylist())
+                found, wrong = encoder.encode(batch.column(text).to_pylist())
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
-                yield pa.RecordBatch.from_pydict({**{c: batch.column(c) for c in kept}, ids: lists})
+                yield pa.RecordBatch.from_pydict({**{c: batch.column(c) for c in kept}, ids: lists, differs: pa.array(wrong, pa.bool_())})
 
-    return docs.mapInArrow(run, docs.select(*kept).withColumn(ids, F.array().cast("array<int>")).schema)
+    return docs.mapInArrow(run, docs.select(*kept).withColumn(ids, F.array().cast("array<int>")).withColumn(differs, F.lit(False)).schema)
 
 
 def decode_documents(docs: DataFrame, model: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:

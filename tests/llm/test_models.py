@@ -95,25 +95,34 @@ def test_pieces_are_those_of_sentencepiece(spark, model):
     assert sentencepiece_codec.encode_documents(docs.limit(0), model).count() == 0
 
 
-def test_rebuilt_model_agrees(model):
+def test_rebuilt_model_agrees(model, monkeypatch):
+    """Also when few units are remembered."""
     with open(model, "rb") as file:
-        encoder = sentencepiece_codec.Encoder(file.read())
-    encoder.encode(TEXTS)
-    assert encoder.differences == 0 and encoder.verified > 0
-    # Long texts are cut before a space mark, never within a run of them.
-    long = "▁" * sentencepiece_codec.PART_CHARS + "▁▁one,▁▁▁two"
-    assert encoder.cut(long) == [long[:-6], long[-6:]]
-
-
-def test_late_differences_are_found(model):
+        data = file.read()
+    own = sentencepiece.SentencePieceProcessor(model_file=model)
+    for known in (600_000, 4):
+        monkeypatch.setattr(sentencepiece_codec, "KNOWN_UNITS", known)
+        encoder = sentencepiece_codec.Encoder(data)
+        for _ in range(2):
+            ids, differs = encoder.encode(TEXTS)
+            assert [found.tolist() for found in ids] == [own.encode(text or "") for text in TEXTS] and not any(differs)
+        assert encoder.differences == 0 and encoder.verified > 0
+    # Texts are cut before a space mark, never within a run of them.
+    assert encoder.cut("▁▁one,▁▁▁two▁") == ["▁▁one,", "▁▁▁two", "▁"]
+
+
+def test_differences_are_reported(model):
     with open(model, "rb") as file:
         encoder = sentencepiece_codec.Encoder(file.read())
-    encoder.encode(["word " * 120_000])
-    assert encoder.differences == 0
+    assert encoder.encode(["word " * 120_000])[1] == [False] and encoder.differences == 0
+    rebuilt = encoder.tokenizer
     encoder.tokenizer = Tokenizer(models.BPE({"<unk>": 0}, [], unk_token="<unk>"))
-    own = sentencepiece.SentencePieceProcessor(model_file=model)
-    assert encoder.encode(["A later text."])[0].tolist() == own.encode("A later text.")
-    assert encoder.differences == 1
+    assert encoder.encode(["word word", "A later text."])[1] == [False, True]
+    assert encoder.differences > 0
+    # A normaliser that lets something go.
+    encoder.tokenizer, normal = rebuilt, encoder.normalizer
+    encoder.normalizer = lambda text: normal(text.replace("!", ""))
+    assert encoder.encode(["word word", "word word!"])[1] == [False, True]
 
 
 # Toxicity
