@@ -41,7 +41,7 @@ def remove_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """SentencePiece ids of each document, in place of its text."""
-    return sentencepiece_codec.encode_documents(docs, piece_model()).drop("text")
+    return sentencepiece_codec.encode_documents(docs, piece_model()).drop("text", "differs")
 
 
 STAGES = [
