@@ -43,6 +43,11 @@ SEPARATORS = [",", "|", ";", "\n"]
 COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_group_links"]
 
 
+def starts_of(row: np.ndarray, height: int) -> np.ndarray:
+    """Where each row starts among values whose rows are given in ascending order."""
+    return np.concatenate([[0], np.cumsum(np.bincount(row, minlength=height))])
+
+
 @dataclass
 class Csr:
     """A sparse matrix by rows: row ``r`` has ``values`` at ``columns`` from ``starts[r]`` to
@@ -61,10 +66,14 @@ class Csr:
         row = np.repeat(np.repeat(np.arange(height), np.diff(self.starts)), sizes)
         first = np.cumsum(sizes) - sizes
         at = np.arange(sizes.sum()) + np.repeat(other.starts[self.columns] - first, sizes)
-        cells, place = np.unique(row * other.width + other.columns[at], return_inverse=True)
-        values = np.bincount(place, np.repeat(self.values, sizes) * other.values[at], len(cells)).astype(np.int64)
-        row, columns = np.divmod(cells, max(other.width, 1))
-        return Csr(np.searchsorted(row, np.arange(height + 1)), columns, values, other.width)
+        columns, values = other.columns[at], np.repeat(self.values, sizes) * other.values[at]
+        cells = row * other.width + columns
+        if (cells[1:] < cells[:-1]).any():
+            order = np.argsort(cells, kind="stable")
+            cells, row, columns, values = cells[order], row[order], columns[order], values[order]
+        first = np.flatnonzero(np.diff(cells, prepend=-1))
+        values = np.add.reduceat(values, first) if len(first) else values
+        return Csr(starts_of(row[first], height), columns[first], values, other.width)
 
     def rows(self) -> np.ndarray:
         """The row of each value."""
@@ -78,7 +87,7 @@ def incidence(owner: np.ndarray, width: int) -> Csr:
 
 def covering(owner: np.ndarray, height: int) -> Csr:
     """The transpose of ``incidence`` for an ascending ``owner``."""
-    return Csr(np.searchsorted(owner, np.arange(height + 1)), np.arange(len(owner)), np.ones(len(owner), np.int64), len(owner))
+    return Csr(starts_of(owner, height), np.arange(len(owner)), np.ones(len(owner), np.int64), len(owner))
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -169,11 +178,12 @@ class Aligner:
         group = [np.searchsorted(cuts, end) for end in ends]
         shared = incidence(group[0], len(cuts)).times(covering(group[1], len(cuts)))
         unit = [np.repeat(np.arange(len(units)), size) for size in sizes]
-        per_unit = [unit[0], unit[1], unit[0][np.searchsorted(ends[0], cuts)], unit[0][links.rows()], unit[0][shared.rows()]]
+        left = links.rows()
+        per_unit = [unit[0], unit[1], unit[0][np.searchsorted(ends[0], cuts)], unit[0][left], unit[0][shared.rows()]]
         counts = np.stack([np.bincount(each, minlength=len(units)) for each in per_unit], axis=1)
         texts = iter(self.group_texts(ids, group, unit))
         groups = [next(texts) if size else "" for size in sizes[0].tolist()]
-        return Aligned((ids[0], ids[1]), unit[0], (links.rows(), links.columns), counts, groups)
+        return Aligned((ids[0], ids[1]), unit[0], (left, links.columns), counts, groups)
 
     def group_texts(self, ids: list[np.ndarray], group: list[np.ndarray], unit: list[np.ndarray]) -> list[str]:
         """``a1,a2|b1;a3|b2`` for each unit with tokens."""
