@@ -31,25 +31,34 @@ AROUND_WORDS = {
     "breadcrumbs", "pagination", "header", "footer", "sidebar", "complementary", "contentinfo", "related", "share",
     "sharing", "social", "search", "login", "comment", "comments", "disqus", "respond",
 }
+# Whole names that mark the same within an article, where a section may well be on notice boards,
+# and those of adverts within a line.
+ARTICLE_NAMES = AROUND_WORDS - {"header", "banner", "alert", "search"}
+ADVERT_NAMES = {"ad", "ads", "advert", "advertisement", "sponsored", "promo"}
 MAIN = {"main": 1, "article": 2}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that end a line before and after them.
-BLOCKS = UNSEEN | AROUND | MAIN.keys() | {
+BLOCKS = AROUND | MAIN.keys() | HEADINGS | {
     "address", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption",
-    "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "li", "ol", "p", "pre", "section", "summary", "table",
-    "tbody", "tfoot", "thead", "tr", "ul",
+    "figure", "hr", "html", "li", "ol", "p", "pre", "section", "summary", "table", "tbody", "tfoot", "thead", "tr", "ul",
 }
 # Paragraphs and void elements are often left open and hold no blocks.
 UNNESTED = {"p", "hr", "li", "dt", "dd", "tr"}
+VOID = {"area", "base", "br", "col", "embed", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+# What becomes of the text in an element: it stays, goes, goes but for headings, or goes without
+# ending the line around it.
+KEPT, LEFT_OUT, HEADINGS_ONLY, UNSEEN_WITHIN = range(4)
 
 
 class Lines(HTMLParser):
     """The blocks of text on a page, each with 2 if it is in an article element, 1 if it is
-    only in a main element, and 0 elsewhere. Menus, adverts and other text around the main text are left out."""
+    only in a main element, and 0 elsewhere. Menus, adverts and other text around the main text
+    are left out; of an article's own header the headings stay."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int]] = []
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # element, left out, in main or article
+        self.open: list[tuple[str, int, int]] = [("", KEPT, 0)]  # element, what becomes of its text, in main or article
         self.parts: list[str] = []
         self.feed(html)
         self.close()
@@ -61,32 +70,47 @@ class Lines(HTMLParser):
             self.lines.append((line, self.open[-1][2]))
         self.parts.clear()
 
+    def fate(self, tag: str, names: set[str], before: int, inside: int) -> int:
+        """What becomes of the text in a block."""
+        if before == HEADINGS_ONLY and tag in HEADINGS:
+            before = KEPT
+        if before:
+            return before
+        if inside == 2:
+            if tag == "header":
+                return HEADINGS_ONLY
+            return LEFT_OUT if tag in AROUND or names & ARTICLE_NAMES else KEPT
+        words = {word for name in names for word in re.split(r"[^a-z]+", name)}
+        return LEFT_OUT if tag in AROUND or tag not in ("html", "body", "article") and words & AROUND_WORDS else KEPT
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in BLOCKS:
-            self.parts.append(" " if tag in ("br", "td", "th") else "")
-            return
-        self.end_line()
-        named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
-        _, out, inside = self.open[-1]
-        out = out or tag in UNSEEN or tag in AROUND or (tag not in ("html", "body") and bool(named & AROUND_WORDS))
-        if tag in UNNESTED:
-            # Left out until the next block begins or ends.
-            if self.open[-1][0] in UNNESTED:
+        names = {name for k, v in attrs if k in ("class", "id", "role") and v for name in v.lower().split()}
+        _, fate, inside = self.open[-1]
+        if tag in VOID:
+            self.parts.append(" " if tag == "br" else "")
+        elif fate == UNSEEN_WITHIN or tag in UNSEEN or tag not in BLOCKS and names & ADVERT_NAMES:
+            self.open.append((tag, UNSEEN_WITHIN, inside))
+        elif tag not in BLOCKS:
+            self.parts.append(" " if tag in ("td", "th") else "")
+        else:
+            self.end_line()
+            if self.open[-1][0] == "p" or tag in UNNESTED and self.open[-1][0] in UNNESTED:
                 self.open.pop()
-                _, before, inside = self.open[-1]
-                out = before or bool(named & AROUND_WORDS)
-        elif self.open[-1][0] == "p":
-            self.open.pop()
-        self.open.append((tag, out, max(inside, MAIN.get(tag, 0))))
+                _, fate, inside = self.open[-1]
+            self.open.append((tag, self.fate(tag, names, fate, inside), max(inside, MAIN.get(tag, 0))))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in BLOCKS:
-            return
-        self.end_line()
         for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k][0] == tag:
+            name, fate, _ = self.open[k]
+            if tag not in BLOCKS and fate != UNSEEN_WITHIN:
+                return
+            if name == tag:
+                if fate != UNSEEN_WITHIN:
+                    self.end_line()
                 del self.open[k:]
-                break
+                return
+        if tag in BLOCKS:
+            self.end_line()
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][1]:
@@ -98,30 +122,49 @@ def page_lines(html: str | None) -> list[tuple[str, int]]:
 
 
 def common_subsequence(a: Sequence[int], b: Sequence[int]) -> set[int]:
-    """Places in ``a`` of a longest common subsequence with ``b``: the longest rising chain
-    of places in ``b`` that equal lines have."""
-    places: dict[int, list[int]] = {}
-    for j in range(len(b) - 1, -1, -1):
-        places.setdefault(b[j], []).append(j)
-    ends, last, links = [], [], []
-    for i, line in enumerate(a):
-        for j in places.get(line, ()):
-            k = bisect_left(ends, j)
-            links.append((i, last[k - 1] if k else -1))
-            ends[k:k + 1], last[k:k + 1] = [j], [len(links) - 1]
-    shared, at = set(), last[-1] if last else -1
-    while at >= 0:
-        i, at = links[at]
-        shared.add(i)
+    """Places in ``a`` of a longest common subsequence with ``b``.
+
+    One bit for each line of ``b`` says that the subsequence up to it is no longer than without it.
+    A line of ``a`` updates them all by one addition. Of the states along ``a`` only every 256th is
+    kept, and those in between are worked out again on the way back, so memory stays small."""
+    places: dict[int, int] = {}
+    for j, line in enumerate(b):
+        places[line] = places.get(line, 0) | 1 << j
+    everything = (1 << len(b)) - 1
+
+    def states(bits: int, lines: Sequence[int]) -> Iterator[int]:
+        for line in lines:
+            met = bits & places.get(line, 0)
+            bits = (bits + met | bits - met) & everything
+            yield bits
+
+    kept, bits = [], everything
+    for start in range(0, len(a), 256):
+        kept.append(bits)
+        for bits in states(bits, a[start:start + 256]):
+            pass
+    shared, j = set(), len(b) - 1
+    for part in range(len(kept) - 1, -1, -1):
+        start = part * 256
+        rows = [kept[part], *states(kept[part], a[start:start + 256])]
+        for i in range(len(rows) - 2, -1, -1):
+            # The last line of b that makes the subsequence longer; a[i] belongs to it if it didn't before.
+            j = (~rows[i + 1] & (1 << j + 1) - 1).bit_length() - 1
+            if j < 0:
+                return shared
+            if rows[i] >> j & 1:
+                shared.add(start + i)
+                j -= 1
     return shared
 
 
 def main_text(lines: Sequence[tuple[str, int]], neighbour: Sequence[int]) -> str:
     """The lines of a page that stay, separated by an empty line: those in an article element,
     and those that the neighbour doesn't share. If the page has a main or article element,
-    lines outside them go."""
-    shared = common_subsequence([line_hash(line) for line, _ in lines], neighbour)
+    lines outside them go. Pages are only compared if that can decide about a line."""
     marked = any(inside for _, inside in lines)
+    compared = any(inside == 1 or not marked for _, inside in lines)
+    shared = common_subsequence([line_hash(line) for line, _ in lines], neighbour) if compared else ()
     return "\n\n".join(line for k, (line, inside) in enumerate(lines) if inside == 2 or k not in shared and (inside or not marked))
 
 

@@ -51,6 +51,25 @@ def test_template_text_in_a_main_part_goes(spark, wrapper):
     assert sorted(r.text for r in got) == [f"{k} is here" for k in range(4)]
 
 
+@pytest.mark.parametrize(("inner", "text"), [
+    ("<section class='related-work'>Others</section><div class='notice-board'>News</div>", "Others\n\nNews"),
+    ("<div class='box related'>More</div><p>Text</p><div role=navigation>Up</div>", "Text"),
+    ("<p>One <script>x()</script>line <button>Go</button><svg><title>t</title><p>s</p></svg>only</p>", "One line only"),
+    ("<p>Before <span class='ad'>Buy <b>now</b> <span>here</span></span>after</p><p>Next</p>", "Before after\n\nNext"),
+    ("<header class=top><h1>Title</h1><p>By me</p><nav>Up</nav></header><p>Text</p>", "Title\n\nText"),
+    ("<p>An <span class=ad>open one</p><p>Text<td>cell</td></p>", "An\n\nText cell"),
+])
+def test_what_stays_in_an_article(inner, text):
+    page = f"<body><header><h1>Site</h1></header><article>{inner}</article><footer>End</footer></body>"
+    assert html_text.main_text(html_text.page_lines(page), []) == text
+
+
+def test_many_equal_lines():
+    """Pages of 10,000 equal lines take little time and memory."""
+    assert len(html_text.common_subsequence([1] * 10_000, [1] * 9_000)) == 9_000
+    assert html_text.common_subsequence(range(10_000), range(5_000, 15_000)) == set(range(5_000, 10_000))
+
+
 def test_longest_common_subsequence():
     def length(a, b):
         best = [0] * (len(b) + 1)
@@ -61,8 +80,8 @@ def test_longest_common_subsequence():
         return best[-1]
 
     rng = random.Random(0)
-    for _ in range(500):
-        a, b = ([rng.randint(0, 4) for _ in range(rng.randint(0, 10))] for _ in range(2))
+    for _ in range(200):
+        a, b = ([rng.randint(0, 4) for _ in range(rng.choice([rng.randint(0, 10), 300]))] for _ in range(2))
         shared = [a[k] for k in sorted(html_text.common_subsequence(a, b))]
         rest = iter(b)
         assert all(x in rest for x in shared) and len(shared) == length(a, b)
