@@ -14,6 +14,7 @@ from feedstats.functions.payloads import decode_columns, with_malformed_reason
 from feedstats.operators.posts import PAGE, page_limit
 from feedstats.operators.sizing import sized_broadcast
 from feedstats.schemas import ARCHIVE_COLUMNS, POST4, POST6
+from feedstats.session import staged
 
 
 def listing_page_checks(listings: DataFrame, per_poll: int = 10) -> DataFrame:
@@ -41,8 +42,13 @@ def listing_page_checks(listings: DataFrame, per_poll: int = 10) -> DataFrame:
 
 
 def duplicate_messages(records: DataFrame) -> DataFrame:
-    """Payloads sent more than once to the same topic (producer retries)."""
-    groups = records.filter(F.col("value").isNotNull()).groupBy("topic", "value").agg(
+    """Payloads sent more than once to the same topic (producer retries).
+
+    Hashes are counted first. Only payloads whose hash repeats are then moved and compared."""
+    hashed = records.filter(F.col("value").isNotNull()).withColumn("_hash", F.xxhash64("value"))
+    repeated = hashed.groupBy("topic", "_hash").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).drop("_n")
+    in_doubt = hashed.join(sized_broadcast(staged(repeated, "repeated-hashes")), ["topic", "_hash"], "left_semi")
+    groups = in_doubt.groupBy("topic", "value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("partition").alias("partitions"),
         F.min("timestamp").alias("first_bus_time"),
