@@ -62,18 +62,18 @@ def number_slots(assigned: DataFrame, key: str = "doc_id") -> DataFrame:
     shard in it."""
     ranges = (
         assigned.drop("slot")
-        .withColumn("_row", F.monotonically_increasing_id())
-        .repartitionByRange(F.col("shard"), F.col(key), F.col("_row"))
-        .sortWithinPartitions("shard", key, "_row")
-        .withColumn("_row", F.monotonically_increasing_id())
-        .withColumn("_range", F.spark_partition_id())
+        .withColumn("slot__row", F.monotonically_increasing_id())
+        .repartitionByRange(F.col("shard"), F.col(key), F.col("slot__row"))
+        .sortWithinPartitions("shard", key, "slot__row")
+        .withColumn("slot__row", F.monotonically_increasing_id())
+        .withColumn("slot__range", F.spark_partition_id())
     )
     ranges = staged(ranges, "shard-slots")
-    sizes = ranges.groupBy("shard", "_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-    earlier = F.expr("sum(_n) over (partition by shard order by _range) - _n")
-    offsets = sizes.select("shard", "_range", (earlier - F.col("_first")).alias("_shift"))
+    sizes = ranges.groupBy("shard", "slot__range").agg(F.count(F.lit(1)).alias("_n"), F.min("slot__row").alias("_first"))
+    earlier = F.expr("sum(_n) over (partition by shard order by slot__range) - _n")
+    offsets = sizes.select("shard", "slot__range", (earlier - F.col("_first")).alias("slot__shift"))
     return (
-        ranges.join(offsets, ["shard", "_range"])
-        .withColumn("slot", F.col("_row") + F.col("_shift"))
+        ranges.join(offsets, ["shard", "slot__range"])
+        .withColumn("slot", F.col("slot__row") + F.col("slot__shift"))
         .select(*assigned.drop("slot").columns, "slot")
     )

@@ -63,6 +63,12 @@ def test_slots_have_no_gaps(spark):
         sharding.jump_shard(F.col("doc_id"), 0)
 
 
+def test_numbering_leaves_other_columns_alone(spark):
+    rows = [(k, f"r{k}", f"s{k}", f"t{k}") for k in range(50)]
+    placed = sharding.number_slots(sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, _row string, _range string, _shift string"), 3))
+    assert sorted((r.doc_id, r._row, r._range, r._shift) for r in placed.collect()) == rows
+
+
 # Exact deduplication
 
 
