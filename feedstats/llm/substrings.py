@@ -6,22 +6,21 @@ are grouped by a prefix, and each group's part of the tree fits in memory:
 
 1. Every window has one anchor, a short phrase in it that only its words decide. Anchors
    that occur in one document only can't be in a repeat, which rules out most of the text.
-2. The rest is grouped by anchor, neighbouring windows with one anchor together. An anchor
-   that very many documents have is too short a prefix; its windows are grouped by all their
-   words instead.
-3. In each group, equal stretches of text are combined first. The windows of those that are
-   left descend the group's subtree in the order of their documents, and the first document
-   to reach a node of full depth keeps it."""
+   Each document is joined with the anchors that it shares with others.
+2. Stretches of text around a shared anchor are grouped by it. Their windows descend the
+   group's subtree in the order of their documents, and the first document to reach a node of
+   full depth keeps it.
+3. An anchor that very many documents have is too short a prefix. Its windows are grouped by
+   all their words instead, where the smallest document id, found by partial aggregation, is
+   all that is left to know."""
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +30,10 @@ from feedstats.session import staged
 # Words in an anchor, and the number of documents from which on an anchor is too common.
 ANCHOR_WORDS = 5
 COMMON_ANCHOR = 10_000
-# Shared anchors that are sent to every task in one pass over the documents.
-PASS_ANCHORS = 8_000_000
+# Parts that rows with equal keys are dealt to.
+KEY_PARTS = 1024
+# Largest table of repeated spans, in bytes, that is sent to every executor.
+BROADCAST_BYTES = 64_000_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -57,19 +58,18 @@ def anchors(words: Sequence[bytes], window: int) -> tuple[np.ndarray, np.ndarray
     return phrase[at].view(np.int64), at
 
 
-def stretches(words: Sequence[bytes], window: int, shared: np.ndarray, common: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
-    """Group, first word and text of the stretches whose windows have one anchor of the sorted
-    array ``shared``. Where the anchor is also in ``common``, each window is a stretch of its
-    own."""
+def stretches(words: Sequence[bytes], window: int, shared: np.ndarray, common: np.ndarray) -> Iterator[tuple[int | None, int, bytes]]:
+    """Anchor, first word and text of the stretches whose windows have one anchor of the sorted
+    array ``shared``. Where the anchor is in ``common`` instead, each window is a stretch of its
+    own, without an anchor."""
     hashes, at = anchors(words, window)
     edges = np.flatnonzero(np.diff(at, prepend=-1, append=-1))
     found = hashes[edges[:-1]]
-    for k in np.flatnonzero(held(found, shared)).tolist():
+    wide = held(found, common)
+    for k in np.flatnonzero(held(found, shared) | wide).tolist():
         begin, end = int(edges[k]), int(edges[k + 1])
-        if held(found[k:k + 1], common)[0]:
-            for start in range(begin, end):
-                text = b" ".join(words[start:start + window])
-                yield zlib.crc32(text), start, text
+        if wide[k]:
+            yield from ((None, start, b" ".join(words[start:start + window])) for start in range(begin, end))
         else:
             yield int(found[k]), begin, b" ".join(words[begin:end + window - 1])
 
@@ -105,73 +105,93 @@ def text_hash(text: str) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
+def merged(spans: Iterable[Sequence[int]]) -> list[list[int]]:
+    """``spans`` in order, with those that touch or overlap joined."""
+    out: list[list[int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], end)
+        else:
+            out.append([start, end])
+    return out
+
+
 def shared_anchors(source: DataFrame, window: int) -> DataFrame:
-    """Anchors that several documents have, and whether very many do."""
+    """The anchors that each document (``id``, ``part``) shares with others: those in ``common``
+    with very many, those in ``shared`` with fewer."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.unique(anchors(words_of(t.as_py()), window)[0]) for t in batch.column("text")]
-            owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
-            yield pa.RecordBatch.from_pydict({"id": batch.column("id").take(pa.array(owner)),
+            owner = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
+            yield pa.RecordBatch.from_pydict({"id": batch.column("id").take(owner), "part": batch.column("part").take(owner),
                                               "anchor": pa.array(np.concatenate([np.empty(0, np.int64), *found]))})
 
-    anchored = source.select("id", "text").mapInArrow(find, "id long, anchor long")
+    anchored = source.select("id", "part", "text").mapInArrow(find, "id long, part int, anchor long")
     seen = anchored.groupBy("anchor").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count(F.lit(1)).alias("n"))
-    return staged(seen.where("least < most").select("anchor", (F.col("n") > COMMON_ANCHOR).alias("common")), "shared-anchors")
+    seen = staged(seen.where("least < most").select("anchor", (F.col("n") > COMMON_ANCHOR).alias("wide")), "shared-anchors")
+    of = lambda wide: F.collect_set(F.when(F.col("wide") == wide, F.col("anchor")))
+    return anchored.join(seen, "anchor").groupBy("id", "part").agg(of(False).alias("shared"), of(True).alias("common"))
 
 
 def repeated_spans(source: DataFrame, window: int) -> DataFrame:
     """Spans of words (``id``, ``hash``, ``start``, ``end``) in windows that a document with a
     smaller id has too. ``source`` has columns ``id``, ``hash`` (of the text) and ``text``."""
-    spark = source.sparkSession
-    shared = shared_anchors(source, window)
-    # All tasks get the anchors of one pass; the passes share out the anchors by their hash.
-    passes = -(-shared.count() // PASS_ANCHORS)
-    pieces = []
-    for number in range(passes):
-        chosen = shared.where(F.pmod("anchor", F.lit(passes)) == number).toArrow()
-        known, common = chosen.column("anchor").to_numpy(), chosen.column("common").to_numpy()
-        sent = spark.sparkContext.broadcast((np.sort(known), np.sort(known[common.astype(bool)])))
-        pieces.append(source.mapInArrow(_extract(sent, window), "id long, hash binary, prefix long, start int, words binary"))
-    if not pieces:
-        return spark.createDataFrame([], "id long, hash binary, start int, end int")
-    pieces = staged(reduce(DataFrame.unionByName, pieces).withColumn("code", F.unhex(F.md5("words"))), "shared-stretches")
 
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prefix, tree = None, Subtree(window)
-        for batch in batches:
-            found = []
-            for group, first, words in zip(*(batch.column(c).to_pylist() for c in ("prefix", "first", "words"))):
-                if group != prefix:
-                    prefix, tree = group, Subtree(window)
-                found.append(tree.repeated(first, words))
-            yield pa.RecordBatch.from_pydict({"code": batch.column("code"), "first": batch.column("first"),
-                                              "windows": pa.array(found, pa.list_(pa.int32()))})
-
-    firsts = pieces.groupBy("prefix", "code", "words").agg(F.min("id").alias("first"))
-    firsts = firsts.repartition("prefix").sortWithinPartitions("prefix", "first").mapInArrow(descend, "code binary, first long, windows array<int>")
-    size = (F.size(F.split(F.col("words").cast("string"), " ")) - window + 1).alias("n")
-    met = pieces.select("id", "hash", "start", "code", size).join(firsts, "code")
-    # A later document's stretch is repeated as a whole.
-    windows = F.when(F.col("first") < F.col("id"), F.sequence(F.lit(0), F.col("n") - 1)).otherwise(F.col("windows"))
-    edge = lambda w, near: ~F.array_contains(windows, w + near)
-    starts = F.array_sort(F.filter(windows, lambda w: edge(w, -1)))
-    ends = F.array_sort(F.filter(windows, lambda w: edge(w, 1)))
-    spans = met.select("id", "hash", "start", F.explode(F.arrays_zip(starts.alias("a"), ends.alias("b"))).alias("span"))
-    return spans.select("id", "hash", (F.col("start") + F.col("span.a")).alias("start"), (F.col("start") + F.col("span.b") + window).alias("end"))
-
-
-def _extract(sent: Broadcast, window: int):
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [list(stretches(words_of(text.as_py()), window, *sent.value)) for text in batch.column("text")]
+            known = zip(*(map(_sorted, batch.column(c)) for c in ("shared", "common")))
+            found = [list(stretches(words_of(text.as_py()), window, *of)) for text, of in zip(batch.column("text"), known)]
             owner = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
-            prefix, start, words = zip(*(s for x in found for s in x)) if len(owner) else ((), (), ())
+            anchor, start, words = zip(*(s for x in found for s in x)) if len(owner) else ((), (), ())
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column("id").take(owner), "hash": batch.column("hash").take(owner),
-                "prefix": pa.array(prefix, pa.int64()), "start": pa.array(start, pa.int32()), "words": pa.array(words, pa.binary())})
+                "anchor": pa.array(anchor, pa.int64()), "start": pa.array(start, pa.int32()), "words": pa.array(words, pa.binary())})
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        anchor, tree = None, Subtree(window)
+        for batch in batches:
+            rows, starts, ends = [], [], []
+            for row, (group, doc, begin, words) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("anchor", "id", "start", "words")))):
+                if group != anchor:
+                    anchor, tree = group, Subtree(window)
+                for start, end in merged((begin + k, begin + k + window) for k in tree.repeated(doc, words)):
+                    rows.append(row)
+                    starts.append(start)
+                    ends.append(end)
+            owner = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_pydict({"id": batch.column("id").take(owner), "hash": batch.column("hash").take(owner),
+                                              "start": pa.array(starts, pa.int32()), "end": pa.array(ends, pa.int32())})
+
+    source = source.withColumn("part", F.pmod("hash", F.lit(KEY_PARTS)).cast("int"))
+    known = source.join(shared_anchors(source, window), ["id", "part"]).select("id", "hash", "text", "shared", "common")
+    pieces = staged(known.mapInArrow(extract, "id long, hash long, anchor long, start int, words binary"), "shared-stretches", compression="zstd")
+    narrow = pieces.where("anchor is not null").repartition("anchor").sortWithinPartitions("anchor", "id")
+    narrow = narrow.mapInArrow(descend, "id long, hash long, start int, end int")
+    wide = pieces.where("anchor is null").select("id", "hash", "start", F.unhex(F.md5("words")).alias("code"))
+    firsts = wide.groupBy("code").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    wide = wide.join(firsts, "code").where("first < id").select("id", "hash", "start", (F.col("start") + window).alias("end"))
+    return narrow.unionByName(wide)
+
+
+def _sorted(values: pa.ListScalar) -> np.ndarray:
+    return np.sort(values.values.to_numpy())
+
+
+def spans_by_document(spans: DataFrame) -> DataFrame:
+    """One row for each document in ``spans``, with its spans merged; marked for broadcast only if
+    all of them take at most ``BROADCAST_BYTES``."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [merged(x) for x in batch.column("span__all").to_pylist()]
+            yield batch.set_column(2, "span__all", pa.array(found, pa.list_(pa.list_(pa.int32()))))
 
-    return extract
+    listed = spans.groupBy(F.col("id").alias("span__id"), F.col("hash").alias("span__of")).agg(F.collect_list(F.array("start", "end")).alias("span__all"))
+    listed = staged(listed.mapInArrow(merge, listed.schema), "repeated-spans")
+    # An array of two numbers takes 32 bytes in a row, and its place in the outer one 8.
+    size = listed.agg(F.sum(64 + 40 * F.size("span__all"))).first()[0] or 0
+    return F.broadcast(listed) if size <= BROADCAST_BYTES else listed
 
 
 def remove_repeats(docs: DataFrame, window: int = 13, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -185,14 +205,13 @@ def remove_repeats(docs: DataFrame, window: int = 13, key: str = "doc_id", text:
     affect none. ``key`` must be an integer column. Of whole copies only the first is
     searched for passages."""
     kept = [c for c in docs.columns if c not in (text, "n_words", "n_removed")]
-    hashed = docs.select(*kept, text, text_hash(text).alias("span__hash"))
+    hashed = docs.select(*kept, text, text_hash(text).alias("span__hash"), F.xxhash64(text).alias("span__doc"))
     hashed = hashed.join(whole_copies(docs, key, text), F.col("span__hash") == F.col("copy__hash"), "left")
     later = F.coalesce(F.col("copy__first") < F.col(key), F.lit(False))
     source = hashed.where(F.col(key).isNotNull() & ~later)
-    source = source.select(F.col(key).cast("long").alias("id"), F.col("span__hash").alias("hash"), F.col(text).alias("text"))
-    spans = repeated_spans(source, window).distinct().groupBy(F.col("id").alias("span__id"), F.col("hash").alias("span__of"))
-    spans = sized_broadcast(staged(spans.agg(F.collect_list(F.array("start", "end")).alias("span__all")), "repeated-spans"))
-    met = (F.col(key).cast("long") == F.col("span__id")) & (F.col("span__hash") == F.col("span__of"))
+    source = source.select(F.col(key).cast("long").alias("id"), F.col("span__doc").alias("hash"), F.col(text).alias("text"))
+    spans = spans_by_document(repeated_spans(source, window))
+    met = (F.col(key).cast("long") == F.col("span__id")) & (F.col("span__doc") == F.col("span__of"))
     joined = hashed.join(spans, met, "left").select(*kept, text, "span__all", later.alias("span__copy"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,10 +220,10 @@ def remove_repeats(docs: DataFrame, window: int = 13, key: str = "doc_id", text:
             for body, found, copy in zip(batch.column(text), batch.column("span__all"), batch.column("span__copy")):
                 words = words_of(body.as_py())
                 left, end = [], 0
-                spans = [(0, len(words))] if copy.as_py() and len(words) >= window else sorted(found.as_py() or [])
+                spans = [(0, len(words))] if copy.as_py() and len(words) >= window else found.as_py() or []
                 for start, stop in spans:
                     left += words[end:start]
-                    end = max(end, stop)
+                    end = stop
                 left += words[end:]
                 texts.append(b" ".join(left).decode())
                 counts.append(len(words))

@@ -195,11 +195,11 @@ def test_phrases_are_removed_in_several_passes(spark, monkeypatch):
 # Substring deduplication
 
 
-@pytest.mark.parametrize(("common", "anchors"), [(10_000, 8_000_000), (2, 50)])
-def test_repeated_passages(spark, monkeypatch, common, anchors):
-    """Also with anchors that count as common from three documents on, in several passes."""
+@pytest.mark.parametrize(("common", "size"), [(10_000, 64_000_000), (2, 0)])
+def test_repeated_passages(spark, monkeypatch, common, size):
+    """Also with anchors that count as common from three documents on, and without a broadcast."""
     monkeypatch.setattr(substrings, "COMMON_ANCHOR", common)
-    monkeypatch.setattr(substrings, "PASS_ANCHORS", anchors)
+    monkeypatch.setattr(substrings, "BROADCAST_BYTES", size)
     rows = invented(6) + [(8000, "a  b"), (8001, " ".join("abcdefghijklm")), (8002, "x " + " ".join("abcdefghijklm"))]
     got = sorted((str(r.doc_id), r.text, r.n_words, r.n_removed) for r in substrings.remove_repeats(docs_of(spark, rows)).collect())
     first = {}
