@@ -74,6 +74,15 @@ def stretches(words: Sequence[bytes], window: int, shared: np.ndarray, common: n
             yield int(found[k]), begin, b" ".join(words[begin:end + window - 1])
 
 
+def gathered(found: Iterable[tuple[int | None, int, bytes]]) -> list[tuple[int | None, list[int], bytes]]:
+    """Stretches of one document with the starts of equal ones in one list, so that a line which it
+    repeats thousands of times goes to the line's group once."""
+    starts: dict[tuple[int | None, bytes], list[int]] = {}
+    for anchor, start, text in found:
+        starts.setdefault((anchor, text), []).append(start)
+    return [(anchor, places, text) for (anchor, text), places in starts.items()]
+
+
 def held(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Which ``values`` are in the sorted array ``known``."""
     at = np.searchsorted(known, values)
@@ -141,21 +150,22 @@ def repeated_spans(source: DataFrame, window: int) -> DataFrame:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known = zip(*(map(_sorted, batch.column(c)) for c in ("shared", "common")))
-            found = [list(stretches(words_of(text.as_py()), window, *of)) for text, of in zip(batch.column("text"), known)]
+            found = [gathered(stretches(words_of(text.as_py()), window, *of)) for text, of in zip(batch.column("text"), known)]
             owner = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
-            anchor, start, words = zip(*(s for x in found for s in x)) if len(owner) else ((), (), ())
+            anchor, starts, words = zip(*(s for x in found for s in x)) if len(owner) else ((), (), ())
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column("id").take(owner), "hash": batch.column("hash").take(owner),
-                "anchor": pa.array(anchor, pa.int64()), "start": pa.array(start, pa.int32()), "words": pa.array(words, pa.binary())})
+                "anchor": pa.array(anchor, pa.int64()), "starts": pa.array(starts, pa.list_(pa.int32())), "words": pa.array(words, pa.binary())})
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor, tree = None, Subtree(window)
         for batch in batches:
             rows, starts, ends = [], [], []
-            for row, (group, doc, begin, words) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("anchor", "id", "start", "words")))):
+            for row, (group, doc, places, words) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("anchor", "id", "starts", "words")))):
                 if group != anchor:
                     anchor, tree = group, Subtree(window)
-                for start, end in merged((begin + k, begin + k + window) for k in tree.repeated(doc, words)):
+                repeated = tree.repeated(doc, words)
+                for start, end in merged((at + k, at + k + window) for at in places for k in repeated):
                     rows.append(row)
                     starts.append(start)
                     ends.append(end)
@@ -165,12 +175,13 @@ def repeated_spans(source: DataFrame, window: int) -> DataFrame:
 
     source = source.withColumn("part", F.pmod("hash", F.lit(KEY_PARTS)).cast("int"))
     known = source.join(shared_anchors(source, window), ["id", "part"]).select("id", "hash", "text", "shared", "common")
-    pieces = staged(known.mapInArrow(extract, "id long, hash long, anchor long, start int, words binary"), "shared-stretches", compression="zstd")
+    pieces = staged(known.mapInArrow(extract, "id long, hash long, anchor long, starts array<int>, words binary"), "shared-stretches", compression="zstd")
     narrow = pieces.where("anchor is not null").repartition("anchor").sortWithinPartitions("anchor", "id")
     narrow = narrow.mapInArrow(descend, "id long, hash long, start int, end int")
-    wide = pieces.where("anchor is null").select("id", "hash", "start", F.unhex(F.md5("words")).alias("code"))
+    wide = pieces.where("anchor is null").select("id", "hash", "starts", F.unhex(F.md5("words")).alias("code"))
     firsts = wide.groupBy("code").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    wide = wide.join(firsts, "code").where("first < id").select("id", "hash", "start", (F.col("start") + window).alias("end"))
+    wide = wide.join(firsts, "code").where("first < id").select("id", "hash", F.explode("starts").alias("start"))
+    wide = wide.withColumn("end", F.col("start") + window)
     return narrow.unionByName(wide)
 
 
