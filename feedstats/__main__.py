@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from feedstats.plans import archives, bus, entry, history, lines, listings, sinks, streams
+from feedstats.plans import archives, bus, collected, entry, history, lines, listings, sinks, streams
 
-MODULES = (entry, listings, bus, lines, archives, history, sinks, streams)
+MODULES = (entry, listings, bus, lines, archives, history, collected, sinks, streams)
 
 
 def jobs() -> dict:

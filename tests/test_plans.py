@@ -4,13 +4,13 @@ import inspect
 
 import pytest
 
-from feedstats.plans import archives, bus, history, lines, listings
+from feedstats.plans import archives, bus, collected, history, lines, listings
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 
 def _batch_jobs():
-    for module in (archives, bus, history, lines, listings):
+    for module in (archives, bus, collected, history, lines, listings):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and list(inspect.signature(fn).parameters) == ["spark", "base_dir"]:
                 yield f"{module.__name__.rsplit('.', 1)[1]}.{name}", fn

@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedstats.plans import archives, bus, entry, history, lines, listings, sinks, streams
+from feedstats.plans import archives, bus, collected, entry, history, lines, listings, sinks, streams
 from tests.helpers import duck, first_difference, rows_of, spark_rows
 
 # (job, reference SQL) pairs; batch jobs first, then jobs that write and stream.
@@ -61,6 +61,10 @@ CASES = {
     "snapshot_latency": (history.snapshot_latency, history.SNAPSHOT_LATENCY_SQL),
     "backfill_archive": (streams.backfill_archive, bus.BACKFILL_ARCHIVE_SQL),
     "snapshot_mean_drift": (history.snapshot_mean_drift, history.SNAPSHOT_MEAN_DRIFT_SQL),
+    "post_change_history": (collected.post_change_history, collected.POST_CHANGE_HISTORY_SQL),
+    "uncollected_periods": (collected.uncollected_periods, collected.UNCOLLECTED_PERIODS_SQL),
+    "prune_seen_ids": (collected.prune_seen_ids, collected.PRUNE_SEEN_IDS_SQL),
+    "community_key_terms": (collected.community_key_terms, collected.COMMUNITY_KEY_TERMS_SQL),
 }
 
 
