@@ -5,7 +5,8 @@ replayed after a restart, can leave rows that must not be seen twice. A ledgered
 writes every batch under its own (stream id, batch id, attempt) tag and then appends one
 row to a ledger. Readers see a batch only through its first ledger row, so a batch
 written but never recorded is invisible, and a batch id already recorded is skipped
-when it is replayed. Data and ledger are plain Parquet under one folder.
+when it is replayed. Data and ledger are plain Parquet under one folder. ``compaction``
+rewrites small files; readers of the whole table then follow the layout that it records.
 """
 
 from __future__ import annotations
@@ -29,6 +30,23 @@ LEDGER_SCHEMA = T.StructType(
 )
 
 TAGS = ["_stream_id", "_batch_id", "_attempt"]
+# Folders that readers scan after a compaction, with their sizes, and the batches in them.
+LAYOUT_SCHEMA = T.StructType(
+    [
+        T.StructField("folder", T.StringType()),
+        T.StructField("part", T.StringType()),
+        T.StructField("files", T.LongType()),
+        T.StructField("bytes", T.LongType()),
+        T.StructField("stream_id", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
+def _tagged(schema: T.StructType) -> T.StructType:
+    """``schema`` with the tags that files hold beside the rows' own columns."""
+    kinds = zip(TAGS, (T.StringType(), T.LongType(), T.StringType()))
+    return T.StructType([*schema.fields, *(T.StructField(name, kind) for name, kind in kinds)])
 
 
 def _first_attempts(ledger: DataFrame) -> DataFrame:
@@ -123,14 +141,10 @@ class LedgeredTable:
         ``stream_id`` asks for the batches of one stream, ``batch_id`` for one of these. Then only
         files of that stream or batch are listed and scanned, however many others there are."""
         schema = schema or self.schema
+        if stream_id is None and self.layout.current_version() is not None:
+            out = self.read_folders(self.folders(), schema)
+            return out if with_tags else out.drop(*TAGS)
         ledger = self._ledger()
-        reader = self.spark.read.option("recursiveFileLookup", "true")
-        if schema is not None:
-            full = T.StructType(
-                list(schema.fields)
-                + [T.StructField("_stream_id", T.StringType()), T.StructField("_batch_id", T.LongType()), T.StructField("_attempt", T.StringType())]
-            )
-            reader = reader.schema(full)
         folder, attempts = self.data_path, None if ledger is None else _first_attempts(ledger)
         if stream_id is not None and attempts is not None:
             attempts = attempts.where(F.col("stream_id") == stream_id)
@@ -142,15 +156,45 @@ class LedgeredTable:
         if attempts is None:
             if schema is None:
                 raise ValueError(f"no such batch has been recorded in {self.path}")
-            empty = self.spark.createDataFrame([], full)
+            empty = self.spark.createDataFrame([], _tagged(schema))
             return empty if with_tags else empty.drop(*TAGS)
-        data = reader.parquet(folder)
-        out = data.drop(*[c for c in data.columns if c.startswith("_part_")])
+        out = self.read_folders([folder], schema)
         if batch_id is None or stream_id is None:
             visible = attempts.select(F.col("stream_id").alias("_stream_id"), F.col("batch_id").alias("_batch_id"), F.col("attempt").alias("_attempt"))
             out = out.join(visible, TAGS, "left_semi")
         return out if with_tags else out.drop(*TAGS)
 
+    def read_folders(self, folders: list[str], schema: T.StructType | None = None) -> DataFrame:
+        """All rows, with their tags, of files in ``folders`` (below the table's own) and folders in them."""
+        schema = schema or self.schema
+        if not folders:
+            return self.spark.createDataFrame([], _tagged(schema))
+        reader = self.spark.read.option("recursiveFileLookup", "true")
+        if schema is not None:
+            reader = reader.schema(_tagged(schema))
+        data = reader.parquet(*[posixpath.join(self.path, folder) for folder in folders])
+        return data.drop(*[c for c in data.columns if c.startswith("_part_")])
+
+    @property
+    def layout(self) -> VersionedTable:
+        """What the last compaction recorded; nothing if there was none."""
+        return VersionedTable(self.spark, posixpath.join(self.path, "_layout"))
+
+    def places(self) -> DataFrame:
+        """The folders (below the table's own) that together hold each row once, and all recorded
+        batches. A batch that no compaction has seen has a folder of its own, of unknown size."""
+        known = self.layout.read(LAYOUT_SCHEMA)
+        ledger = self._ledger()
+        if ledger is None:
+            return known
+        new = _first_attempts(ledger).join(known.select("stream_id", "batch_id"), ["stream_id", "batch_id"], "left_anti")
+        folder = F.concat_ws("/", F.lit("data"), "stream_id", F.col("batch_id").cast("string"), "attempt")
+        return known.unionByName(new.select(folder.alias("folder"), "stream_id", "batch_id"), allowMissingColumns=True)
+
+    def folders(self) -> list[str]:
+        """The folders that hold what readers of the whole table see, below the table's own."""
+        return [row["folder"] for row in self.places().where("folder is not null").select("folder").collect()]
+
     def last_batch(self, stream_id: str) -> int | None:
         """The highest batch id recorded for ``stream_id``."""
         last = self._last_batch(stream_id)

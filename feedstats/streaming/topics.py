@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from feedstats.functions.clock import stamp
 from feedstats.functions.payloads import decode_columns
 from feedstats.schemas import POST6
+from feedstats.session import staged
+from feedstats.sources.compaction import FILE_BYTES, compact
 from feedstats.sources.ledgered import LedgeredTable
 from feedstats.streaming.runner import run_available
 
@@ -60,6 +62,25 @@ def read_archive(table: LedgeredTable, archive: str | None = None) -> DataFrame:
     return rows if archive is None else rows.filter(F.col("archive") == archive)
 
 
+def archive_files(table: LedgeredTable) -> DataFrame:
+    """Per archive: the ``records`` that readers see and the data ``files`` that hold them."""
+    folders = table.folders()
+    if not folders:
+        return table.spark.createDataFrame([], "archive string, records long, files long")
+    files = table.read_folders(folders).groupBy("archive", F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("records"))
+    return files.groupBy("archive").agg(F.sum("records").alias("records"), F.count("file").alias("files"))
+
+
+def compact_archives(table: LedgeredTable, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Rewrite the small files of each archive into few (see ``compact``). Per archive: its
+    ``records`` and the data files that hold them before and after."""
+    before = staged(archive_files(table), "archive-files")
+    compact(table, file_bytes)
+    after = archive_files(table).withColumnRenamed("files", "files_after")
+    before = before.select("archive", F.col("files").alias("files_before"))
+    return after.join(before, "archive").select("archive", "records", "files_before", "files_after")
+
+
 def start_snapshots(
     records: DataFrame,
     history: LedgeredTable,
