@@ -145,7 +145,7 @@ class LedgeredTable:
             out = self.read_folders(self.folders(), schema)
             return out if with_tags else out.drop(*TAGS)
         ledger = self._ledger()
-        folder, attempts = self.data_path, None if ledger is None else _first_attempts(ledger)
+        folder, attempts = "data", None if ledger is None else _first_attempts(ledger)
         if stream_id is not None and attempts is not None:
             attempts = attempts.where(F.col("stream_id") == stream_id)
             if batch_id is not None:

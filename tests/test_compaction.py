@@ -30,7 +30,7 @@ def files(table):
 
 
 def test_rows_stay_and_files_become_few(spark, scratch):
-    table = filled(spark, posixpath.join(scratch, "t"))
+    table = filled(spark, "file:" + posixpath.join(scratch, "t"))
     rows, early = seen(table), table.read()
     assert all(count > 3 for _, count in files(table).values())
     assert compaction.compact(table)
