@@ -98,7 +98,9 @@ def first_reads(ranges: DataFrame, records: DataFrame) -> DataFrame:
     """The ``records`` that each run (``stream_id``) read, once each, with the first batch that did.
 
     ``ranges`` holds what each batch read; ranges may repeat or overlap. They are cut to the offsets
-    the bus has and unpacked, which gives no more rows than the runs read records."""
+    the bus has and unpacked, which gives no more rows than the runs read records. Spark guesses
+    their number from the few ranges, and that of the records from their compressed files; the
+    join asks for a merge, so that neither side is broadcast by such a guess."""
     ends = records.groupBy(*PARTITION).agg(F.min("offset").alias("least"), F.max("offset").alias("most"))
     cut = ranges.distinct().join(sized_broadcast(ends), PARTITION).select(
         "stream_id", "batch_id", *PARTITION, F.greatest("start_offset", "least").alias("start"), F.least(F.col("end_offset") - 1, "most").alias("last"))
@@ -106,4 +108,4 @@ def first_reads(ranges: DataFrame, records: DataFrame) -> DataFrame:
     some = cut.where("start <= last").select("stream_id", "batch_id", *PARTITION, "last", some)
     offsets = F.explode(F.sequence(F.col("start"), F.least(F.col("last"), F.col("start") + UNPACKED - 1))).alias("offset")
     reads = some.select("stream_id", "batch_id", *PARTITION, offsets).groupBy("stream_id", *RECORD).agg(F.min("batch_id").alias("batch_id"))
-    return reads.join(records, RECORD)
+    return reads.join(records.hint("merge"), RECORD)

@@ -5,8 +5,10 @@ import datetime as dt
 import json
 import math
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedstats.functions.payloads import decode_columns, with_malformed_reason
 from feedstats.operators import history, offsets, stats
@@ -61,6 +63,17 @@ def test_first_reads_of_overlapping_ranges(spark, monkeypatch):
     assert sorted(found) == sorted(want.items())
 
 
+def test_first_reads_broadcast_no_offsets(spark):
+    # One short range stands for any number of records, whatever its own size.
+    ranges = spark.createDataFrame([("a", 1, TOPIC, 0, 0, 50_000)], RANGES)
+    records = spark.range(60_000).select(F.lit(TOPIC).alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    reads = offsets.first_reads(ranges, records)
+    assert reads.count() == 50_000
+    plan = reads._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[[^\]]*offset#", plan)
+    assert not re.search(r"BroadcastHashJoin \[[^\]]*offset#", plan)
+
+
 def test_rebuilt_means_hold_in_batches_without_news(spark):
     reads = [("a", 1, "x", 4), ("a", 1, None, None), ("a", 5, "x", 7), ("a", 5, "x", None), ("b", 2, "x", 1)]
     batches = [("a", b) for b in (1, 2, 2, 5, 9)] + [("b", 1), ("b", 2)]
