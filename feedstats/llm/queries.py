@@ -115,7 +115,7 @@ def training_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     end, padding = (mark.to_bytes(2, "little") for mark in marks)
     # Written first, as the tokens are read twice.
     encoded = byte_pairs.encode_documents(read_table(spark, base_dir, "documents").select("text"), ranks)
-    docs = staged(encoded, "training-tokens", compression="zstd")
+    docs = staged(encoded, "training-tokens", compression="zstd", **{"parquet.compression.codec.zstd.level": 6})
     path = work_dir(spark, "training-order")
     if not training_order.write_in_training_order(docs, path, end=end, padding=padding):
         return spark.createDataFrame([], "slot long, shard int, n_tokens long, crc32 long")

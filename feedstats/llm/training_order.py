@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 # Byte-level token ids: those of a text are its UTF-8 bytes. These two never occur in one.
 END_OF_TEXT, PADDING = 0xFF, 0xFE
 ROUNDS = 6
+# Pieces of sequences are compressed one by one on their way to their shards: ids of two bytes
+# hardly shrink by the codecs that shuffles use.
+LEVEL = 3
 
 
 def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -43,6 +46,17 @@ def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return slot.astype(np.int64)
 
 
+def pieces(at: int, data: bytes, size: int, slots: int, key: int) -> pa.RecordBatch:
+    """``data``, which starts at byte ``at`` of the stream, cut where sequences of ``size`` bytes
+    end. Each piece is compressed and has its slot, its place in the stream and its length."""
+    edges = [at, *range((at // size + 1) * size, at + len(data), size), at + len(data)] if data else [at]
+    begins, codec = np.array(edges[:-1], np.int64), pa.Codec("zstd", compression_level=LEVEL)
+    values = [codec.compress(data[a - at:b - at], asbytes=True) for a, b in zip(edges, edges[1:])]
+    return pa.RecordBatch.from_pydict({
+        "slot": pa.array(permuted(begins // size, slots, key)), "at": pa.array(begins),
+        "bytes": pa.array(np.diff(edges).astype(np.int64)), "value": pa.array(values, pa.binary())})
+
+
 def write_in_training_order(docs: DataFrame, path: str, length: int = 2048, shard_slots: int = 16384, key: int = 0,
                             tokens: str = "tokens", end: bytes = bytes([END_OF_TEXT]), padding: bytes = bytes([PADDING])) -> int:
     """Write the ``tokens`` of all ``docs`` under ``path`` and return the number of slots.
@@ -76,35 +90,28 @@ def write_in_training_order(docs: DataFrame, path: str, length: int = 2048, shar
             rest += b"".join((row.as_py() or b"") + end for row in batch.column(0))
             whole = (at + len(rest)) // size * size - at
             if whole > 0:
-                yield pieces(at, rest[:whole])
+                yield pieces(at, rest[:whole], size, slots, key)
                 at, rest = at + whole, rest[whole:]
         if at + len(rest) != starts.get(part, 0) + totals.get(part, 0):
             raise RuntimeError("the partitions of the documents changed between two reads; run the job again")
         if at + len(rest) == total:
             rest += padding * ((slots * size - total) // width)
-        yield pieces(at, rest)
-
-    def pieces(at: int, data: bytes) -> pa.RecordBatch:
-        edges = [at, *range((at // size + 1) * size, at + len(data), size), at + len(data)] if data else [at]
-        begins = np.array(edges[:-1], np.int64)
-        values = [data[a - at:b - at] for a, b in zip(edges, edges[1:])]
-        return pa.RecordBatch.from_pydict({
-            "slot": pa.array(permuted(begins // size, slots, key)), "at": pa.array(begins), "value": pa.array(values, pa.binary())})
+        yield pieces(at, rest, size, slots, key)
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sequences of which partitions hold parts, in one piece each."""
-        parts: list[bytes] = []
+        parts, codec = [], pa.Codec("zstd")
         for batch in batches:
             values = []
-            for value in batch.column("value"):
-                parts.append(value.as_py())
+            for value, n_bytes in zip(batch.column("value"), batch.column("bytes").to_pylist()):
+                parts.append(codec.decompress(value.as_py(), n_bytes, asbytes=True))
                 if sum(map(len, parts)) == size:
                     values.append(b"".join(parts))
                     parts.clear()
             yield pa.RecordBatch.from_pydict({"value": pa.array(values, pa.binary())})
 
     shards = -(-slots // shard_slots)
-    dealt = docs.select(F.col(tokens)).mapInArrow(cut, "slot long, at long, value binary")
+    dealt = docs.select(F.col(tokens)).mapInArrow(cut, "slot long, at long, bytes long, value binary")
     dealt = dealt.repartitionById(shards, F.floor(F.col("slot") / shard_slots).cast("int")).sortWithinPartitions("slot", "at")
     # The text writer writes bytes as they are, and a file appears only when it is complete.
     dealt.mapInArrow(joined, "value binary").select(F.col("value").cast("string")).write.text(path)

@@ -53,14 +53,15 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return posixpath.join(checkpoint_root(spark), "feedstats", job, uuid.uuid4().hex)
 
 
-def staged(df: DataFrame, job: str, compression: str | None = None) -> DataFrame:
+def staged(df: DataFrame, job: str, compression: str | None = None, **options: str | int) -> DataFrame:
     """Write ``df`` once to a fresh folder of ``work_dir`` and return the written table.
-    ``compression`` names a Parquet codec in place of the session's.
+    ``compression`` names a Parquet codec in place of the session's; ``options`` are further
+    ones of the writer.
 
     This cuts the lineage: a lost executor costs a re-read, not a re-run of everything
     before it, and row numbers or partition ids stay the same for every reader."""
     path = work_dir(df.sparkSession, job)
-    df.write.parquet(path, compression=compression)
+    df.write.options(**options).parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

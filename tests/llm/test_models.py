@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -222,6 +223,16 @@ def test_permutation_is_one_to_one():
     assert training_order.permuted(np.arange(50), 50, 1).tolist() != training_order.permuted(np.arange(50), 50, 2).tolist()
 
 
+def test_pieces_travel_compressed():
+    # Ids of two bytes in no order, the small ones more often than the large.
+    data = (50_000 * np.random.default_rng(1).random(20_000) ** 8).astype("<u2").tobytes()
+    found = training_order.pieces(1000, data, size=4096, slots=50, key=3)
+    codec, (slots, places, sizes, values) = pa.Codec("zstd"), [column.to_pylist() for column in found.columns]
+    assert b"".join(codec.decompress(v, n, asbytes=True) for v, n in zip(values, sizes)) == data
+    assert places == [1000, *range(4096, 41_000, 4096)] and slots == training_order.permuted(np.arange(len(slots)), 50, 3).tolist()
+    assert sum(map(len, values)) < 0.9 * len(data)
+
+
 @pytest.mark.parametrize("width", [1, 2])
 def test_sequences_are_written_and_resumed(spark, scratch, width):
     rng = random.Random(width)
