@@ -17,7 +17,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -90,6 +90,16 @@ def covering(owner: np.ndarray, height: int) -> Csr:
     return Csr(starts_of(owner, height), np.arange(len(owner)), np.ones(len(owner), np.int64), len(owner))
 
 
+def before_blanks(text: str) -> list[str]:
+    """``text``, which starts with a space, cut before each run of spaces and line ends. Plain
+    replacements take a fraction of the time of a regular expression."""
+    if "\0" in text:
+        return re.findall(r"[ \n]*[^ \n]+|[ \n]+", text)
+    marked = text.replace(" ", "\0 ").replace("\n", "\0\n")
+    # Inside a run there is no cut.
+    return marked.replace(" \0", " ").replace("\n\0", "\n").split("\0")[1:]
+
+
 def byte_alphabet() -> dict[str, int]:
     """The byte of each character that byte-level vocabularies are written in: printable Latin-1
     characters stand for themselves, the others follow from U+0100 on."""
@@ -132,7 +142,7 @@ class Aligner:
         self.text = [f"{k}{mark}" for k in range(max(map(len, self.bytes))) for mark in SEPARATORS]
         # Byte-level tokens never hold white space after other characters.
         whole = any(re.search(f"[^{MARK}\n][{MARK}\n]", p) for p, _, kind in model.pieces if kind in usable)
-        self.cut = re.compile("(?s).+" if whole else r"[ \n]*[^ \n]+|[ \n]+").findall
+        self.cut = (lambda text: [text]) if whole else before_blanks
         self.together = 1 if whole else 2000
         # Other white space before a space or line end belongs to the same token.
         self.joined = re.compile(r"[^\S \n][ \n]").search
@@ -311,16 +321,19 @@ def score_links(aligned: DataFrame, byte_level: str, pieces: bytes, text: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, place = worker_aligner(byte_level, pieces), dict(zip(names, range(len(names))))
         for batch in (whole.slice(start, BATCH) for whole in batches for start in range(0, len(whole), BATCH)):
-            found, left = [], []
+            found, others, times, ends = [], [], [], [0]
             for row, n_a in zip(batch.column(text), batch.column("n_a").to_pylist()):
                 units = aligner.units(row.as_py()) if n_a else []
-                at = [place.get(unit, -1) for unit in units]
-                found.append(figures[at].sum(axis=0) if at else np.zeros(2, np.int64))
-                other = Counter(unit for unit, k in zip(units, at) if k < 0)
-                left.append([{"unit": unit, "m": m} for unit, m in other.items()])
+                at = np.fromiter(map(place.get, units, repeat(len(names))), np.int64, len(units))
+                found.append(figures[at].sum(axis=0))
+                other = Counter(map(units.__getitem__, np.flatnonzero(at == len(names)).tolist()))
+                others += other.keys()
+                times += other.values()
+                ends.append(len(others))
             sums = dict(zip(("count_sum", "n_best"), map(pa.array, np.stack(found, axis=1))))
-            kind = pa.list_(pa.struct([("unit", pa.string()), ("m", pa.int64())]))
-            yield pa.RecordBatch.from_pydict({**{c: batch.column(c) for c in kept}, **sums, "alignment__rare": pa.array(left, kind)})
+            left = pa.StructArray.from_arrays([pa.array(others, pa.string()), pa.array(times, pa.int64())], ["unit", "m"])
+            left = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), left)
+            yield pa.RecordBatch.from_pydict({**{c: batch.column(c) for c in kept}, **sums, "alignment__rare": left})
 
     none = F.lit(0).cast("long")
     schema = texts.select(*kept, none.alias("count_sum"), none.alias("n_best"), F.array().cast(rare).alias("alignment__rare")).schema

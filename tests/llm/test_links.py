@@ -3,6 +3,7 @@ small made-up rows with nulls, repeats, ties and clashing column names."""
 
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -20,6 +21,13 @@ TEXTS = [
 ]
 
 
+def test_units_are_cut_before_blanks():
+    rng = random.Random(1)
+    for text in [*filter(None, TEXTS), *("".join(rng.choices(" \n\tab\0é", k=rng.randint(1, 9))) for _ in range(3000))]:
+        for some in (text, text.replace("\0", "")):
+            assert token_alignment.before_blanks(" " + some) == re.findall(r"[ \n]*[^ \n]+|[ \n]+", " " + some)
+
+
 @pytest.fixture(scope="module")
 def vocabularies():
     folder = os.environ.get("TOKENIZER_DIR")
